@@ -46,8 +46,15 @@ def auto_coerce(df: DataFrame, contract: Contract) -> DataFrame:
     parsed to their logical type (junk becomes NULL); listed columns are
     upper-cased; sentinel values become NULL.  Absent columns are skipped.
     """
+    return df.select(*clean_columns(df, contract))
+
+
+def clean_columns(df: DataFrame, contract: Contract, only=None) -> list[Column]:
+    """The cleaning expression of each column of ``df`` (or of ``only``), aliased."""
     out = []
     for f in df.schema.fields:
+        if only is not None and f.name not in only:
+            continue
         name = f.name
         c = F.col(name)
         logical = contract.types.get(name)
@@ -61,7 +68,7 @@ def auto_coerce(df: DataFrame, contract: Contract) -> DataFrame:
         if bad:
             c = F.when(~c.isin(list(bad)) | c.isNull(), c)
         out.append(c.alias(name))
-    return df.select(*out)
+    return out
 
 
 def trim_strings(df: DataFrame, columns=None) -> DataFrame:
