@@ -104,3 +104,19 @@ def build_envelopes(df: DataFrame, *, source_id: str, dataset_id: str, operation
                      F.coalesce(F.col("source_timestamp"), iso_utc_text(now)))
     return staged.select(*ENVELOPE_COLUMNS[:7], trace.alias("trace_id"),
                          *ENVELOPE_COLUMNS[8:], *keep)
+
+
+def render_payload_times(envelopes: DataFrame) -> DataFrame:
+    """Envelopes whose payload timestamps are rendered as canonical ISO text.
+
+    Landed this way, a payload reads back either as JSON object text or as a
+    typed struct (the ISO text parses back to the same instants).
+    """
+    fields = envelopes.schema["payload"].dataType.fields
+    parts = []
+    for f in fields:
+        v = F.col("payload").getField(f.name)
+        if isinstance(f.dataType, (TimestampType, TimestampNTZType)):
+            v = iso_utc_text(v.cast("timestamp"))
+        parts.append(v.alias(f.name))
+    return envelopes.withColumn("payload", F.struct(*parts))

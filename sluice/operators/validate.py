@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType, DoubleType
 from ..functions.parse import DECIMAL_PATTERN, FALSE_TOKENS, TRUE_TOKENS
 from ..functions.text import list_repr, python_repr, trim_ws
 from ..specs import AUTO_COERCE, REJECT, Contract
-from .clean import auto_coerce
+from .clean import auto_coerce, clean_columns
 
 ERRORS = "_errors"
 STATUS = "_status"
@@ -148,6 +148,25 @@ def annotate(df: DataFrame, contract: Contract, clean: bool | None = None) -> Da
     return with_errors.withColumn(STATUS, status_of(F.col(ERRORS), contract.policy))
 
 
+def route_raw(df: DataFrame, contract: Contract) -> DataFrame:
+    """The raw rows with ``_errors`` and ``_status`` judged on their cleaned values.
+
+    Useful where bad rows must be kept exactly as they arrived (for replay
+    or correction) while the verdict follows the contract's cleaning rules.
+    """
+    clean = contract.policy == AUTO_COERCE
+    prefix = "_raw_"
+    raw_cols = df.columns
+    staged = df.select(*[F.col(c).alias(prefix + c) for c in raw_cols], *_cleaned(df, contract, clean))
+    errors = error_array(staged.select(*raw_cols), contract)
+    return staged.select(*[F.col(prefix + c).alias(c) for c in raw_cols],
+                         errors.alias(ERRORS)).withColumn(STATUS, status_of(F.col(ERRORS), contract.policy))
+
+
+def _cleaned(df: DataFrame, contract: Contract, clean: bool) -> list[Column]:
+    return clean_columns(df, contract) if clean else [F.col(c) for c in df.columns]
+
+
 def error_rows(annotated: DataFrame, key: str | Column, extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per violation: the record key, any extra columns, and the error."""
     key_col = F.col(key) if isinstance(key, str) else key

@@ -57,10 +57,11 @@ class CaptureWorkspace:
 
     spark: SparkSession
     folder: str
+    store_type: type = StateStore
 
     @property
     def store(self) -> StateStore:
-        return StateStore(self.spark, f"{self.folder}/state")
+        return self.store_type(self.spark, f"{self.folder}/state")
 
     def events(self, job_id: str) -> BatchSink:
         return BatchSink(self.spark, f"{self.folder}/events/{job_id}")

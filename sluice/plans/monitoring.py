@@ -80,10 +80,9 @@ def telemetry_report(spark: SparkSession, data_dir: str, generated_at: datetime
     detail = telemetry_detail(runs, generated_at)
     write_csv(detail, f"{folder}/detail_csv")
     write_jsonl(detail, f"{folder}/detail_json")
-    summary = rollup(runs).crossJoin(
-        worst(runs).groupBy().agg(F.collect_list(F.struct("metric", "job_id", "run_file", "value"))
-                                  .alias("worst_jobs")))
-    write_jsonl(summary.withColumn("generated_at", F.lit(generated_at).cast("timestamp")), f"{folder}/summary")
+    stamp = F.lit(generated_at).cast("timestamp").alias("generated_at")
+    write_jsonl(rollup(runs).select("*", stamp), f"{folder}/summary/rollup")
+    write_jsonl(worst(runs).select("*", stamp), f"{folder}/summary/worst_jobs")
     write_jsonl(by_job(runs), f"{folder}/by_job")
     return spark.read.schema(detail.schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX") \
         .json(f"{folder}/detail_json")

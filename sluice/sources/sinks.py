@@ -38,6 +38,15 @@ class BatchSink:
             writer.parquet(self.path)
         return int(obs.get["rows"]) if observe_count else -1
 
+    def write_batches(self, df: DataFrame, batch_column: str) -> None:
+        """Land several batches in one job, one partition per value of ``batch_column``."""
+        writer = (df.withColumnRenamed(batch_column, BATCH_COLUMN).write.mode("overwrite")
+                  .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN))
+        if self.fmt == "json":
+            writer.option("ignoreNullFields", False).option("timestampFormat", TIMESTAMP_FORMAT).json(self.path)
+        else:
+            writer.parquet(self.path)
+
     def read(self, schema=None, batches=None) -> DataFrame:
         """The landed events; ``batches`` limits them to committed batch ids."""
         if not path_exists(self.spark, self.path):
