@@ -379,3 +379,80 @@ def cdc_events(spark: SparkSession, data_dir: str, operation: str = DELETE,
     return wrap_events(cleaned, operation, source_id=MORTALITY.source_id, dataset_id=MORTALITY.dataset_id,
                        order_by=["death_record_id"], run_time=run_time or _now())
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the jobs above return.
+
+from .sqlparts import accepted_condition as _accepted, clean_expr as _clean, in_list as _in, to_ts as _ts, trim as _trim
+
+LATEST_STATE_SQL = (
+    "WITH m AS (SELECT job_id, max(saved_at) AS s FROM resume_state GROUP BY job_id), "
+    "t AS (SELECT r.* FROM resume_state r JOIN m ON r.job_id = m.job_id AND r.saved_at = m.s) "
+    "SELECT job_id, max(last_offset) AS last_offset, timezone('UTC', max(last_watermark)) AS last_watermark, "
+    "timezone('UTC', max(saved_at)) AS saved_at, max(last_txn_id) AS last_txn_id FROM t GROUP BY job_id")
+RESUME_POINT_PER_JOB_SQL = LATEST_STATE_SQL
+ASSIGN_OFFSETS_SQL = ("SELECT log_position, row_number() OVER (ORDER BY log_position) - 1 AS \"offset\" "
+                      "FROM vitals_change_log")
+INCREMENTAL_FILTER_SQL = (
+    f"WITH w AS (SELECT last_watermark AS wm FROM ({LATEST_STATE_SQL}) WHERE job_id = 'job_timestamp_cdc_vitals') "
+    f"SELECT v.* FROM vitals_stream v WHERE (SELECT wm FROM w) IS NULL OR {_ts('v.source_timestamp')} > (SELECT wm FROM w)")
+
+_OP = f"coalesce(upper({_trim('operation')}), 'INSERT')"
+_IMAGE_LABELS = ("list_sort(list_distinct(list_filter(list_value("
+                 + ", ".join([f"CASE WHEN ({_clean(VITALS, c, 'after.' + c)}) IS NULL THEN '{c}:null_required' END"
+                              for c in VITALS.required]
+                             + [f"CASE WHEN ({_clean(VITALS, c, 'after.' + c)}) IS NOT NULL AND "
+                                f"({_clean(VITALS, c, 'after.' + c)}) NOT IN {_in(a)} THEN '{c}:invalid_enum' END"
+                                for c, a in VITALS.enums.items()])
+                 + "), lambda x: x IS NOT NULL)))")
+_CHECKED_AUDIT = (f"SELECT trigger_offset, record_id, {_OP} AS operation, trigger_timestamp, "
+                  f"CASE WHEN {_OP} IN ('INSERT', 'UPDATE') THEN {_IMAGE_LABELS} ELSE [] END AS error_types "
+                  f"FROM vitals_trigger_audit")
+VALIDATE_AFTER_IMAGES_SQL = (f"SELECT trigger_offset, record_id, operation, error_types FROM ({_CHECKED_AUDIT}) "
+                             f"WHERE len(error_types) > 0")
+
+
+def _feed_log_sql(strategy: str, table: str, position: str, op: str, job: str) -> str:
+    checked = (_CHECKED_AUDIT if table == "vitals_trigger_audit" else
+               _CHECKED_AUDIT.replace("trigger_offset", position).replace("trigger_timestamp", "committed_at")
+               .replace(_OP, f"upper(operation)").replace("vitals_trigger_audit", table))
+    r = f"(SELECT last_offset FROM ({LATEST_STATE_SQL}) WHERE job_id = '{job}')"
+    return (f"SELECT '{strategy}' AS strategy, {r} AS previous_offset, coalesce(max({position}), {r}) AS new_offset, "
+            f"count(*) AS rows_read, count_if(operation = 'INSERT') AS inserts, "
+            f"count_if(operation = 'UPDATE') AS updates, count_if(operation = 'DELETE') AS deletes, "
+            f"count(*) AS emitted, count(*) AS committed, count_if(len(error_types) > 0) AS quarantined, "
+            f"count_if(operation IN ('INSERT', 'UPDATE')) AS ingested "
+            f"FROM ({checked}) WHERE {position} > {r}")
+
+
+CDC_RUN_LOG_SQL = _feed_log_sql("trigger", "vitals_trigger_audit", "trigger_offset", _OP, "job_trigger_cdc")
+_LOG_RUN_SQL = _feed_log_sql("log", "vitals_change_log", "log_position", "upper(operation)", "job_log_cdc")
+_VITALS_CLEAN = ", ".join(f'{_clean(VITALS, c)} AS "{c}"' for c in VITALS.columns)
+_TS_READ = (f"SELECT {_VITALS_CLEAN} FROM vitals_stream v WHERE (SELECT wm FROM w) IS NULL "
+            f"OR {_ts('v.source_timestamp')} > (SELECT wm FROM w)")
+_TIMESTAMP_RUN_SQL = (
+    f"WITH w AS (SELECT last_watermark AS wm FROM ({LATEST_STATE_SQL}) WHERE job_id = 'job_timestamp_cdc_vitals'), "
+    f"r AS ({_TS_READ}) "
+    f"SELECT 'timestamp' AS strategy, CAST(NULL AS BIGINT) AS previous_offset, CAST(NULL AS BIGINT) AS new_offset, "
+    f"count(*) AS rows_read, CAST(NULL AS BIGINT) AS inserts, count_if({_accepted(VITALS)}) AS updates, "
+    f"CAST(NULL AS BIGINT) AS deletes, count_if({_accepted(VITALS)}) AS emitted, "
+    f"count_if({_accepted(VITALS)}) AS committed, count(*) - count_if({_accepted(VITALS)}) AS quarantined, "
+    f"count_if({_accepted(VITALS)}) AS ingested FROM r")
+CDC_STRATEGY_SUMMARY_SQL = " UNION ALL ".join([_TIMESTAMP_RUN_SQL, CDC_RUN_LOG_SQL, _LOG_RUN_SQL])
+ADVANCE_HIGH_WATER_MARK_SQL = (
+    f"WITH s AS ({LATEST_STATE_SQL}), w AS (SELECT last_watermark AS wm FROM s WHERE job_id = 'job_timestamp_cdc_vitals'), "
+    f"r AS ({_TS_READ}) "
+    f"SELECT 'job_timestamp_cdc_vitals' AS job_id, (SELECT last_offset FROM s WHERE job_id = 'job_timestamp_cdc_vitals') AS last_offset, "
+    f"coalesce((SELECT max(source_timestamp) FROM r WHERE {_accepted(VITALS)}), (SELECT wm FROM w)) AS last_watermark, "
+    f"(SELECT last_txn_id FROM s WHERE job_id = 'job_timestamp_cdc_vitals') AS last_txn_id "
+    f"UNION ALL "
+    f"SELECT 'job_trigger_cdc', coalesce(max(trigger_offset), (SELECT last_offset FROM s WHERE job_id = 'job_trigger_cdc')), "
+    f"coalesce(timezone('UTC', max(trigger_timestamp)), (SELECT last_watermark FROM s WHERE job_id = 'job_trigger_cdc')), "
+    f"(SELECT last_txn_id FROM s WHERE job_id = 'job_trigger_cdc') "
+    f"FROM vitals_trigger_audit WHERE trigger_offset > (SELECT last_offset FROM s WHERE job_id = 'job_trigger_cdc') "
+    f"UNION ALL "
+    f"SELECT 'job_log_cdc', coalesce(max(log_position), (SELECT last_offset FROM s WHERE job_id = 'job_log_cdc')), "
+    f"coalesce(timezone('UTC', max(committed_at)), (SELECT last_watermark FROM s WHERE job_id = 'job_log_cdc')), "
+    f"coalesce(arg_max(txn_id, log_position), (SELECT last_txn_id FROM s WHERE job_id = 'job_log_cdc')) "
+    f"FROM vitals_change_log WHERE log_position > (SELECT last_offset FROM s WHERE job_id = 'job_log_cdc')")

@@ -125,3 +125,33 @@ def jsonl_append(spark: SparkSession, data_dir: str) -> DataFrame:
     write_jsonl(raw, path, mode="append")
     back = read_jsonl(spark, path, text_schema(raw.columns))
     return back.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the jobs above return.
+
+from .quality import LAB_ERROR_COUNTS_SQL as _LAB_ERRORS
+from .sqlparts import accepted_condition as _accepted, clean_select as _clean_select
+
+
+def _summary_row(job_id: str, source_id: str) -> str:
+    contract = CONTRACTS[source_id]
+    table = SOURCE_TABLES[source_id]
+    body = (f"SELECT {_clean_select(contract, contract.columns)} FROM {table}" if contract.coerces
+            else f"SELECT * FROM {table}")
+    ok = _accepted(contract)
+    if contract.units:
+        ok = ok + " AND " + " AND ".join(
+            [f"NOT (unit IS NOT NULL AND test_name = '{t}' AND unit NOT IN ({', '.join(repr(u) for u in us)}))"
+             for t, us in contract.units.items()]
+            + ["regexp_matches(result_value, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')"])
+    return (f"SELECT '{job_id}' AS job_id, '{source_id}' AS source_id, '{contract.dataset_id}' AS dataset_id, "
+            f"'BATCH' AS execution_mode, count(*) AS input_rows, count_if({ok}) AS ingested, "
+            f"count(*) - count_if({ok}) AS quarantined, CAST(0 AS BIGINT) AS rejected, "
+            f"count(*) - count_if({ok}) AS failed FROM ({body})")
+
+
+INGEST_SUMMARY_SQL = " UNION ALL ".join(_summary_row(SNAPSHOT_JOBS[s], s) for s in SNAPSHOT_SOURCES)
+CSV_SINK_SQL = f"SELECT * EXCLUDE (error_count) FROM ({_LAB_ERRORS}) WHERE error_count > 0"
+JSONL_OVERWRITE_SQL = "SELECT * FROM mortality_registry"
+JSONL_APPEND_SQL = "SELECT *, 2 * count(*) AS copies FROM mortality_registry GROUP BY ALL"

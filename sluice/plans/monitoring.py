@@ -86,3 +86,45 @@ def telemetry_report(spark: SparkSession, data_dir: str, generated_at: datetime
     write_jsonl(by_job(runs), f"{folder}/by_job")
     return spark.read.schema(detail.schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX") \
         .json(f"{folder}/detail_json")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the jobs above return.
+
+_ELAPSED = "(epoch_us(ended_at) - epoch_us(started_at)) / 1e6"
+THROUGHPUT_SQL = (f"SELECT run_file, {_ELAPSED} AS elapsed_seconds, "
+                  f"CASE WHEN {_ELAPSED} > 0 THEN records_ingested / ({_ELAPSED}) ELSE 0.0 END AS throughput_rps "
+                  f"FROM run_telemetry")
+
+
+def _is_nan(col: str) -> str:
+    # NaN read from Parquet is not always caught by isnan in DuckDB; its text form is
+    return f"(CAST({col} AS VARCHAR) ILIKE '%nan%')"
+
+
+def _mean0(col: str) -> str:
+    return f"coalesce(avg(CASE WHEN {col} IS NULL OR {_is_nan(col)} THEN 0.0 ELSE {col} END), 0.0)"
+
+
+TELEMETRY_ROLLUP_SQL = (
+    "SELECT count(*) AS job_count, coalesce(sum(records_ingested), 0) AS total_ingested, "
+    "coalesce(sum(records_failed), 0) AS total_failed, "
+    f"{_mean0('ingestion_latency_seconds')} AS avg_latency_seconds, "
+    f"{_mean0('processing_lag_seconds')} AS avg_processing_lag_seconds, "
+    f"{_mean0('throughput_rps')} AS avg_throughput_rps FROM run_telemetry")
+_LAT_NAN = _is_nan("ingestion_latency_seconds")
+WORST_JOBS_SQL = (
+    "SELECT 'highest_latency' AS metric, "
+    "(SELECT job_id FROM run_telemetry WHERE NOT " + _LAT_NAN + " "
+    " ORDER BY ingestion_latency_seconds DESC, run_file ASC LIMIT 1) AS job_id, "
+    "(SELECT run_file FROM run_telemetry WHERE NOT " + _LAT_NAN + " "
+    " ORDER BY ingestion_latency_seconds DESC, run_file ASC LIMIT 1) AS run_file, "
+    "(SELECT max(ingestion_latency_seconds) FROM run_telemetry WHERE NOT " + _LAT_NAN + ") AS value "
+    "UNION ALL SELECT 'most_failures', "
+    "(SELECT job_id FROM run_telemetry WHERE records_failed IS NOT NULL ORDER BY records_failed DESC, run_file LIMIT 1), "
+    "(SELECT run_file FROM run_telemetry WHERE records_failed IS NOT NULL ORDER BY records_failed DESC, run_file LIMIT 1), "
+    "(SELECT CAST(max(records_failed) AS DOUBLE) FROM run_telemetry)")
+TELEMETRY_BY_JOB_SQL = (
+    "SELECT job_id, count(*) AS runs, sum(records_ingested) AS ingested, sum(records_failed) AS failed, "
+    f"avg(CASE WHEN {_is_nan('throughput_rps')} THEN NULL ELSE throughput_rps END) AS mean_throughput_rps "
+    "FROM run_telemetry GROUP BY job_id")

@@ -189,3 +189,74 @@ def error_counts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the jobs above return.
+
+from .sqlparts import (accepted_condition, clean_select, iso_text, to_bool, to_double, to_long, to_ts,
+                       trim, violations_union, in_list, q)
+
+TRIM_STRINGS_SQL = "SELECT " + ", ".join(f'{trim(chr(34) + c + chr(34))} AS "{c}"' for c in ENCOUNTERS.columns) \
+    + " FROM encounter_master"
+COERCE_INT_SQL = f"SELECT encounter_id, age AS age_raw, {to_long('age')} AS age FROM encounter_master"
+COERCE_FLOAT_SQL = "SELECT event_id, " + ", ".join(f"{to_double(c)} AS {c}" for c in VITAL_MEASURES) \
+    + " FROM vitals_stream"
+COERCE_BOOL_SQL = (f"SELECT encounter_id, expired_flag AS expired_flag_raw, {to_bool('expired_flag')} AS expired_flag "
+                   f"FROM encounter_master")
+COERCE_TIMESTAMP_SQL = (f"SELECT event_id, event_timestamp AS event_timestamp_raw, {to_ts('event_timestamp')} "
+                        f"AS event_timestamp FROM vitals_stream")
+NORMALIZE_CASE_SQL = (f"SELECT event_id, upper({trim('signal_quality')}) AS signal_quality, "
+                      f"upper({trim('device_status')}) AS device_status FROM vitals_stream")
+MAP_VALUES_SQL = (f"SELECT event_id, NULLIF(upper({trim('signal_quality')}), 'EXCELLENT_BAD') AS signal_quality, "
+                  f"NULLIF(upper({trim('device_status')}), 'UNKNOWN_DEVICE_BAD') AS device_status FROM vitals_stream")
+CLEAN_ENCOUNTERS_SQL = f"SELECT {clean_select(ENCOUNTERS, ENCOUNTERS.columns)} FROM encounter_master"
+CLEAN_DIAGNOSES_SQL = f"SELECT {clean_select(DIAGNOSES, DIAGNOSES.columns)} FROM diagnosis_events"
+CLEAN_MORTALITY_SQL = f"SELECT {clean_select(MORTALITY, MORTALITY.columns)} FROM mortality_registry"
+CLEAN_VITALS_SQL = (f"SELECT {clean_select(VITALS, VITALS.columns)}, {trim('operation_type')} AS operation_type "
+                    f"FROM vitals_stream")
+PICK_SOURCE_TIMESTAMP_SQL = (f"SELECT event_id, {iso_text('coalesce(' + to_ts('source_timestamp') + ', ' + to_ts('event_timestamp') + ', ' + to_ts('last_updated_at') + ')')} "
+                             f"AS source_timestamp FROM vitals_stream")
+CHECK_REQUIRED_SQL = ("SELECT record_key, \"column\", error_type, message FROM ("
+                      + violations_union(VITALS, "vitals_stream", "event_id", cleaned=True)
+                      + ") WHERE error_type = 'null_required'")
+CHECK_TYPES_SQL = ("SELECT record_key, \"column\", error_type, message FROM ("
+                   + violations_union(LABS, "lab_results", "lab_result_id", cleaned=False)
+                   + ") WHERE error_type = 'type_mismatch'")
+CHECK_UNITS_SQL = ("SELECT record_key, \"column\", error_type, message FROM ("
+                   + violations_union(LABS, "lab_results", "lab_result_id", cleaned=False)
+                   + ") WHERE error_type = 'invalid_unit'")
+CHECK_ENUMS_SQL = ("SELECT record_key, \"column\", error_type, message FROM ("
+                   + violations_union(VITALS, "vitals_stream", "event_id", cleaned=False)
+                   + ") WHERE error_type = 'invalid_enum'")
+ERROR_REPORT_SQL = ("SELECT record_key, record_updated_at, \"column\", error_type, message FROM ("
+                    + violations_union(LABS, "lab_results", "lab_result_id", cleaned=False,
+                                       extra="last_updated_at AS record_updated_at") + ")")
+LAB_ERROR_COUNTS_SQL = (
+    "SELECT *, "
+    + " + ".join([f'(CASE WHEN "{c}" IS NULL THEN 1 ELSE 0 END)' for c in LABS.required]
+                 + ["(CASE WHEN result_value IS NOT NULL AND NOT regexp_matches(result_value, "
+                    "'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN 1 ELSE 0 END)",
+                    "(CASE WHEN unit IS NOT NULL AND (" + " OR ".join(
+                        f"(test_name = '{t}' AND unit NOT IN {in_list(u)})" for t, u in LABS.units.items())
+                    + ") THEN 1 ELSE 0 END)"])
+    + " AS error_count FROM lab_results")
+ROUTE_BY_POLICY_SQL = (
+    f"WITH r AS ({LAB_ERROR_COUNTS_SQL}) "
+    "SELECT lab_result_id, last_updated_at, CASE WHEN error_count = 0 THEN 'accepted' ELSE 'quarantined' END AS status, "
+    "CAST(error_count AS BIGINT) AS error_count FROM r")
+
+
+def _error_counts_sql() -> str:
+    parts = []
+    for source_id, contract in CONTRACTS.items():
+        table = SOURCE_TABLES[source_id]
+        cleaned = contract.coerces
+        rows = f"SELECT row_number() OVER () AS _row, * FROM {table}"
+        v = violations_union(contract, f"({rows})", "_row", cleaned=cleaned)
+        parts.append(f"SELECT {q(source_id)} AS source_id, \"column\", error_type, count(*) AS error_count, "
+                     f"count(DISTINCT record_key) AS row_count FROM ({v}) GROUP BY 2, 3")
+    return " UNION ALL ".join(parts)
+
+
+ERROR_COUNTS_BY_RULE_SQL = _error_counts_sql()

@@ -28,3 +28,14 @@ def resample_to_size(spark: SparkSession, data_dir: str, n: int = 5000, seed: in
     prepare(spark)
     df = read_table(spark, data_dir, "vitals_stream")
     return resample(df, arrival_order(df), n, seed)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the jobs above return.
+
+from .sqlparts import to_ts as _ts
+
+_ARRIVAL = f"{_ts('last_updated_at')} ASC NULLS LAST, event_id ASC"
+ASSIGN_BATCHES_SQL = (f"SELECT event_id, position, position // 10 AS batch FROM (SELECT event_id, "
+                      f"row_number() OVER (ORDER BY {_ARRIVAL}) - 1 AS position FROM vitals_stream) WHERE position < 300")
+FIRST_5000_ARRIVALS_SQL = f"SELECT * FROM vitals_stream ORDER BY {_ARRIVAL} LIMIT 5000"

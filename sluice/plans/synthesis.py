@@ -163,3 +163,94 @@ def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         report = report.unionByName(p)
     write_jsonl(report, f"{folder}/report")
     return spark.read.schema(report.schema).json(f"{folder}/report")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the jobs above return.
+
+from ..catalog import LABS as _LABS, VITALS as _VITALS
+from .sqlparts import is_decimal as _is_decimal, q as _q, to_double as _dbl, trim as _trim
+
+_LAB_COLUMNS = list(_LABS.columns)
+_VITAL_COLUMNS = list(_VITALS.columns) + ["operation_type"]
+
+
+def _long(table: str, columns, null_label: str | None = None) -> str:
+    value = (lambda c: f'coalesce("{c}", {_q(null_label)})') if null_label else (lambda c: f'"{c}"')
+    return " UNION ALL ".join(f"SELECT {_q(c)} AS column_name, {value(c)} AS value FROM {table}" for c in columns)
+
+
+PROFILE_COLUMNS_SQL = (
+    f"WITH l AS ({_long('lab_results', _LAB_COLUMNS)}), n AS (SELECT count(*) AS rows FROM lab_results) "
+    f"SELECT column_name, 'string' AS data_type, (SELECT rows FROM n) AS row_count, {len(_LAB_COLUMNS)} AS column_count, "
+    f"CASE WHEN (SELECT rows FROM n) > 0 THEN count_if(value IS NULL) / (SELECT rows FROM n) ELSE 0.0 END AS null_fraction, "
+    f"count(DISTINCT value) AS distinct_count FROM l GROUP BY column_name")
+
+
+def _kinds(table: str, columns) -> str:
+    parts = []
+    for c in columns:
+        parts.append(f"SELECT {_q(c)} AS column_name, count(\"{c}\") AS non_null, "
+                     f"count({_dbl(chr(34) + c + chr(34))}) AS numeric_count FROM {table}")
+    return (f"SELECT column_name, non_null, numeric_count, CASE WHEN numeric_count >= greatest(5, "
+            f"floor(0.8 * greatest(non_null, 1))) THEN 'numeric' ELSE 'categorical' END AS kind "
+            f"FROM ({' UNION ALL '.join(parts)})")
+
+
+INFER_COLUMN_KIND_SQL = _kinds("lab_results", _LAB_COLUMNS)
+_VITAL_KINDS = _kinds("vitals_stream", _VITAL_COLUMNS)
+PROFILE_NUMERIC_SQL = (
+    f"WITH k AS ({_VITAL_KINDS}), v AS ("
+    + " UNION ALL ".join(f"SELECT {_q(c)} AS column_name, {_dbl(chr(34) + c + chr(34))} AS x FROM vitals_stream"
+                         for c in _VITAL_COLUMNS)
+    + ") SELECT v.column_name, count(x) AS value_count, avg(x) AS mean, stddev_pop(x) AS stddev_pop, "
+      "min(x) AS min, max(x) AS max FROM v JOIN k USING (column_name) WHERE k.kind = 'numeric' GROUP BY v.column_name")
+PROFILE_TOP_VALUES_SQL = (
+    f"WITH k AS ({_VITAL_KINDS}), l AS ({_long('vitals_stream', _VITAL_COLUMNS, '<NULL>')}), "
+    f"c AS (SELECT l.column_name, value, count(*) AS count FROM l JOIN k USING (column_name) "
+    f"WHERE k.kind = 'categorical' GROUP BY 1, 2), "
+    f"r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value ASC) AS rank FROM c) "
+    f"SELECT column_name, CAST(rank AS INTEGER) AS rank, value, count, count / (SELECT count(*) FROM vitals_stream) AS share "
+    f"FROM r WHERE rank <= 50")
+SYNTH_KEYS_SQL = ("SELECT 'ENC' || lpad(CAST(i AS VARCHAR), 7, '0') AS synth_key "
+                  "FROM range(1, 2 * (SELECT count(*) FROM encounter_master) + 1) t(i)")
+
+
+def _samples_sql(columns) -> str:
+    real = " UNION ALL ".join(
+        f"SELECT {_q(c)} AS column_name, 'a' AS side, {_dbl(chr(34) + c + chr(34))} AS x FROM vitals_stream"
+        for c in columns)
+    other = " UNION ALL ".join(
+        f"SELECT {_q(c)}, 'b', {_dbl('after.' + c)} FROM vitals_trigger_audit WHERE after IS NOT NULL"
+        for c in columns)
+    return f"SELECT * FROM ({real} UNION ALL {other}) WHERE x IS NOT NULL"
+
+
+def _hist_sql(columns, bins: int = 20) -> str:
+    return (
+        f"WITH s AS ({_samples_sql(columns)}), "
+        f"g AS (SELECT column_name, min(x) AS lo, max(x) AS hi, count_if(side = 'a') AS n_a, "
+        f"count_if(side = 'b') AS n_b FROM s GROUP BY 1), "
+        f"b AS (SELECT s.column_name, side, CASE WHEN hi = lo THEN 0 ELSE "
+        f"len(list_filter(range(0, {bins}), lambda i: lo + i * ((hi - lo) / {bins}) <= x)) - 1 END AS bin "
+        f"FROM s JOIN g USING (column_name)), "
+        f"c AS (SELECT column_name, bin, count_if(side = 'a') AS count_a, count_if(side = 'b') AS count_b "
+        f"FROM b GROUP BY 1, 2), "
+        f"grid AS (SELECT g.*, unnest(range(0, {bins})) AS bin FROM g) "
+        f"SELECT grid.column_name, CAST(grid.bin AS INTEGER) AS bin, lo + grid.bin * ((hi - lo) / {bins}) AS lower, "
+        f"CASE WHEN grid.bin = {bins - 1} THEN hi ELSE lo + (grid.bin + 1) * ((hi - lo) / {bins}) END AS upper, "
+        f"coalesce(count_a, 0) AS count_a, coalesce(count_b, 0) AS count_b, "
+        f"CASE WHEN hi <> lo THEN coalesce(count_a, 0) / (n_a * ((hi - lo) / {bins})) END AS density_a, "
+        f"CASE WHEN hi <> lo THEN coalesce(count_b, 0) / (n_b * ((hi - lo) / {bins})) END AS density_b, "
+        f"n_a, n_b, lo, hi FROM grid LEFT JOIN c ON grid.column_name = c.column_name AND grid.bin = c.bin")
+
+
+SHARED_HISTOGRAM_SQL = (f"SELECT bin, lower, upper, count_a, count_b, density_a, density_b "
+                        f"FROM ({_hist_sql(['heart_rate'])})")
+KL_DIVERGENCE_SQL = (
+    f"WITH h AS ({_hist_sql(list(VITAL_MEASURES))}), "
+    f"n AS (SELECT column_name, density_a + 1e-9 AS a, density_b + 1e-9 AS b, n_a, n_b, lo, hi FROM h), "
+    f"t AS (SELECT *, sum(a) OVER (PARTITION BY column_name) AS sa, sum(b) OVER (PARTITION BY column_name) AS sb FROM n) "
+    f"SELECT column_name, any_value(n_a) AS real_count, any_value(n_b) AS other_count, "
+    f"CASE WHEN any_value(n_a) < 10 OR any_value(n_b) < 10 THEN NULL WHEN any_value(hi) = any_value(lo) THEN 0.0 "
+    f"ELSE sum((a / sa) * ln((a / sa) / (b / sb))) END AS kl FROM t GROUP BY column_name")
