@@ -104,6 +104,15 @@ def accepted_condition(contract: Contract, alias: str = "") -> str:
     return " AND ".join(parts)
 
 
+def accepted_inline(contract: Contract, prefix: str = "") -> str:
+    """Acceptance of raw rows, judged on their cleaned values, as one condition."""
+    def c(name):
+        return f"({clean_expr(contract, name, prefix + chr(34) + name + chr(34))})"
+    parts = [f"{c(n)} IS NOT NULL" for n in contract.required]
+    parts += [f"({c(n)} IS NULL OR {c(n)} IN {in_list(a)})" for n, a in contract.enums.items()]
+    return " AND ".join(parts)
+
+
 def violations_union(contract: Contract, table: str, key: str, cleaned: bool,
                      extra: str = "") -> str:
     """One row per violation: record_key[, extra], column, error_type, message."""
