@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space of every kind: ASCII space and controls (\s), all Unicode
-# separators (\p{Z}, which includes no-break spaces and line/paragraph
-# separators), next-line U+0085 and the information separators U+001C..U+001F.
-WHITESPACE_CLASS = r"[\s\p{Z}\x{85}\x{1C}-\x{1F}]"
-_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
+# White space of every kind: tab, line feed, vertical tab, form feed, carriage
+# return, the information separators U+001C..U+001F, space, next line U+0085,
+# no-break space U+00A0, ogham space U+1680, the spaces U+2000..U+200A, line
+# and paragraph separators U+2028 and U+2029, narrow no-break space U+202F,
+# medium mathematical space U+205F and ideographic space U+3000.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 # Whole-field texts that a CSV extract uses for "no value".  These are the
 # null markers of the pandas CSV reader, which produced the source extracts.
@@ -25,7 +28,7 @@ def trim_ws(c: Column | str) -> Column:
 
     Null stays null and an all-blank value becomes the empty string.
     """
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, _EDGE_WHITESPACE, "")
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITESPACE_CHARS))
 
 
 def upper_trim(c: Column | str) -> Column:

@@ -12,6 +12,7 @@ a huge group of identical copies, still spread over many partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,10 +47,15 @@ def rank_rows(df: DataFrame, order_by, start: int = 0, name: str = "offset",
     data_cols = df.columns
     order = _cols(order_by)
     hashed = F.xxhash64(*[F.col(c) for c in data_cols])
-    keyed = df.select("*", hashed.alias(_HASH), F.monotonically_increasing_id().alias(_SALT))
+    keyed = (df.select("*", hashed.alias(_HASH), F.monotonically_increasing_id().alias(_SALT))
+             .persist(StorageLevel.MEMORY_AND_DISK))
     keys = order + [F.col(_HASH), F.col(_SALT)]
-    laid_out = (keyed.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-                .drop(_HASH, _SALT).checkpoint(eager=True))
+    try:
+        # the range bounds are sampled from, and the shuffle reads, the same persisted rows
+        laid_out = (keyed.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                    .drop(_HASH, _SALT).checkpoint(eager=True))
+    finally:
+        keyed.unpersist()
     mid = F.monotonically_increasing_id()
     located = laid_out.select("*", F.shiftright(mid, _LOCAL_BITS).cast("int").alias(_PART),
                               (mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))).alias(_LOCAL))

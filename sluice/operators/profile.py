@@ -102,14 +102,20 @@ def kind_rule(non_null: Column, numeric_count: Column) -> Column:
 
 
 def column_stats(df: DataFrame) -> DataFrame:
-    """One pass: per column non-null and numeric counts, kind, and numeric summary."""
+    """One pass: per column non-null and numeric counts, kind, and numeric summary.
+
+    Values are parsed once in a projection; the aggregate then reads plain
+    columns.
+    """
+    parsed = df.select(*[F.col(c).isNotNull().alias(f"_n{i}") for i, c in enumerate(df.columns)],
+                       *[numeric_value(df, c).alias(f"_x{i}") for i, c in enumerate(df.columns)])
     per = {}
-    for c in df.columns:
-        x = numeric_value(df, c)
-        per[c] = [F.count(F.col(c)), F.count(x), F.avg(x), F.stddev_pop(x), F.min(x), F.max(x),
+    for i, c in enumerate(df.columns):
+        x = F.col(f"_x{i}")
+        per[c] = [F.count_if(F.col(f"_n{i}")), F.count(x), F.avg(x), F.stddev_pop(x), F.min(x), F.max(x),
                   F.count(F.lit(1)), F.count_if(x != F.floor(x))]
-    stats = _explode_stats(df, per, ["non_null", "numeric_count", "mean", "stddev_pop", "min", "max",
-                                     "row_count", "fractional"])
+    stats = _explode_stats(parsed, per, ["non_null", "numeric_count", "mean", "stddev_pop", "min", "max",
+                                         "row_count", "fractional"])
     return stats.withColumn("kind", kind_rule(F.col("non_null"), F.col("numeric_count")))
 
 

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.draws import index_below, normal, uniform
@@ -43,9 +43,9 @@ class ColumnPlan:
     whole: bool = False
 
 
-def plan_columns(df: DataFrame, primary_keys) -> list[ColumnPlan]:
+def plan_columns(df: DataFrame, primary_keys, stats: DataFrame | None = None) -> list[ColumnPlan]:
     """Pick each column's rule from one statistics pass: key, time, numeric, categorical."""
-    stats = {r["column_name"]: r for r in column_stats(df).collect()}
+    stats = {r["column_name"]: r for r in (stats if stats is not None else column_stats(df)).collect()}
     plans = []
     for name in df.columns:
         s = stats[name]
@@ -96,30 +96,33 @@ def _pool(df: DataFrame, plans: list[ColumnPlan]) -> DataFrame:
     values = (df.select(F.explode(F.array(*cells)).alias("_v")).where(F.col("_v").isNotNull())
               .select("_v.*"))
     ranked = rank_rows(values, ["column_name"], 0, "_rank")
-    counts = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("pool_size"))
+    # ranks are contiguous per column: size and start come from the ranked rows
+    counts = ranked.groupBy("column_name").agg(F.count(F.lit(1)).alias("pool_size"),
+                                               F.min("_rank").alias("_start"))
     return ranked, counts
 
 
 def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int = 42,
-                rows: int | None = None) -> DataFrame:
-    """A synthetic table of ``max(rows * multiplier, rows)`` rows shaped like ``df``."""
+                rows: int | None = None, stats: DataFrame | None = None) -> DataFrame:
+    """A synthetic table of ``max(rows * multiplier, rows)`` rows shaped like ``df``.
+
+    ``stats`` may pass in :func:`column_stats` of ``df`` already computed.
+    """
     spark = df.sparkSession
-    real_rows = rows if rows is not None else df.count()
+    stats = stats if stats is not None else column_stats(df)
+    plans = plan_columns(df, set(primary_keys), stats)
+    real_rows = rows if rows is not None else int(stats.first()["row_count"] or 0)
     n = max(real_rows * multiplier, real_rows)
-    plans = plan_columns(df, set(primary_keys))
     drawn = [p for p in plans if p.rule != "key"]
     out = spark.range(n).withColumnRenamed("id", "_row")
     if drawn:
         ranked, counts = _pool(df, plans)
-        # per-column pool sizes and starts: one row per column
-        starts = counts.select("column_name", "pool_size",
-                               F.sum("pool_size").over(Window.orderBy("column_name").rowsBetween(
-                                   Window.unboundedPreceding, -1)).alias("_start"))
-        pool = (ranked.join(F.broadcast(starts), "column_name")
-                .select("column_name", (F.col("_rank") - F.coalesce("_start", F.lit(0))).alias("_idx"),
-                        "num", "ts", "text"))
-        # one entry per drawn column: pool sizes are a small, bounded table
-        size_of = {r["column_name"]: r["pool_size"] for r in counts.collect()}
+        # one row per drawn column: pool sizes and starts are a small, bounded table
+        sizes = counts.collect()
+        size_of = {r["column_name"]: r["pool_size"] for r in sizes}
+        start_of = F.create_map(*[x for r in sizes for x in (F.lit(r["column_name"]), F.lit(r["_start"]))])
+        pool = ranked.select("column_name", (F.col("_rank") - F.element_at(start_of, F.col("column_name")))
+                             .alias("_idx"), "num", "ts", "text")
         specs = F.array(*[F.struct(F.lit(p.name).alias("column_name"), F.lit(p.rule).alias("rule"),
                                    F.lit(p.sigma).alias("sigma"), F.lit(p.whole).alias("whole"),
                                    F.lit(int(size_of.get(p.name, 0))).cast("bigint").alias("pool_size"))

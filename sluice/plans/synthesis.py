@@ -60,8 +60,8 @@ def synth_keys(spark: SparkSession, data_dir: str, multiplier: int = MULTIPLIER)
 
 
 def _vitals_column(spark, data_dir, column) -> DataFrame:
-    df = _raw(spark, data_dir, "vitals_stream")
-    return make_table(df.select(column), (), MULTIPLIER, SEED, rows=df.count())
+    df = _raw(spark, data_dir, "vitals_stream").select(column)
+    return make_table(df, (), MULTIPLIER, SEED)
 
 
 def synth_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +79,12 @@ def synth_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return _vitals_column(spark, data_dir, "signal_quality")
 
 
-def synthesize_source(spark: SparkSession, data_dir: str, source_id: str, folder: str | None = None) -> DataFrame:
+def synthesize_source(spark: SparkSession, data_dir: str, source_id: str, folder: str | None = None,
+                      stats: DataFrame | None = None) -> DataFrame:
     """Synthesize a source twice its size; written to ``folder`` when given and read back."""
     contract = CONTRACTS[source_id]
     df = _raw(spark, data_dir, SOURCE_TABLES[source_id])
-    synth = make_table(df, contract.primary_key, MULTIPLIER, SEED)
+    synth = make_table(df, contract.primary_key, MULTIPLIER, SEED, stats=stats)
     if folder is None:
         return synth
     synth.write.mode("overwrite").parquet(folder)
@@ -150,8 +151,8 @@ def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{base}/profile/numeric")
         write_jsonl(top_values(raw, kinds=stats), f"{base}/profile/top_values")
         real_rows = int(stats.first()["row_count"]) if raw.columns else 0
+        synth = synthesize_source(spark, data_dir, source_id, f"{base}/synthetic", stats=stats)
         stats.unpersist()
-        synth = synthesize_source(spark, data_dir, source_id, f"{base}/synthetic")
         shared = [c for c in raw.columns if c in synth.columns]
         samples = numeric_samples(raw, REAL, shared).unionByName(numeric_samples(synth, OTHER, shared))
         scored = kl_of(samples).where((F.col("real_count") >= 10) & (F.col("other_count") >= 10))

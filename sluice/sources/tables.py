@@ -9,9 +9,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` (a Parquet file or folder)."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from ``data_dir`` (a Parquet file or folder).
+
+    With ``spread`` an input that scans as fewer partitions than the
+    session's parallelism (a small or unsplittable file) is spread evenly
+    over all cores first, so per-row parsing does not run in one task.
+    Inputs large enough to split are left exactly as scanned.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` only when it has fewer partitions than the cluster has cores."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema=None,
