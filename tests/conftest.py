@@ -36,13 +36,23 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_for(folder: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    d = data_dir("sf0.01")
+    d = data_dir(folder)
     for name in os.listdir(d):
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{d}/{name}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def ducks():
+    cache = {}
+
+    def get(folder: str):
+        if folder not in cache:
+            cache[folder] = duck_for(folder)
+        return cache[folder]
+    return get
