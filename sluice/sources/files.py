@@ -56,12 +56,21 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv_written(spark: SparkSession, path: str, columns) -> DataFrame:
-    """Read back a CSV written by :func:`write_csv`, every column as text."""
+    """Read back a CSV written by :func:`write_csv`, every column as text.
+
+    An unquoted empty field is NULL and a quoted empty field the empty string.
+    """
     return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", _NO_TEXT).option("emptyValue", "")
             .schema(text_schema(columns)).csv(path))
 
 
+# Marker for fields that hold no text at all; it cannot occur in written data
+# because every text value is quoted or non-empty.
+_NO_TEXT = "\u0000"
+
+
 def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write JSON lines with explicit nulls; ``overwrite`` makes re-runs idempotent."""
     (df.write.mode(mode).option("ignoreNullFields", False)
