@@ -23,24 +23,37 @@ def histograms(samples: DataFrame, bins: int = 20) -> DataFrame:
     A value's bin is the largest i with lo + i * ((hi - lo) / bins) <= x, so
     the maximum falls in the last bin.  Densities are count / (n * width);
     when lo = hi every value is in bin 0 and densities are NULL.
+
+    Two passes: a per-column range aggregate (one row per column, collected)
+    and the binned counts, partially aggregated before the shuffle.
     """
+    spark = samples.sparkSession
     ranges = samples.groupBy("column_name").agg(
         F.min("x").alias("lo"), F.max("x").alias("hi"),
         F.count_if(F.col("side") == REAL).alias("n_a"),
-        F.count_if(F.col("side") == OTHER).alias("n_b"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    # one row per column: a small table
-    with_range = samples.join(F.broadcast(ranges.select("column_name", "lo", "hi")), "column_name")
+        F.count_if(F.col("side") == OTHER).alias("n_b")).collect()
+    if not ranges:
+        return spark.createDataFrame([], "column_name string, bin int, lower double, upper double, "
+                                         "count_a bigint, count_b bigint, density_a double, density_b double, "
+                                         "n_a bigint, n_b bigint, lo double, hi double")
+    # one entry per column: literal lookups instead of a join
+    lo_of = F.create_map(*[x for r in ranges for x in (F.lit(r["column_name"]), F.lit(r["lo"]))])
+    hi_of = F.create_map(*[x for r in ranges for x in (F.lit(r["column_name"]), F.lit(r["hi"]))])
+    lo, hi = F.element_at(lo_of, F.col("column_name")), F.element_at(hi_of, F.col("column_name"))
+    width = (hi - lo) / F.lit(bins)
     edges = F.sequence(F.lit(0), F.lit(bins - 1))
-    bin_of = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-        F.size(F.filter(edges, lambda i: F.col("lo") + i * width <= F.col("x"))) - 1)
-    counts = (with_range.select("column_name", "side", bin_of.alias("bin"))
+    bin_of = F.when(hi == lo, F.lit(0)).otherwise(
+        F.size(F.filter(edges, lambda i: lo + i * width <= F.col("x"))) - 1)
+    counts = (samples.select("column_name", "side", bin_of.alias("bin"))
               .groupBy("column_name", "bin")
               .agg(F.count_if(F.col("side") == REAL).alias("count_a"),
                    F.count_if(F.col("side") == OTHER).alias("count_b")))
-    grid = ranges.select("*", F.explode(edges).alias("bin"))
-    full = grid.join(counts, ["column_name", "bin"], "left")
-    w = width
+    grid = spark.createDataFrame(
+        [(r["column_name"], b, r["lo"], r["hi"], r["n_a"], r["n_b"]) for r in ranges for b in range(bins)],
+        "column_name string, bin int, lo double, hi double, n_a bigint, n_b bigint")
+    # the grid has columns x bins rows
+    full = F.broadcast(grid).join(counts, ["column_name", "bin"], "left")
+    w = (F.col("hi") - F.col("lo")) / F.lit(bins)
     constant = F.col("hi") == F.col("lo")
     return full.select(
         "column_name", F.col("bin").cast("int"),
