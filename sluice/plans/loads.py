@@ -15,6 +15,7 @@ from ..session import prepare, run_folder
 from ..sources.files import read_csv_written, read_jsonl, text_schema, write_csv, write_jsonl
 from ..sources.sinks import export_report
 from ..sources.tables import read_table
+from .parallel import run_each
 from .snapshot import (SUMMARY_SCHEMA, LoadResult, load_source, payload_struct_type, read_envelopes,
                        summary_frame)
 
@@ -59,7 +60,8 @@ def snapshot_load_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_snapshots(spark: SparkSession, data_dir: str,
                       run_time: datetime | None = None) -> list[LoadResult]:
     run_time = run_time or datetime.now(timezone.utc)
-    return [run_snapshot(spark, data_dir, s, run_time) for s in SNAPSHOT_SOURCES]
+    prepare(spark)
+    return run_each(lambda s: run_snapshot(spark, data_dir, s, run_time), SNAPSHOT_SOURCES)
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from ..operators.synth import key_format, synth_keys as make_keys, synth_table a
 from ..session import prepare, run_folder
 from ..sources.files import write_jsonl
 from ..sources.tables import read_table
+from .parallel import run_each
 
 VITAL_MEASURES = ("heart_rate", "respiratory_rate", "spo2", "sbp", "dbp")
 MULTIPLIER = 2
@@ -139,9 +140,10 @@ def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes each source's profiles and synthetic table and the report (JSON).
     """
+    prepare(spark)
     folder = run_folder(spark, "similarity_report")
-    parts = []
-    for source_id in CONTRACTS:
+
+    def score(source_id: str) -> DataFrame:
         raw = _raw(spark, data_dir, SOURCE_TABLES[source_id])
         base = f"{folder}/{source_id}"
         stats = column_stats(raw).cache()
@@ -156,9 +158,11 @@ def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         shared = [c for c in raw.columns if c in synth.columns]
         samples = numeric_samples(raw, REAL, shared).unionByName(numeric_samples(synth, OTHER, shared))
         scored = kl_of(samples).where((F.col("real_count") >= 10) & (F.col("other_count") >= 10))
-        parts.append(scored.select(F.lit(source_id).alias("source_id"), "column_name",
-                                   F.lit(real_rows).cast("bigint").alias("real_rows"),
-                                   F.lit(real_rows * MULTIPLIER).cast("bigint").alias("synth_rows"), "kl"))
+        return scored.select(F.lit(source_id).alias("source_id"), "column_name",
+                             F.lit(real_rows).cast("bigint").alias("real_rows"),
+                             F.lit(real_rows * MULTIPLIER).cast("bigint").alias("synth_rows"), "kl")
+
+    parts = run_each(score, list(CONTRACTS), max_workers=5)
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
@@ -170,7 +174,7 @@ def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB SQL over the raw tables stating what the jobs above return.
 
 from ..catalog import LABS as _LABS, VITALS as _VITALS
-from .sqlparts import is_decimal as _is_decimal, q as _q, to_double as _dbl, trim as _trim
+from .sqlparts import q as _q, to_double as _dbl
 
 _LAB_COLUMNS = list(_LABS.columns)
 _VITAL_COLUMNS = list(_VITALS.columns) + ["operation_type"]
