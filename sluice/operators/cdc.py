@@ -12,7 +12,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ..functions.parse import as_timestamp
 from ..functions.render import json_safe_struct, json_text, struct_json_text

@@ -14,7 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from ..functions.parse import parse_timestamp
 from ..functions.render import iso_utc_text, json_safe_struct, json_text

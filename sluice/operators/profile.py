@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, NumericType, StringType, TimestampNTZType,
                                TimestampType)
 
-from ..functions.parse import is_decimal_text, parse_double
+from ..functions.parse import parse_double
+from ..functions.text import trim_ws
 
 NULL_LABEL = "<NULL>"
 MIN_NUMERIC_VALUES = 5
@@ -94,6 +95,16 @@ def numeric_value(df: DataFrame, name: str) -> Column:
     return F.lit(None).cast("double")
 
 
+def _whole_literal(df: DataFrame, name: str) -> Column:
+    """Whether a value is written as a whole number: integer types, or text of digits only."""
+    dt = df.schema[name].dataType
+    if isinstance(dt, StringType):
+        return F.coalesce(trim_ws(F.col(name)).rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+    if isinstance(dt, NumericType) and dt.typeName() in ("byte", "short", "integer", "long"):
+        return F.lit(True)
+    return F.lit(False)
+
+
 def kind_rule(non_null: Column, numeric_count: Column) -> Column:
     """'numeric' when at least max(5, floor(0.8 * max(non_null, 1))) values are numbers."""
     need = F.greatest(F.lit(MIN_NUMERIC_VALUES),
@@ -108,12 +119,13 @@ def column_stats(df: DataFrame) -> DataFrame:
     columns.
     """
     parsed = df.select(*[F.col(c).isNotNull().alias(f"_n{i}") for i, c in enumerate(df.columns)],
-                       *[numeric_value(df, c).alias(f"_x{i}") for i, c in enumerate(df.columns)])
+                       *[numeric_value(df, c).alias(f"_x{i}") for i, c in enumerate(df.columns)],
+                       *[_whole_literal(df, c).alias(f"_w{i}") for i, c in enumerate(df.columns)])
     per = {}
     for i, c in enumerate(df.columns):
         x = F.col(f"_x{i}")
         per[c] = [F.count_if(F.col(f"_n{i}")), F.count(x), F.avg(x), F.stddev_pop(x), F.min(x), F.max(x),
-                  F.count(F.lit(1)), F.count_if(x != F.floor(x))]
+                  F.count(F.lit(1)), F.count_if(x.isNotNull() & ~F.col(f"_w{i}"))]
     stats = _explode_stats(parsed, per, ["non_null", "numeric_count", "mean", "stddev_pop", "min", "max",
                                          "row_count", "fractional"])
     return stats.withColumn("kind", kind_rule(F.col("non_null"), F.col("numeric_count")))

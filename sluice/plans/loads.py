@@ -6,9 +6,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from ..catalog import CONTRACTS, DIAGNOSES, LABS, MORTALITY, SNAPSHOT_JOBS, SOURCE_TABLES
+from ..catalog import CONTRACTS, LABS, SNAPSHOT_JOBS, SOURCE_TABLES
 from ..operators.telemetry import TELEMETRY_SCHEMA
 from ..operators.validate import QUARANTINED, STATUS, annotate
 from ..session import prepare, run_folder

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from ..catalog import DIAGNOSES, ENCOUNTERS, LABS, MORTALITY, SOURCE_TABLES, VITALS, CONTRACTS
 from ..functions.parse import parse_bool, parse_double, parse_long, parse_timestamp
 from ..functions.render import iso_utc_text, json_safe_struct, json_text
-from ..functions.text import upper_trim
 from ..operators.clean import auto_coerce, map_values, normalize_case, sentinel_mapping, trim_strings
 from ..operators.envelope import pick_source_timestamp as pick_ts, trace_id as trace_of, utc_literal
-from ..operators.validate import (ERRORS, STATUS, annotate, enum_checks, error_rows, required_checks,
+from ..operators.validate import (ERRORS, annotate, enum_checks, error_rows, required_checks,
                                   status_of, type_checks, unit_checks)
 from ..session import prepare
 from ..sources.tables import read_table
@@ -194,7 +193,7 @@ def error_counts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the raw tables stating what the jobs above return.
 
-from .sqlparts import (accepted_condition, clean_select, iso_text, to_bool, to_double, to_long, to_ts,
+from .sqlparts import (clean_select, iso_text, to_bool, to_double, to_long, to_ts,
                        trim, violations_union, in_list, q)
 
 TRIM_STRINGS_SQL = "SELECT " + ", ".join(f'{trim(chr(34) + c + chr(34))} AS "{c}"' for c in ENCOUNTERS.columns) \
