@@ -21,6 +21,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)"
                      r"(Z|[+-][0-9]{2}:[0-9]{2})?$")
 
+# An explicit zone at the end of an ISO-8601 instant.
+ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+
 # Case-blind texts read as booleans.
 TRUE_TOKENS = ("true", "t", "yes", "y", "1")
 FALSE_TOKENS = ("false", "f", "no", "n", "0")
@@ -66,14 +69,13 @@ def parse_timestamp(c, trim: bool = True) -> Column:
     """ISO-8601 text to a UTC instant; naive text is UTC, offsets are applied.
 
     The value is first checked against the accepted shape, then rebuilt with
-    an explicit zone so the result does not depend on the session time zone.
-    Impossible dates and times give NULL.
+    'T' and an explicit zone so the result does not depend on the session
+    time zone.  Impossible dates and times give NULL.
     """
     t = trim_ws(_col(c)) if trim else _col(c)
-    date = F.regexp_extract(t, TIMESTAMP_PATTERN, 1)
-    clock = F.regexp_extract(t, TIMESTAMP_PATTERN, 2)
-    zone = F.regexp_extract(t, TIMESTAMP_PATTERN, 4)
-    canonical = F.concat(date, F.lit("T"), clock, F.when(zone == "", F.lit("Z")).otherwise(zone))
+    # the shape is fixed by the check: date in characters 1-10, clock from 12
+    canonical = F.concat(F.substring(t, 1, 10), F.lit("T"), F.substring(t, 12, 64),
+                         F.when(~t.rlike(ZONE_SUFFIX), F.lit("Z")).otherwise(F.lit("")))
     return F.when(t.rlike(TIMESTAMP_PATTERN), canonical.try_cast("timestamp"))
 
 

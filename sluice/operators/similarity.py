@@ -41,9 +41,13 @@ def histograms(samples: DataFrame, bins: int = 20) -> DataFrame:
     hi_of = F.create_map(*[x for r in ranges for x in (F.lit(r["column_name"]), F.lit(r["hi"]))])
     lo, hi = F.element_at(lo_of, F.col("column_name")), F.element_at(hi_of, F.col("column_name"))
     width = (hi - lo) / F.lit(bins)
-    edges = F.sequence(F.lit(0), F.lit(bins - 1))
-    bin_of = F.when(hi == lo, F.lit(0)).otherwise(
-        F.size(F.filter(edges, lambda i: lo + i * width <= F.col("x"))) - 1)
+    x = F.col("x")
+    # estimate by division, then settle against the explicit lower edges
+    # lo + i * width, so the largest i with edge <= x is chosen exactly
+    guess = F.least(F.greatest(F.floor((x - lo) / width), F.lit(0)), F.lit(bins - 1)).cast("int")
+    up = F.when((guess < bins - 1) & (lo + (guess + 1) * width <= x), guess + 1).otherwise(guess)
+    settled = F.when((up > 0) & (lo + up * width > x), up - 1).otherwise(up)
+    bin_of = F.when(hi == lo, F.lit(0)).otherwise(settled)
     counts = (samples.select("column_name", "side", bin_of.alias("bin"))
               .groupBy("column_name", "bin")
               .agg(F.count_if(F.col("side") == REAL).alias("count_a"),

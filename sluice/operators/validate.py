@@ -124,13 +124,27 @@ def enum_checks(df: DataFrame, contract: Contract) -> list[Column]:
     return checks
 
 
+ERROR_ARRAY_TYPE = "array<struct<column:string,error_type:string,message:string>>"
+
+
 def error_array(df: DataFrame, contract: Contract) -> Column:
-    """All row-level violations of a row as an array (empty when clean)."""
+    """All row-level violations of a row as an array (empty when clean).
+
+    Built as a concatenation of zero-or-one-element arrays rather than with
+    a lambda filter, so the whole check stays inside generated code.
+    """
     checks = (required_checks(df, contract) + type_checks(df, contract)
               + unit_checks(df, contract) + enum_checks(df, contract))
+    return collect_errors(checks)
+
+
+def collect_errors(checks: list[Column]) -> Column:
+    """Concatenate checks (each an error struct or NULL) into an array of errors."""
+    empty = F.array().cast(ERROR_ARRAY_TYPE)
     if not checks:
-        return F.array().cast("array<struct<column:string,error_type:string,message:string>>")
-    return F.filter(F.array(*checks), lambda e: e.isNotNull())
+        return empty
+    parts = [F.when(c.isNotNull(), F.array(c)).otherwise(empty) for c in checks]
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
 def status_of(errors: Column, policy: str) -> Column:

@@ -17,7 +17,7 @@ from ..functions.parse import parse_bool, parse_double, parse_long, parse_timest
 from ..functions.render import iso_utc_text, json_safe_struct, json_text
 from ..operators.clean import auto_coerce, map_values, normalize_case, sentinel_mapping, trim_strings
 from ..operators.envelope import pick_source_timestamp as pick_ts, trace_id as trace_of, utc_literal
-from ..operators.validate import (ERRORS, annotate, enum_checks, error_rows, required_checks,
+from ..operators.validate import (ERRORS, annotate, collect_errors, enum_checks, error_rows, required_checks,
                                   status_of, type_checks, unit_checks)
 from ..session import prepare
 from ..sources.tables import read_table
@@ -119,8 +119,7 @@ def trace_id(spark: SparkSession, data_dir: str, run_time: datetime | None = Non
 
 
 def _report(df: DataFrame, checks, key: str) -> DataFrame:
-    errors = F.filter(F.array(*checks), lambda e: e.isNotNull())
-    return error_rows(df.withColumn(ERRORS, errors), key)
+    return error_rows(df.withColumn(ERRORS, collect_errors(checks)), key)
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
