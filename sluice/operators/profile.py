@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, NumericType, StringType, TimestampNTZType,
                                TimestampType)
 
+from ..functions.literals import rows_frame
 from ..functions.parse import parse_double
 from ..functions.text import trim_ws
 
@@ -33,7 +34,7 @@ def long_form(df: DataFrame, columns=None, null_label: str | None = None) -> Dat
 
 def _columns_table(spark: SparkSession, df: DataFrame) -> DataFrame:
     rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string")
+    return rows_frame(spark, rows, "ordinal int, column_name string, data_type string")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -153,8 +154,7 @@ def profile_top_values(df: DataFrame, k: int = 50, kinds: DataFrame | None = Non
     categorical = [r["column_name"] for r in stats if r["kind"] == "categorical"]
     total = stats[0]["row_count"] if stats else 0
     if not categorical:
-        return df.sparkSession.createDataFrame(
-            [], "column_name string, rank int, value string, count bigint, share double")
+        return rows_frame(df.sparkSession, [], "column_name string, rank int, value string, count bigint, share double")
     counts = (long_form(df, categorical, NULL_LABEL).groupBy("column_name", "value")
               .agg(F.count(F.lit(1)).alias("count")))
     w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.literals import rows_frame
+
 EPSILON = 1e-9
 MIN_VALUES = 10
 REAL, OTHER = "a", "b"
@@ -33,7 +35,7 @@ def histograms(samples: DataFrame, bins: int = 20) -> DataFrame:
         F.count_if(F.col("side") == REAL).alias("n_a"),
         F.count_if(F.col("side") == OTHER).alias("n_b")).collect()
     if not ranges:
-        return spark.createDataFrame([], "column_name string, bin int, lower double, upper double, "
+        return rows_frame(spark, [], "column_name string, bin int, lower double, upper double, "
                                          "count_a bigint, count_b bigint, density_a double, density_b double, "
                                          "n_a bigint, n_b bigint, lo double, hi double")
     # one entry per column: literal lookups instead of a join
@@ -52,9 +54,9 @@ def histograms(samples: DataFrame, bins: int = 20) -> DataFrame:
               .groupBy("column_name", "bin")
               .agg(F.count_if(F.col("side") == REAL).alias("count_a"),
                    F.count_if(F.col("side") == OTHER).alias("count_b")))
-    grid = spark.createDataFrame(
-        [(r["column_name"], b, r["lo"], r["hi"], r["n_a"], r["n_b"]) for r in ranges for b in range(bins)],
-        "column_name string, bin int, lo double, hi double, n_a bigint, n_b bigint")
+    grid = rows_frame(spark, [(r["column_name"], r["lo"], r["hi"], r["n_a"], r["n_b"]) for r in ranges],
+                      "column_name string, lo double, hi double, n_a bigint, n_b bigint").select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     # the grid has columns x bins rows
     full = F.broadcast(grid).join(counts, ["column_name", "bin"], "left")
     w = (F.col("hi") - F.col("lo")) / F.lit(bins)

@@ -10,7 +10,7 @@ Each column of the output is drawn independently from the real column:
 
 Draws are hashes of (seed, column, output row), so the result does not
 depend on partitioning.  Real values are numbered per column with
-:func:`sluice.operators.ordering.rank_rows`, and output cells find their
+:func:`sluice.operators.ordering.number_within`, and output cells find their
 drawn value by an equi-join on (column, index): both sides are spread over
 the cluster, and no value pool is broadcast or collected.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.draws import index_below, normal, uniform
 from ..functions.parse import as_timestamp
-from .ordering import rank_rows
+from .ordering import number_within
 from .profile import column_stats, is_time_column, numeric_value
 
 KEY_FALLBACK = ("ID", 7)
@@ -95,11 +95,9 @@ def _pool(df: DataFrame, plans: list[ColumnPlan]) -> DataFrame:
                                           ts.alias("ts"), text.alias("text"))))
     values = (df.select(F.explode(F.array(*cells)).alias("_v")).where(F.col("_v").isNotNull())
               .select("_v.*"))
-    ranked = rank_rows(values, ["column_name"], 0, "_rank")
-    # ranks are contiguous per column: size and start come from the ranked rows
-    counts = ranked.groupBy("column_name").agg(F.count(F.lit(1)).alias("pool_size"),
-                                               F.min("_rank").alias("_start"))
-    return ranked, counts
+    numbered = number_within(values, "column_name", "_idx")
+    counts = numbered.groupBy("column_name").agg(F.count(F.lit(1)).alias("pool_size"))
+    return numbered, counts
 
 
 def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int = 42,
@@ -116,13 +114,9 @@ def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int =
     drawn = [p for p in plans if p.rule != "key"]
     out = spark.range(n).withColumnRenamed("id", "_row")
     if drawn:
-        ranked, counts = _pool(df, plans)
-        # one row per drawn column: pool sizes and starts are a small, bounded table
-        sizes = counts.collect()
-        size_of = {r["column_name"]: r["pool_size"] for r in sizes}
-        start_of = F.create_map(*[x for r in sizes for x in (F.lit(r["column_name"]), F.lit(r["_start"]))])
-        pool = ranked.select("column_name", (F.col("_rank") - F.element_at(start_of, F.col("column_name")))
-                             .alias("_idx"), "num", "ts", "text")
+        pool, counts = _pool(df, plans)
+        # one row per drawn column: pool sizes are a small, bounded table
+        size_of = {r["column_name"]: r["pool_size"] for r in counts.collect()}
         specs = F.array(*[F.struct(F.lit(p.name).alias("column_name"), F.lit(p.rule).alias("rule"),
                                    F.lit(p.sigma).alias("sigma"), F.lit(p.whole).alias("whole"),
                                    F.lit(int(size_of.get(p.name, 0))).cast("bigint").alias("pool_size"))

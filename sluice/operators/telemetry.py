@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from ..functions.literals import rows_frame
 from ..specs import Job
 
 TELEMETRY_SCHEMA = StructType([
@@ -80,7 +81,7 @@ def telemetry_record(spark: SparkSession, job: Job, m: RunMeasure) -> DataFrame:
     row = (job.job_id, job.source_id, job.dataset_id, job.execution_mode,
            int(m.ingested), int(m.failed), float(m.latency_seconds), float(m.lag_seconds),
            float(m.throughput), None, None, None, m.started_at, m.ended_at)
-    return spark.createDataFrame([row], TELEMETRY_SCHEMA)
+    return rows_frame(spark, [row], TELEMETRY_SCHEMA)
 
 
 def _nan_to_null(c: Column) -> Column:

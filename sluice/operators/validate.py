@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, DoubleType
 
+from ..functions.literals import rows_frame
 from ..functions.parse import DECIMAL_PATTERN, FALSE_TOKENS, TRUE_TOKENS
 from ..functions.text import list_repr, python_repr, trim_ws
 from ..specs import AUTO_COERCE, REJECT, Contract
@@ -50,7 +51,7 @@ def missing_column_errors(spark: SparkSession, df: DataFrame, contract: Contract
     """
     rows = [(None, c, "missing_column", f"Required column '{c}' is missing.")
             for c in missing_columns(df, contract)]
-    return spark.createDataFrame(rows, ERROR_SCHEMA)
+    return rows_frame(spark, rows, ERROR_SCHEMA)
 
 
 def required_checks(df: DataFrame, contract: Contract) -> list[Column]:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..functions.literals import rows_frame
 from ..catalog import DIAGNOSES, ENCOUNTERS, MORTALITY, VITALS
 from ..functions.parse import parse_timestamp
 from ..functions.render import struct_json_text
@@ -311,7 +312,7 @@ def log_cdc_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of one trigger capture run."""
     _, run = _feed_job(spark, data_dir, "vitals_trigger_audit", TRIGGER_FEED)
-    return spark.createDataFrame([run.log], RUN_LOG_SCHEMA)
+    return rows_frame(spark, [run.log], RUN_LOG_SCHEMA)
 
 
 def run_all_strategies(spark: SparkSession, data_dir: str) -> tuple[CaptureWorkspace, list[CaptureRun]]:
@@ -328,7 +329,7 @@ def run_all_strategies(spark: SparkSession, data_dir: str) -> tuple[CaptureWorks
 def cdc_strategy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run logs of the timestamp, trigger and log strategies in one table."""
     ws, runs = run_all_strategies(spark, data_dir)
-    summary = spark.createDataFrame([r.log for r in runs], RUN_LOG_SCHEMA)
+    summary = rows_frame(spark, [r.log for r in runs], RUN_LOG_SCHEMA)
     summary.coalesce(1).write.mode("overwrite").json(f"{ws.folder}/summary")
     return spark.read.schema(RUN_LOG_SCHEMA).json(f"{ws.folder}/summary")
 

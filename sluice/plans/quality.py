@@ -163,26 +163,19 @@ def route_by_policy(spark: SparkSession, data_dir: str, policy: str | None = Non
 def error_counts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations by source, column and error type across all five sources.
 
-    One pass per source: each row's violations are grouped by rule inside
-    the row, then a partial aggregate per rule leaves only a handful of rows
-    per source to shuffle.
+    One pass per source: each row's violations are exploded and counted by
+    rule with a partial aggregate, so only a handful of rows per source
+    shuffle.  A rule fires at most once per row (one check per column and
+    error type), so the rows affected equal the violations counted.
     """
     parts = []
     for source_id, contract in CONTRACTS.items():
         df = annotate(_raw(spark, data_dir, SOURCE_TABLES[source_id]), contract)
-        rules = F.array_distinct(F.transform(
-            ERRORS, lambda e: F.struct(e["column"].alias("column"), e["error_type"].alias("error_type"))))
-        per_rule = F.transform(rules, lambda r: F.struct(
-            r["column"].alias("column"), r["error_type"].alias("error_type"),
-            F.size(F.filter(ERRORS, lambda e: (e["column"] == r["column"])
-                            & (e["error_type"] == r["error_type"]))).alias("n")))
-        parts.append(df.where(F.size(ERRORS) > 0)
-                     .select(F.inline(per_rule))
-                     .groupBy("column", "error_type")
-                     .agg(F.sum("n").cast("bigint").alias("error_count"),
-                          F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(source_id).alias("source_id"), "column", "error_type",
-                             "error_count", "row_count"))
+        parts.append(df.select(F.explode(ERRORS).alias("e"))
+                     .groupBy(F.col("e.column").alias("column"), F.col("e.error_type").alias("error_type"))
+                     .agg(F.count(F.lit(1)).alias("error_count"))
+                     .select(F.lit(source_id).alias("source_id"), "column", "error_type", "error_count",
+                             F.col("error_count").alias("row_count")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ..functions.literals import rows_frame
 from ..functions.text import NULL_TOKENS, null_tokens_to_null
 from .tables import path_exists
 
@@ -85,7 +86,7 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType,
     does not exist gives an empty table with the declared columns.
     """
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return rows_frame(spark, [], schema)
     return (spark.read.schema(schema)
             .option("mode", "FAILFAST" if fail_on_malformed else "PERMISSIVE")
             .option("timestampFormat", TIMESTAMP_READ_FORMAT)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.literals import rows_frame
 from .files import TIMESTAMP_FORMAT, write_csv, write_jsonl
 from .tables import path_exists
 
@@ -52,7 +53,7 @@ class BatchSink:
         if not path_exists(self.spark, self.path):
             if schema is None:
                 raise FileNotFoundError(self.path)
-            return self.spark.createDataFrame([], schema)
+            return rows_frame(self.spark, [], schema)
         reader = self.spark.read
         if schema is not None and self.fmt == "json":
             reader = reader.schema(schema)
