@@ -38,25 +38,26 @@ def histograms(samples: DataFrame, bins: int = 20) -> DataFrame:
         return rows_frame(spark, [], "column_name string, bin int, lower double, upper double, "
                                          "count_a bigint, count_b bigint, density_a double, density_b double, "
                                          "n_a bigint, n_b bigint, lo double, hi double")
-    # one entry per column: literal lookups instead of a join
-    lo_of = F.create_map(*[x for r in ranges for x in (F.lit(r["column_name"]), F.lit(r["lo"]))])
-    hi_of = F.create_map(*[x for r in ranges for x in (F.lit(r["column_name"]), F.lit(r["hi"]))])
-    lo, hi = F.element_at(lo_of, F.col("column_name")), F.element_at(hi_of, F.col("column_name"))
-    width = (hi - lo) / F.lit(bins)
-    x = F.col("x")
+    table = rows_frame(spark, [(r["column_name"], r["lo"], r["hi"], r["n_a"], r["n_b"]) for r in ranges],
+                       "column_name string, lo double, hi double, n_a bigint, n_b bigint")
+    # one row per column: a table bounded by the number of columns
+    ranged = samples.join(F.broadcast(table.select("column_name", "lo", "hi")), "column_name")
+    x, lo, hi = F.col("x"), F.col("lo"), F.col("hi")
     # estimate by division, then settle against the explicit lower edges
-    # lo + i * width, so the largest i with edge <= x is chosen exactly
-    guess = F.least(F.greatest(F.floor((x - lo) / width), F.lit(0)), F.lit(bins - 1)).cast("int")
-    up = F.when((guess < bins - 1) & (lo + (guess + 1) * width <= x), guess + 1).otherwise(guess)
-    settled = F.when((up > 0) & (lo + up * width > x), up - 1).otherwise(up)
-    bin_of = F.when(hi == lo, F.lit(0)).otherwise(settled)
-    counts = (samples.select("column_name", "side", bin_of.alias("bin"))
-              .groupBy("column_name", "bin")
+    # lo + i * width, so the largest i with edge <= x is chosen exactly;
+    # each step is its own column so no expression is repeated
+    staged = (ranged.withColumn("_w", (hi - lo) / F.lit(bins))
+              .withColumn("_g", F.least(F.greatest(F.floor((x - lo) / F.col("_w")), F.lit(0)),
+                                        F.lit(bins - 1)).cast("int"))
+              .withColumn("_u", F.when((F.col("_g") < bins - 1) & (lo + (F.col("_g") + 1) * F.col("_w") <= x),
+                                       F.col("_g") + 1).otherwise(F.col("_g")))
+              .withColumn("bin", F.when(hi == lo, F.lit(0))
+                          .when((F.col("_u") > 0) & (lo + F.col("_u") * F.col("_w") > x), F.col("_u") - 1)
+                          .otherwise(F.col("_u"))))
+    counts = (staged.groupBy("column_name", "bin")
               .agg(F.count_if(F.col("side") == REAL).alias("count_a"),
                    F.count_if(F.col("side") == OTHER).alias("count_b")))
-    grid = rows_frame(spark, [(r["column_name"], r["lo"], r["hi"], r["n_a"], r["n_b"]) for r in ranges],
-                      "column_name string, lo double, hi double, n_a bigint, n_b bigint").select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    grid = table.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     # the grid has columns x bins rows
     full = F.broadcast(grid).join(counts, ["column_name", "bin"], "left")
     w = (F.col("hi") - F.col("lo")) / F.lit(bins)
