@@ -47,7 +47,7 @@ def histograms(samples: DataFrame, bins: int = 20) -> DataFrame:
     # lo + i * width, so the largest i with edge <= x is chosen exactly;
     # each step is its own column so no expression is repeated
     staged = (ranged.withColumn("_w", (hi - lo) / F.lit(bins))
-              .withColumn("_g", F.least(F.greatest(F.floor((x - lo) / F.col("_w")), F.lit(0)),
+              .withColumn("_g", F.least(F.greatest(F.floor(F.try_divide(x - lo, F.col("_w"))), F.lit(0)),
                                         F.lit(bins - 1)).cast("int"))
               .withColumn("_u", F.when((F.col("_g") < bins - 1) & (lo + (F.col("_g") + 1) * F.col("_w") <= x),
                                        F.col("_g") + 1).otherwise(F.col("_g")))
@@ -58,8 +58,8 @@ def histograms(samples: DataFrame, bins: int = 20) -> DataFrame:
               .agg(F.count_if(F.col("side") == REAL).alias("count_a"),
                    F.count_if(F.col("side") == OTHER).alias("count_b")))
     grid = table.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    # the grid has columns x bins rows
-    full = F.broadcast(grid).join(counts, ["column_name", "bin"], "left")
+    # both sides hold at most columns x bins rows
+    full = grid.join(F.broadcast(counts), ["column_name", "bin"], "left")
     w = (F.col("hi") - F.col("lo")) / F.lit(bins)
     constant = F.col("hi") == F.col("lo")
     return full.select(
@@ -68,8 +68,8 @@ def histograms(samples: DataFrame, bins: int = 20) -> DataFrame:
         F.when(F.col("bin") == bins - 1, F.col("hi")).otherwise(F.col("lo") + (F.col("bin") + 1) * w).alias("upper"),
         F.coalesce("count_a", F.lit(0)).cast("bigint").alias("count_a"),
         F.coalesce("count_b", F.lit(0)).cast("bigint").alias("count_b"),
-        F.when(~constant, F.coalesce("count_a", F.lit(0)) / (F.col("n_a") * w)).alias("density_a"),
-        F.when(~constant, F.coalesce("count_b", F.lit(0)) / (F.col("n_b") * w)).alias("density_b"),
+        F.when(~constant, F.try_divide(F.coalesce("count_a", F.lit(0)), F.col("n_a") * w)).alias("density_a"),
+        F.when(~constant, F.try_divide(F.coalesce("count_b", F.lit(0)), F.col("n_b") * w)).alias("density_b"),
         "n_a", "n_b", "lo", "hi")
 
 
