@@ -84,28 +84,28 @@ def build_envelopes(df: DataFrame, *, source_id: str, dataset_id: str, operation
     cols = list(payload_columns) if payload_columns is not None else [
         c for c in df.columns if not c.startswith("_")]
     now = utc_literal(run_time)
-    src_text = pick_source_timestamp(df)
     rid = record_id if record_id is not None else pick_record_id(df)
     body = (F.struct(*[F.col(c) for c in cols]) if payload == "struct"
             else json_text(json_safe_struct(df, cols)))
-    staged = df.select(
-        rid.alias("record_id"),
+    # the source time is picked once and then rendered and hashed from that column
+    timed = df.select(rid.alias("record_id"), pick_source_time(df).alias("_source_time"),
+                      body.alias("payload"), *[F.col(k) for k in keep])
+    staged = timed.select(
+        "record_id",
         F.expr("uuid()").alias("event_id"),
         now.alias("event_timestamp"),
-        src_text.alias("source_timestamp"),
+        iso_utc_text(F.col("_source_time")).alias("source_timestamp"),
         F.lit(SCHEMA_VERSION).alias("schema_version"),
         now.alias("ingestion_timestamp"),
         F.lit(operation).alias("operation_type"),
         F.lit(source_id).alias("source_id"),
         F.lit(dataset_id).alias("dataset_id"),
-        body.alias("payload"),
-        *[F.col(k) for k in keep])
+        "payload", *keep)
     trace = trace_id(source_id, F.col("record_id"),
                      F.coalesce(F.col("source_timestamp"), iso_utc_text(now)))
     return staged.select(*ENVELOPE_COLUMNS[:7], trace.alias("trace_id"),
                          *ENVELOPE_COLUMNS[8:], *keep)
 
-
 def render_payload_times(envelopes: DataFrame) -> DataFrame:
     """Envelopes whose payload timestamps are rendered as canonical ISO text.
 
