@@ -8,7 +8,7 @@ Each column of the output is drawn independently from the real column:
   population standard deviation (whole-number columns are rounded half-even);
 * other columns resample real non-NULL values, so values keep their frequency.
 
-Draws are hashes of (seed, column, output row), so the result does not
+Draws are seeded functions of (column, output row), so the result does not
 depend on partitioning.  Real values are numbered per column with
 :func:`sluice.operators.ordering.number_within`, and output cells find their
 drawn value by an equi-join on (column, index): both sides are spread over
@@ -19,12 +19,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import hashlib
+import math
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.draws import index_below, normal, uniform
+from ..functions.draws import normal, uniform
 from ..functions.parse import as_timestamp
 from .ordering import number_within
 from .profile import column_stats, is_time_column, numeric_value
@@ -100,6 +102,29 @@ def _pool(df: DataFrame, plans: list[ColumnPlan]) -> DataFrame:
     return numbered, counts
 
 
+def scatter_constants(seed: int, column: str, n: int) -> tuple[int, int]:
+    """Multiplier and offset of a seeded permutation j -> (a * j + b) mod n of the output rows."""
+    digest = hashlib.md5(f"{seed}|{column}|scatter".encode()).hexdigest()
+    a = 1 + int(digest[:15], 16) % max(n - 1, 1)
+    while math.gcd(a, n) != 1:
+        a += 1
+    return a, int(digest[15:30], 16) % max(n, 1)
+
+
+def balanced_index(row: Column, a: Column, b: Column, n: int, pool_size: Column) -> Column:
+    """Index of the real value drawn for output ``row``.
+
+    Output rows are put in a seeded pseudo-random order (a different one per
+    column, so columns stay independent) and the pool is laid over that
+    order evenly: each output gets a uniformly placed real value, and every
+    real value is drawn either floor(n / k) or ceil(n / k) times.  This keeps
+    the synthetic distribution as close to the real one as the sample size
+    allows, instead of adding the spread of independent draws on top.
+    """
+    position = F.pmod(a.cast("decimal(38,0)") * row.cast("decimal(38,0)") + b, F.lit(n))
+    return F.when(pool_size > 0, F.floor(position * pool_size / F.lit(n)).cast("bigint"))
+
+
 def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int = 42,
                 rows: int | None = None, stats: DataFrame | None = None) -> DataFrame:
     """A synthetic table of ``max(rows * multiplier, rows)`` rows shaped like ``df``.
@@ -119,11 +144,14 @@ def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int =
         size_of = {r["column_name"]: r["pool_size"] for r in counts.collect()}
         specs = F.array(*[F.struct(F.lit(p.name).alias("column_name"), F.lit(p.rule).alias("rule"),
                                    F.lit(p.sigma).alias("sigma"), F.lit(p.whole).alias("whole"),
-                                   F.lit(int(size_of.get(p.name, 0))).cast("bigint").alias("pool_size"))
+                                   F.lit(int(size_of.get(p.name, 0))).cast("bigint").alias("pool_size"),
+                                   *[F.lit(v).cast("bigint").alias(k) for k, v in
+                                     zip(("_a", "_b"), scatter_constants(seed, p.name, n))])
                           for p in drawn])
         cells = (out.select("_row", F.inline(specs))
                  .select("_row", "column_name", "rule", "sigma", "whole",
-                         index_below(seed, F.col("pool_size"), F.col("column_name"), F.col("_row")).alias("_idx")))
+                         balanced_index(F.col("_row"), F.col("_a"), F.col("_b"), n, F.col("pool_size"))
+                         .alias("_idx")))
         picked = cells.join(pool, ["column_name", "_idx"], "left")
         noise = normal(seed, F.col("column_name"), F.col("_row")) * F.col("sigma") * F.lit(NOISE_SHARE)
         jitter = F.floor(uniform(seed, F.col("column_name"), F.col("_row"), "jitter") * JITTER_SECONDS)

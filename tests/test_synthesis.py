@@ -50,3 +50,30 @@ def test_numeric_column_stays_close(spark):
 def test_key_padding_grows_when_needed(spark):
     keys = [r["key"] for r in synth_keys(spark, 12, "K", 1).collect()]
     assert keys[:2] == ["K1", "K2"] and keys[-1] == "K12"
+
+
+def test_similarity_report_scores_stay_small(spark):
+    from sluice.plans.synthesis import similarity_report
+
+    from .conftest import data_dir
+    rows = similarity_report(spark, data_dir("sf0.01")).collect()
+    assert {r["source_id"] for r in rows} <= {"encounter_master", "diagnosis_events", "lab_results",
+                                              "mortality_registry", "simulated_vitals_stream"}
+    big = [r for r in rows if r["real_rows"] >= 200]
+    assert big and all(r["kl"] < 0.01 for r in big), [(r["source_id"], r["column_name"], r["kl"]) for r in big]
+    assert all(r["synth_rows"] == 2 * r["real_rows"] for r in rows)
+
+
+def test_synthetic_categories_keep_their_shares(spark):
+    from sluice.plans.synthesis import synth_categorical
+    from sluice.sources.tables import read_table
+
+    from .conftest import data_dir
+    real = read_table(spark, data_dir("sf0.01"), "vitals_stream").where("signal_quality is not null")
+    n_real = real.count()
+    real_share = {r[0]: r[1] / n_real for r in real.groupBy("signal_quality").count().collect()}
+    out = synth_categorical(spark, data_dir("sf0.01"))
+    n_out = out.count()
+    out_share = {r[0]: r[1] / n_out for r in out.groupBy("signal_quality").count().collect()}
+    assert set(out_share) <= set(real_share)
+    assert all(abs(out_share.get(k, 0.0) - v) <= 0.01 for k, v in real_share.items())
