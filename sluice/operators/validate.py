@@ -186,9 +186,11 @@ def error_rows(annotated: DataFrame, key: str | Column, extra: dict[str, Column]
     """One row per violation: the record key, any extra columns, and the error."""
     key_col = F.col(key) if isinstance(key, str) else key
     extras = [c.alias(n) for n, c in (extra or {}).items()]
-    return (annotated.where(F.size(ERRORS) > 0)
-            .select(key_col.cast("string").alias("record_key"), *extras,
-                    F.explode(ERRORS).alias("_e"))
+    # explode_outer keeps the optimizer from copying the whole check into a
+    # pre-filter below any repartition; clean rows give one NULL, dropped after
+    return (annotated.select(key_col.cast("string").alias("record_key"), *extras,
+                             F.explode_outer(ERRORS).alias("_e"))
+            .where(F.col("_e").isNotNull())
             .select("record_key", *(extra or {}).keys(), "_e.column", "_e.error_type", "_e.message"))
 
 

@@ -171,7 +171,7 @@ def error_counts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for source_id, contract in CONTRACTS.items():
         df = annotate(_raw(spark, data_dir, SOURCE_TABLES[source_id]), contract)
-        parts.append(df.select(F.explode(ERRORS).alias("e"))
+        parts.append(df.select(F.explode_outer(ERRORS).alias("e")).where(F.col("e").isNotNull())
                      .groupBy(F.col("e.column").alias("column"), F.col("e.error_type").alias("error_type"))
                      .agg(F.count(F.lit(1)).alias("error_count"))
                      .select(F.lit(source_id).alias("source_id"), "column", "error_type", "error_count",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..plans.capture import TRIGGER_FEED, FeedLayout, feed_events, prepare_feed
 from ..sources.sinks import BatchSink, append_quarantine
-from ..sources.tables import stream_table
+from ..sources.tables import spread_partitions, stream_table
 
 
 def follow_feed(spark: SparkSession, source: DataFrame, folder: str, layout: FeedLayout,
@@ -27,7 +27,7 @@ def follow_feed(spark: SparkSession, source: DataFrame, folder: str, layout: Fee
     quarantine = f"{folder}/quarantine"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        checked = prepare_feed(batch, layout).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = prepare_feed(spread_partitions(batch), layout).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             events.write_batch(feed_events(checked, layout, run_time), batch_id, observe_count=False)
             bad = F.size(F.coalesce(F.col("_image_errors"), F.array())) > 0
