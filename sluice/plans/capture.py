@@ -382,7 +382,7 @@ def cdc_events(spark: SparkSession, data_dir: str, operation: str = DELETE,
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL over the raw tables stating what the jobs above return.
 
 from .sqlparts import accepted_condition as _accepted, clean_expr as _clean, in_list as _in, to_ts as _ts, trim as _trim

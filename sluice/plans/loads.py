@@ -129,7 +129,7 @@ def jsonl_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL over the raw tables stating what the jobs above return.
 
 from .quality import LAB_ERROR_COUNTS_SQL as _LAB_ERRORS

@@ -88,7 +88,7 @@ def telemetry_report(spark: SparkSession, data_dir: str, generated_at: datetime
         .json(f"{folder}/detail_json")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL over the raw tables stating what the jobs above return.
 
 _ELAPSED = "(epoch_us(ended_at) - epoch_us(started_at)) / 1e6"

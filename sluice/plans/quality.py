@@ -182,7 +182,7 @@ def error_counts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL over the raw tables stating what the jobs above return.
 
 from .sqlparts import (clean_select, iso_text, to_bool, to_double, to_long, to_ts,

@@ -30,7 +30,7 @@ def resample_to_size(spark: SparkSession, data_dir: str, n: int = 5000, seed: in
     return resample(df, arrival_order(df), n, seed)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL over the raw tables stating what the jobs above return.
 
 from .sqlparts import to_ts as _ts

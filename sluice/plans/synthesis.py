@@ -170,7 +170,7 @@ def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(report.schema).json(f"{folder}/report")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL over the raw tables stating what the jobs above return.
 
 from ..catalog import LABS as _LABS, VITALS as _VITALS
