@@ -37,11 +37,19 @@ def _columns_table(spark: SparkSession, df: DataFrame) -> DataFrame:
     return rows_frame(spark, rows, "ordinal int, column_name string, data_type string")
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """Per column: type, row and column counts, null share and exact distinct count."""
+def value_counts(df: DataFrame, columns=None) -> DataFrame:
+    """How often each (column, value) occurs, NULL included; partially aggregated."""
+    return long_form(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def profile_columns(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per column: type, row and column counts, null share and exact distinct count.
+
+    ``counts`` may pass in :func:`value_counts` of ``df`` already computed.
+    """
     spark = df.sparkSession
     n_cols = len(df.columns)
-    pairs = long_form(df).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    pairs = counts if counts is not None else value_counts(df)
     per_col = pairs.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
@@ -121,14 +129,16 @@ def column_stats(df: DataFrame) -> DataFrame:
     """
     parsed = df.select(*[F.col(c).isNotNull().alias(f"_n{i}") for i, c in enumerate(df.columns)],
                        *[numeric_value(df, c).alias(f"_x{i}") for i, c in enumerate(df.columns)],
-                       *[_whole_literal(df, c).alias(f"_w{i}") for i, c in enumerate(df.columns)])
+                       *[_whole_literal(df, c).alias(f"_w{i}") for i, c in enumerate(df.columns)],
+                       *[F.when(F.length(F.col(c).cast("string")) > 0, F.col(c).cast("string"))
+                         .alias(f"_t{i}") for i, c in enumerate(df.columns)])
     per = {}
     for i, c in enumerate(df.columns):
         x = F.col(f"_x{i}")
         per[c] = [F.count_if(F.col(f"_n{i}")), F.count(x), F.avg(x), F.stddev_pop(x), F.min(x), F.max(x),
-                  F.count(F.lit(1)), F.count_if(x.isNotNull() & ~F.col(f"_w{i}"))]
+                  F.count(F.lit(1)), F.count_if(x.isNotNull() & ~F.col(f"_w{i}")), F.min(f"_t{i}")]
     stats = _explode_stats(parsed, per, ["non_null", "numeric_count", "mean", "stddev_pop", "min", "max",
-                                         "row_count", "fractional"])
+                                         "row_count", "fractional", "min_text"])
     return stats.withColumn("kind", kind_rule(F.col("non_null"), F.col("numeric_count")))
 
 
@@ -145,18 +155,25 @@ def profile_numeric(df: DataFrame) -> DataFrame:
                     "mean", "stddev_pop", "min", "max"))
 
 
-def profile_top_values(df: DataFrame, k: int = 50, kinds: DataFrame | None = None) -> DataFrame:
+def profile_top_values(df: DataFrame, k: int = 50, kinds: DataFrame | None = None,
+                       counts: DataFrame | None = None) -> DataFrame:
     """The ``k`` most frequent raw values of each categorical column, as shares of all rows.
 
-    NULL counts as the value '<NULL>'; ties are broken by value.
+    NULL counts as the value '<NULL>'; ties are broken by value.  ``kinds``
+    and ``counts`` may pass in :func:`column_stats` and :func:`value_counts`.
     """
     stats = (kinds if kinds is not None else column_stats(df)).select("column_name", "kind", "row_count").collect()
     categorical = [r["column_name"] for r in stats if r["kind"] == "categorical"]
     total = stats[0]["row_count"] if stats else 0
     if not categorical:
         return rows_frame(df.sparkSession, [], "column_name string, rank int, value string, count bigint, share double")
-    counts = (long_form(df, categorical, NULL_LABEL).groupBy("column_name", "value")
-              .agg(F.count(F.lit(1)).alias("count")))
+    if counts is None:
+        counts = (long_form(df, categorical, NULL_LABEL).groupBy("column_name", "value")
+                  .agg(F.count(F.lit(1)).alias("count")))
+    else:
+        counts = (counts.where(F.col("column_name").isin(categorical))
+                  .groupBy("column_name", F.coalesce("value", F.lit(NULL_LABEL)).alias("value"))
+                  .agg(F.sum("n").alias("count")))
     w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("column_name", F.col("rank").cast("int"), "value", F.col("count").cast("bigint"),

@@ -62,11 +62,15 @@ def plan_columns(df: DataFrame, primary_keys, stats: DataFrame | None = None) ->
     return plans
 
 
-def key_format(df: DataFrame, column: str) -> tuple[str, int]:
-    """Prefix and width of a key column from its smallest non-empty value."""
-    row = (df.where(F.col(column).isNotNull() & (F.length(F.col(column).cast("string")) > 0))
-           .agg(F.min(F.col(column).cast("string")).alias("v")).collect()[0])
-    v = row["v"]
+def key_format(df: DataFrame, column: str, smallest: str | None = None) -> tuple[str, int]:
+    """Prefix and width of a key column from its smallest non-empty value.
+
+    ``smallest`` may pass in that value when it is already known.
+    """
+    if smallest is None:
+        smallest = (df.where(F.col(column).isNotNull() & (F.length(F.col(column).cast("string")) > 0))
+                    .agg(F.min(F.col(column).cast("string")).alias("v")).collect()[0]["v"])
+    v = smallest
     if v is None:
         return KEY_FALLBACK
     m = re.match(KEY_PATTERN, v)
@@ -134,6 +138,7 @@ def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int =
     spark = df.sparkSession
     stats = stats if stats is not None else column_stats(df)
     plans = plan_columns(df, set(primary_keys), stats)
+    smallest = {r["column_name"]: r["min_text"] for r in stats.select("column_name", "min_text").collect()}
     real_rows = rows if rows is not None else int(stats.first()["row_count"] or 0)
     n = max(real_rows * multiplier, real_rows)
     drawn = [p for p in plans if p.rule != "key"]
@@ -168,7 +173,7 @@ def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int =
         out = out.join(wide, "_row", "left")
     for p in plans:
         if p.rule == "key":
-            prefix, width = key_format(df, p.name)
+            prefix, width = key_format(df, p.name, smallest.get(p.name))
             out = out.withColumn(p.name, F.format_string(
                 f"{prefix.replace('%', '%%')}%0{width}d", F.col("_row") + 1))
     return out.select(*[p.name for p in plans])

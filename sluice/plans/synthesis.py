@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType, StringType, TimestampNTZType, Timesta
 
 from ..catalog import CONTRACTS, SOURCE_TABLES
 from ..functions.parse import as_timestamp, parse_double
-from ..operators.profile import (column_stats, infer_column_kind as kinds_of, is_time_column,
+from ..operators.profile import (column_stats, value_counts, infer_column_kind as kinds_of, is_time_column,
                                  profile_columns as exact_profile, profile_columns_approx as approx_profile,
                                  profile_numeric as numeric_profile, profile_top_values as top_values)
 from ..operators.similarity import OTHER, REAL, histograms, kl_divergence as kl_of, tag
@@ -147,11 +147,13 @@ def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = _raw(spark, data_dir, SOURCE_TABLES[source_id])
         base = f"{folder}/{source_id}"
         stats = column_stats(raw).cache()
-        write_jsonl(exact_profile(raw), f"{base}/profile/columns")
+        pairs = value_counts(raw).cache()
+        write_jsonl(exact_profile(raw, pairs), f"{base}/profile/columns")
         write_jsonl(stats.where(F.col("kind") == "numeric").select(
             "column_name", F.col("numeric_count").alias("value_count"), "mean", "stddev_pop", "min", "max"),
             f"{base}/profile/numeric")
-        write_jsonl(top_values(raw, kinds=stats), f"{base}/profile/top_values")
+        write_jsonl(top_values(raw, kinds=stats, counts=pairs), f"{base}/profile/top_values")
+        pairs.unpersist()
         real_rows = int(stats.first()["row_count"]) if raw.columns else 0
         synth = synthesize_source(spark, data_dir, source_id, f"{base}/synthetic", stats=stats)
         stats.unpersist()

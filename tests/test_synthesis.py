@@ -77,3 +77,14 @@ def test_synthetic_categories_keep_their_shares(spark):
     out_share = {r[0]: r[1] / n_out for r in out.groupBy("signal_quality").count().collect()}
     assert set(out_share) <= set(real_share)
     assert all(abs(out_share.get(k, 0.0) - v) <= 0.01 for k, v in real_share.items())
+
+
+def test_top_values_from_shared_counts_match(spark):
+    from sluice.operators.profile import column_stats, profile_top_values, value_counts
+    from sluice.sources.tables import read_table
+
+    from .conftest import data_dir
+    df = read_table(spark, data_dir("odd"), "vitals_stream")
+    direct = sorted(map(tuple, profile_top_values(df).collect()))
+    shared = sorted(map(tuple, profile_top_values(df, kinds=column_stats(df), counts=value_counts(df)).collect()))
+    assert direct == shared
