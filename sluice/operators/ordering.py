@@ -29,10 +29,6 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def rank_rows(df: DataFrame, order_by, start: int = 0, name: str = "offset",
               partitions: int | None = None) -> DataFrame:
     """Add ``name`` = ``start`` + 0-based rank of each row in ``order_by`` order.
@@ -43,7 +39,6 @@ def rank_rows(df: DataFrame, order_by, start: int = 0, name: str = "offset",
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or _partitions(df)
     data_cols = df.columns
     order = _cols(order_by)
     hashed = F.xxhash64(*[F.col(c) for c in data_cols])
@@ -52,8 +47,10 @@ def rank_rows(df: DataFrame, order_by, start: int = 0, name: str = "offset",
     keys = order + [F.col(_HASH), F.col(_SALT)]
     try:
         # the range bounds are sampled from, and the shuffle reads, the same persisted rows
-        laid_out = (keyed.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-                    .drop(_HASH, _SALT).checkpoint(eager=True))
+        # without a fixed count, adaptive execution sizes the ranges to the data
+        ranged = (keyed.repartitionByRange(partitions, *keys) if partitions
+                  else keyed.repartitionByRange(*keys))
+        laid_out = ranged.sortWithinPartitions(*keys).drop(_HASH, _SALT).checkpoint(eager=True)
     finally:
         keyed.unpersist()
     mid = F.monotonically_increasing_id()
