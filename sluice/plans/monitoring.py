@@ -15,7 +15,7 @@ from ..operators.telemetry import (seconds_between, telemetry_by_job as by_job,
                                    worst_jobs as worst)
 from ..operators.validate import ACCEPTED, STATUS, annotate
 from ..session import prepare, run_folder
-from ..sources.files import write_csv, write_jsonl
+from ..sources.files import read_jsonl, write_csv, write_jsonl
 from ..sources.tables import read_table
 
 
@@ -84,8 +84,7 @@ def telemetry_report(spark: SparkSession, data_dir: str, generated_at: datetime
     write_jsonl(rollup(runs).select("*", stamp), f"{folder}/summary/rollup")
     write_jsonl(worst(runs).select("*", stamp), f"{folder}/summary/worst_jobs")
     write_jsonl(by_job(runs), f"{folder}/by_job")
-    return spark.read.schema(detail.schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX") \
-        .json(f"{folder}/detail_json")
+    return read_jsonl(spark, f"{folder}/detail_json", detail.schema)
 
 
 # ---------------------------------------------------------------- result SQL
