@@ -53,6 +53,37 @@ def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_values(_raw(spark, data_dir, "vitals_stream"))
 
 
+def profile_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact column profile of every catalogued source in one long-form job.
+
+    All sources are unpivoted into (source_id, column_name, value) and
+    counted together, so a wide catalogue is profiled in one set of stages
+    instead of one job per table.
+    """
+    parts = []
+    for source_id in CONTRACTS:
+        raw = _raw(spark, data_dir, SOURCE_TABLES[source_id])
+        types = {f.name: f.dataType.simpleString() for f in raw.schema.fields}
+        cells = [F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"),
+                          F.col(c).cast("string").alias("value")) for c in raw.columns]
+        parts.append(raw.select(F.lit(source_id).alias("source_id"),
+                                F.lit(len(raw.columns)).cast("bigint").alias("column_count"),
+                                F.explode(F.array(*cells)).alias("_c"))
+                     .select("source_id", "column_count", "_c.*"))
+    cells = parts[0]
+    for p in parts[1:]:
+        cells = cells.unionByName(p)
+    pairs = (cells.groupBy("source_id", "column_name", "data_type", "column_count", "value")
+             .agg(F.count(F.lit(1)).alias("n")))
+    return (pairs.groupBy("source_id", "column_name", "data_type", "column_count")
+            .agg(F.sum("n").cast("bigint").alias("row_count"),
+                 F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("_nulls"),
+                 F.count("value").cast("bigint").alias("distinct_count"))
+            .select("source_id", "column_name", "data_type", "row_count", "column_count",
+                    F.when(F.col("row_count") > 0, F.col("_nulls") / F.col("row_count")).otherwise(F.lit(0.0))
+                    .alias("null_fraction"), "distinct_count"))
+
+
 def synth_keys(spark: SparkSession, data_dir: str, multiplier: int = MULTIPLIER) -> DataFrame:
     """Synthetic encounter keys, twice the real row count, in the real format."""
     df = _raw(spark, data_dir, "encounter_master")
@@ -261,3 +292,18 @@ KL_DIVERGENCE_SQL = (
     f"SELECT column_name, any_value(n_a) AS real_count, any_value(n_b) AS other_count, "
     f"CASE WHEN any_value(n_a) < 10 OR any_value(n_b) < 10 THEN NULL WHEN any_value(hi) = any_value(lo) THEN 0.0 "
     f"ELSE sum((a / sa) * ln((a / sa) / (b / sb))) END AS kl FROM t GROUP BY column_name")
+
+
+def _all_profiles_sql() -> str:
+    parts = []
+    for source_id in CONTRACTS:
+        table = SOURCE_TABLES[source_id]
+        cols = list(CONTRACTS[source_id].columns) + (["operation_type"] if table == "vitals_stream" else [])
+        parts.append(
+            f"SELECT {_q(source_id)} AS source_id, column_name, 'string' AS data_type, count(*) AS row_count, "
+            f"{len(cols)} AS column_count, CASE WHEN count(*) > 0 THEN count_if(value IS NULL) / count(*) ELSE 0.0 END "
+            f"AS null_fraction, count(DISTINCT value) AS distinct_count FROM ({_long(table, cols)}) GROUP BY column_name")
+    return " UNION ALL ".join(parts)
+
+
+PROFILE_ALL_SOURCES_SQL = _all_profiles_sql()
