@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.literals import rows_frame
-from ..catalog import DIAGNOSES, ENCOUNTERS, MORTALITY, VITALS
+from ..catalog import DIAGNOSES, ENCOUNTERS, LABS, MORTALITY, VITALS
 from ..functions.parse import parse_timestamp
 from ..functions.render import struct_json_text
 from ..operators.cdc import (cdc_events as wrap_events, change_images as images_of, error_labels,
                              incremental_filter as after_mark, latest_state, normalize_operation,
+                             parsed_time,
                              with_image_errors)
 from ..operators.clean import auto_coerce
 from ..operators.ordering import rank_rows
@@ -104,11 +105,13 @@ def timestamp_capture(ws: CaptureWorkspace, raw: DataFrame, contract: Contract,
         stats = annotated.agg(
             F.count(F.lit(1)).alias("read"),
             F.count_if(F.col(STATUS) == ACCEPTED).alias("accepted"),
-            F.max(F.when(F.col(STATUS) == ACCEPTED, F.unix_micros(contract.watermark))).alias("mark"),
+            F.max(F.when(F.col(STATUS) == ACCEPTED, F.unix_micros(parsed_time(annotated, contract.watermark))))
+            .alias("mark"),
         ).collect()[0]
         batch_id = (point.batch_id or 0) + 1
         events = wrap_events(accepted, UPDATE, source_id=contract.source_id,
-                             dataset_id=contract.dataset_id, order_by=[contract.watermark, key],
+                             dataset_id=contract.dataset_id,
+                             order_by=[parsed_time(accepted, contract.watermark), key],
                              run_time=run_time, record_id=key).drop("before")
         committed = ws.events(job_id).write_batch(events, batch_id)
         append_quarantine(annotated.where(F.col(STATUS) != ACCEPTED).drop(ERRORS, STATUS),
@@ -152,6 +155,16 @@ def timestamp_cdc_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _timestamp_job(spark, data_dir, DIAGNOSES, "diagnosis_events", "job_timestamp_cdc_diagnosis", False)
 
 
+def timestamp_cdc_labs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab results updated after the stored watermark, as UPDATE events.
+
+    Labs are checked without cleaning (their policy quarantines instead of
+    coercing), so the after image is the raw row and the watermark is the
+    parsed ``last_updated_at``; amended results arrive as new versions.
+    """
+    return _timestamp_job(spark, data_dir, LABS, "lab_results", "job_timestamp_cdc_labs", True)
+
+
 def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw vitals rows a watermark run would read: strictly after the stored watermark."""
     prepare(spark)
@@ -385,6 +398,7 @@ def cdc_events(spark: SparkSession, data_dir: str, operation: str = DELETE,
 # ---------------------------------------------------------------- result SQL
 # DuckDB SQL over the raw tables stating what the jobs above return.
 
+from .quality import LAB_ERROR_COUNTS_SQL as LAB_ERRORS_SQL
 from .sqlparts import accepted_condition as _accepted, clean_expr as _clean, in_list as _in, to_ts as _ts, trim as _trim
 
 LATEST_STATE_SQL = (
@@ -457,3 +471,9 @@ ADVANCE_HIGH_WATER_MARK_SQL = (
     f"coalesce(timezone('UTC', max(committed_at)), (SELECT last_watermark FROM s WHERE job_id = 'job_log_cdc')), "
     f"coalesce(arg_max(txn_id, log_position), (SELECT last_txn_id FROM s WHERE job_id = 'job_log_cdc')) "
     f"FROM vitals_change_log WHERE log_position > (SELECT last_offset FROM s WHERE job_id = 'job_log_cdc')")
+
+TIMESTAMP_CDC_LABS_IDS_SQL = (
+    f"WITH w AS (SELECT last_watermark AS wm FROM ({LATEST_STATE_SQL}) WHERE job_id = 'job_timestamp_cdc_labs'), "
+    f"e AS ({LAB_ERRORS_SQL}) "
+    f"SELECT lab_result_id AS record_id FROM e WHERE error_count = 0 AND ((SELECT wm FROM w) IS NULL "
+    f"OR {_ts('last_updated_at')} > (SELECT wm FROM w))")

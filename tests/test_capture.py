@@ -100,3 +100,16 @@ def test_crash_between_commit_and_save_adds_no_duplicates(spark):
     assert sorted(got) == list(range(20))
     assert first.batch_id == 1 and second.batch_id == 2 and third.log[3] == 0
     assert {r["operation"] for r in ws.events(TRIGGER_FEED.job_id).read().collect()} == {"INSERT"}
+
+
+def test_lab_capture_reads_after_the_watermark(spark, ducks):
+    from sluice.plans.capture import TIMESTAMP_CDC_LABS_IDS_SQL, timestamp_cdc_labs
+
+    from .conftest import data_dir
+    for folder in ("sf0.01", "odd"):
+        events = timestamp_cdc_labs(spark, data_dir(folder))
+        got = sorted(r[0] for r in events.select("record_id").collect())
+        want = sorted(r[0] for r in ducks(folder).execute(TIMESTAMP_CDC_LABS_IDS_SQL).fetchall())
+        assert got == want
+        offsets = sorted(r[0] for r in events.select("offset").collect())
+        assert offsets == list(range(len(offsets)))
