@@ -45,3 +45,18 @@ def test_resample_exact_size_and_reproducible(spark):
     assert len(one) == 50 and sorted(r["v"] for r in one) == sorted(r["v"] for r in two)
     assert set(r["v"] for r in one) <= set(range(7))
     assert len(resample_to_size(df, ["v"], 5).collect()) == 5
+
+
+def test_burst_replay_draws_from_a_small_table(spark):
+    from sluice.plans.replay import resample_to_size as burst
+
+    from .conftest import data_dir
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/vitals_stream.parquet")
+    assert raw.count() < 5000
+    out = burst(spark, data_dir("sf0.001"))
+    rows = out.collect()
+    assert len(rows) == 5000
+    # every drawn row is a copy of an input row
+    assert out.select(*raw.columns).subtract(raw.select(*raw.columns)).count() == 0
+    again = burst(spark, data_dir("sf0.001")).collect()
+    assert sorted(map(repr, rows)) == sorted(map(repr, again))
