@@ -113,3 +113,34 @@ def test_lab_capture_reads_after_the_watermark(spark, ducks):
         assert got == want
         offsets = sorted(r[0] for r in events.select("offset").collect())
         assert offsets == list(range(len(offsets)))
+
+
+def test_daily_increments_match_a_day_by_day_replay(spark):
+    from collections import Counter
+
+    from sluice.functions.parse import parse_timestamp
+    from sluice.operators.cdc import latest_state
+    from sluice.operators.validate import STATUS, annotate
+    from sluice.plans.capture import timestamp_cdc_increments
+
+    from .conftest import data_dir
+    d = data_dir("sf0.01")
+    raw = spark.read.parquet(f"{d}/vitals_stream.parquet")
+    rows = (annotate(raw.withColumn("_day", F.to_date(parse_timestamp("last_updated_at"))), VITALS)
+            .where(F.col("_day").isNotNull())
+            .select("event_id", "_day", "source_timestamp", STATUS).collect())
+    state = latest_state(spark.read.parquet(f"{d}/resume_state.parquet")).where(
+        F.col("job_id") == "job_timestamp_cdc_vitals").collect()
+    mark = state[0]["last_watermark"] if state else None
+    # replay one run per arrival day, each from the mark the previous run saved
+    expected = Counter()
+    arrived = []
+    for day in sorted({r["_day"] for r in rows}):
+        arrived += [r for r in rows if r["_day"] == day]
+        fresh = [r for r in arrived if r[STATUS] == "accepted" and r["source_timestamp"] is not None
+                 and (mark is None or r["source_timestamp"] > mark)]
+        expected.update((r["event_id"], day) for r in fresh)
+        if fresh:
+            mark = max([r["source_timestamp"] for r in fresh] + ([mark] if mark else []))
+    got = Counter((r["record_id"], r["run_day"]) for r in timestamp_cdc_increments(spark, d).collect())
+    assert got == expected
