@@ -77,7 +77,7 @@ def _explode_stats(df: DataFrame, per_column: dict[str, list[Column]], names: li
     return wide.select(F.explode(F.array(*[F.col(f"_s{i}") for i in range(len(aggs))])).alias("s")).select("s.*")
 
 
-def profile_columns_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def profile_columns_approx(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """As :func:`profile_columns` with HyperLogLog++ distinct estimates, in one pass."""
     n_cols = len(df.columns)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}

@@ -88,3 +88,17 @@ def test_top_values_from_shared_counts_match(spark):
     direct = sorted(map(tuple, profile_top_values(df).collect()))
     shared = sorted(map(tuple, profile_top_values(df, kinds=column_stats(df), counts=value_counts(df)).collect()))
     assert direct == shared
+
+
+def test_approximate_distinct_counts_stay_close_to_exact(spark):
+    from sluice.operators.profile import profile_columns, profile_columns_approx
+    from sluice.sources.tables import read_table
+
+    from .conftest import data_dir
+    df = read_table(spark, data_dir("sf0.01"), "vitals_stream")
+    exact = {r["column_name"]: r["distinct_count"] for r in profile_columns(df).collect()}
+    approx = {r["column_name"]: r["approx_distinct"] for r in profile_columns_approx(df).collect()}
+    assert set(exact) == set(approx)
+    for name, n in exact.items():
+        bound = 1 if n < 100 else 0.05 * n
+        assert abs(approx[name] - n) <= bound, (name, n, approx[name])
