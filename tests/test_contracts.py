@@ -88,7 +88,7 @@ def test_cleaning_twice_equals_once(spark):
 def test_validation_plan_has_no_python_and_no_shuffle(spark):
     from sluice.sources.tables import read_table
     from .conftest import data_dir
-    df = annotate(read_table(spark, data_dir("sf0.01"), "vitals_stream", spread=False), VITALS)
+    df = annotate(read_table(spark, data_dir("sf0.01"), "vitals_stream"), VITALS)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
     assert "*(" in plan
