@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -19,7 +21,46 @@ from pyspark.sql import SparkSession
 _LONG_GAP = re.compile(r"\s[ \n](?:\s|\Z)")
 
 #: Ids that the table of known parts may hold before it is emptied.
-_TABLE_IDS = 8_000_000
+_TABLE_IDS = 4_000_000
+
+
+#: Letters before this one have no composed forms and one lower case (but for dotted I).
+_LATIN_END = "\u0250"
+_PROBES = ("word", "Word", "été", "Über", "antidisestablishmentarianism")
+
+
+def _byte_letters() -> dict[int, str]:
+    """How byte-level models write bytes: printable ones as they are, the others from U+0100 on."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(0x100 + n) for n, b in enumerate(hidden)}
+
+
+_BYTES = _byte_letters()
+
+
+def _written(word: str) -> str:
+    return word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
+
+
+#: Ways in which tokenizers pass a word on to the model: with the space before it, or in lower case without.
+_FORMS = (
+    lambda word: "\u0120" + _written(word),
+    lambda word: _written(word.lower()),
+)
+
+
+class _Parts(dict):
+    """Numbers parts as they are first met, and lists those not yet encoded."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, part: str) -> int:
+        number = self[part] = len(self)
+        self.new.append(part)
+        return number
 
 
 class TextEncoder:
@@ -30,10 +71,13 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._form = next((f for f in _FORMS if all(
+            self._merge(f(w)) == self._encode([" " + w])[0] for w in _PROBES)), None)
+        self._signs = {c: self._encode([c])[0] for c in ",."}
         self._clear()
 
     def _clear(self) -> None:
-        self._known: dict[str, int] = {}
+        self._known = _Parts()
         self._ids = np.zeros(1 << 16, np.uint32)
         self._starts = np.zeros(1 << 12, np.int64)
         self._used = 0
@@ -41,20 +85,40 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, keys: list[str]) -> None:
-        """Add parts to the table.  A key ending in a space is the start of a text."""
-        found = self._tokenizer.encode([k[:-1] if k[-1:] == " " else k if k[:1] == "\n" else " " + k for k in keys],
-                                       is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(keys))
-        first, more = len(self._known), int(lengths.sum())
+    def _merge(self, letters: str) -> list[int]:
+        """Ids of a piece whose bytes are already written as the model's letters."""
+        return [t.id for t in self._tokenizer.model.tokenize(letters)]
+
+    def _learn(self) -> None:
+        """Encode new parts.  A part ending in a space is the start of a text.
+
+        Most parts are plain words, at times with a comma or full stop.  A
+        word is one piece, so it goes straight to the model.
+        """
+        keys, self._known.new = self._known.new, []
+        form, merge = self._form, self._tokenizer.model.tokenize
+        found: list = [None] * len(keys)
+        others = []
+        for n, key in enumerate(keys):
+            sign = self._signs.get(key[-1:], ())
+            word = key[:-1] if sign else key
+            if form and word.isalpha() and max(word) < _LATIN_END and "\u0130" not in word:
+                found[n] = [t.id for t in merge(form(word))]
+                found[n] += sign
+            else:
+                others.append(n)
+        texts = [k[:-1] if k[-1:] == " " else k if k[:1] == "\n" else " " + k for k in (keys[n] for n in others)]
+        for n, ids in zip(others, self._encode(texts)):
+            found[n] = ids
+        lengths = np.fromiter(map(len, found), np.int64, len(keys))
+        first, more = len(self._known) - len(keys), int(lengths.sum())
         while self._used + more > len(self._ids):
             self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
         while first + len(keys) + 1 > len(self._starts):
             self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
-        self._ids[self._used:self._used + more] = found.ids
+        self._ids[self._used:self._used + more] = np.fromiter(chain.from_iterable(found), np.uint32, more)
         self._starts[first + 1:first + len(keys) + 1] = self._used + np.cumsum(lengths)
         self._used += more
-        self._known.update(zip(keys, range(first, first + len(keys))))
 
     def __call__(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, ``end_id`` after each text, and where each text begins (and the last ends)."""
@@ -73,11 +137,9 @@ class TextEncoder:
                 own[0] += " "
                 counts.append(len(own))
                 parts += own
-        known = self._known
-        new = [k for k in dict.fromkeys(parts) if k not in known]
-        if new:
-            self._learn(new)
-        at = np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
+        at = np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts))
+        if self._known.new:
+            self._learn()
         starts = self._starts[at]
         lengths = self._starts[at + 1] - starts
         ends = np.cumsum(lengths)
@@ -99,6 +161,12 @@ class TextEncoder:
         return out, begins
 
 
+@lru_cache(maxsize=2)
+def _encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks that a Python process works on, so that known parts stay known."""
+    return TextEncoder(definition)
+
+
 def load_encoder(spark: SparkSession, path: str):
     """A function that gives each task its encoder, from the tokenizer file at ``path``.
 
@@ -107,4 +175,4 @@ def load_encoder(spark: SparkSession, path: str):
     """
     with open(path, encoding="utf-8") as file:
         content = spark.sparkContext.broadcast(file.read())
-    return lambda: TextEncoder(content.value)
+    return lambda: _encoder(content.value)
