@@ -121,8 +121,6 @@ SOURCE_TABLES = {
 }
 
 # The twelve vitals columns carried by change-feed images.
-VITALS_IMAGE_COLUMNS = VITALS.columns
-
 JOBS = {j.job_id: j for j in (
     Job("job_initial_load_encounter", "encounter_master", "encounter_dataset", BATCH),
     Job("job_initial_load_diagnosis", "diagnosis_events", "diagnosis_dataset", BATCH),

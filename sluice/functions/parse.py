@@ -14,7 +14,7 @@ from .text import trim_ws
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  NaN, infinity and units do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # ISO-8601 instants: date, 'T' or space, hh:mm:ss, an optional fraction of up
 # to six digits and an optional 'Z' or +hh:mm / -hh:mm offset.
@@ -33,12 +33,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_decimal_text(c, trim: bool = True) -> Column:
-    """True when the (trimmed) text is a decimal number, NULL for NULL."""
-    t = trim_ws(_col(c)) if trim else _col(c)
-    return t.rlike(DECIMAL_PATTERN)
-
-
 def parse_double(c, trim: bool = True) -> Column:
     """Decimal-number text to double; anything else (and infinities) to NULL."""
     t = trim_ws(_col(c)) if trim else _col(c)
@@ -52,10 +46,14 @@ def parse_long(c, trim: bool = True) -> Column:
     Fractional values, junk and values outside the bigint range give NULL.
     """
     t = trim_ws(_col(c)) if trim else _col(c)
-    plain = t.try_cast("bigint")
-    dec = t.try_cast("decimal(38,9)")
-    whole = F.when(dec == F.floor(dec), dec.try_cast("bigint"))
-    return F.when(t.rlike(DECIMAL_PATTERN), F.coalesce(plain, whole))
+    part = lambda group: F.regexp_extract(t, r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z", group)
+    digits = F.concat(part(1), part(2))
+    significant = F.length(F.rtrim(digits, F.lit("0")))
+    exponent = F.when(part(3) == "", F.lit(0)).otherwise(part(3).try_cast("int"))
+    # the last digit other than 0 must not stand behind the decimal point
+    whole = (significant == 0) | (significant <= F.length(part(1)) + exponent)
+    exact = F.when(whole, t.try_cast("decimal(38,0)").try_cast("bigint"))
+    return F.when(t.rlike(DECIMAL_PATTERN), F.coalesce(t.try_cast("bigint"), exact))
 
 
 def parse_bool(c, trim: bool = True) -> Column:

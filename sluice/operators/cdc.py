@@ -65,13 +65,6 @@ def change_images(df: DataFrame, key_columns, operation_column: str, image_colum
     return out
 
 
-def image_json(df: DataFrame, *images: str) -> DataFrame:
-    """Render struct image columns as JSON object text (NULL stays NULL)."""
-    out = df
-    for name in images:
-        out = out.withColumn(name, struct_json_text(F.col(name), df.schema[name].dataType))
-    return out
-
 
 def cdc_events(df: DataFrame, operation: str, *, source_id: str, dataset_id: str, order_by,
                run_time: datetime, start_offset: int = 0, as_json: bool = False,

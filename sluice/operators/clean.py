@@ -106,11 +106,3 @@ def map_values(df: DataFrame, mapping: dict[str, dict[str, str | None]]) -> Data
 def sentinel_mapping(contract: Contract) -> dict[str, dict[str, None]]:
     """The contract's sentinel values as a value-to-NULL mapping."""
     return {c: {v: None for v in vals} for c, vals in contract.sentinels.items()}
-
-
-def typed_columns(df: DataFrame) -> dict[str, DataType]:
-    return {f.name: f.dataType for f in df.schema.fields}
-
-
-def is_timestamp_type(dt: DataType) -> bool:
-    return isinstance(dt, (TimestampType, TimestampNTZType))

@@ -66,21 +66,10 @@ def rank_rows(df: DataFrame, order_by, start: int = 0, name: str = "offset",
                                       + F.col(_LOCAL)).cast("bigint").alias(name))
 
 
-def first_rows(df: DataFrame, order_by, n: int, name: str = "position",
-               small_limit: int = 1_000_000) -> DataFrame:
-    """The first ``n`` rows in order, numbered 0..n-1 in ``name``.
-
-    For a modest ``n`` a top-k (``orderBy().limit()``) keeps at most ``n``
-    rows per task; for a large ``n`` rows are ranked with :func:`rank_rows`
-    and filtered.
-    """
+def first_rows(df: DataFrame, order_by, n: int, name: str = "position") -> DataFrame:
+    """The first ``n`` rows in order, numbered 0..n-1 in ``name``."""
     order = _cols(order_by)
-    if n <= small_limit:
-        top = df.orderBy(*order).limit(n)
-        # at most n rows, n bounded by small_limit
-        w = Window.orderBy(*order, F.xxhash64(*[F.col(c) for c in df.columns]))
-        return top.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
-    return rank_rows(df, order, 0, name).where(F.col(name) < n)
+    return rank_rows(df.orderBy(*order, F.xxhash64(*[F.col(c) for c in df.columns])).limit(n), order, 0, name)
 
 
 def assign_batches(df: DataFrame, order_by, size: int, count: int) -> DataFrame:
@@ -102,37 +91,5 @@ def resample_to_size(df: DataFrame, order_by, n: int, seed: int = 42) -> DataFra
     have = top.count()
     if have >= n:
         return top.drop("_position")
-    # fewer than n rows in the whole table: the pool is small by construction
-    pool = top
     draws = spark.range(n).select(index_below(seed, F.lit(have), F.col("id")).alias("_position"))
-    return draws.join(F.broadcast(pool), "_position").drop("_position")
-
-
-def number_within(df: DataFrame, group: str, name: str = "_idx") -> DataFrame:
-    """Number the rows of each ``group`` 0, 1, 2, ... in no particular order.
-
-    Rows are numbered inside each (input partition, group) by a window that
-    never spans more than one input partition, and each such piece is
-    offset by the sizes of the group's pieces in earlier partitions (a
-    table of at most partitions x groups rows, joined back; Spark
-    broadcasts it only when its measured size is small).  A large group is
-    therefore numbered by many tasks.  The result is pinned with a reliable
-    checkpoint so every consumer sees the same numbering.
-    """
-    checkpoint_root(df.sparkSession)
-    cols = df.columns
-    tagged = (df.select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_SALT))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        local = tagged.withColumn(_LOCAL, F.row_number().over(
-            Window.partitionBy(_PART, group).orderBy(_SALT)) - 1)
-        pieces = tagged.groupBy(_PART, group).agg(F.count(F.lit(1)).alias("_n"))
-        starts = pieces.select(_PART, group, F.coalesce(F.sum("_n").over(
-            Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_start"))
-        numbered = (local.join(starts, [_PART, group])
-                    .select(*cols, (F.col("_start") + F.col(_LOCAL)).cast("bigint").alias(name))
-                    .checkpoint(eager=True))
-    finally:
-        tagged.unpersist()
-    return numbered
+    return draws.join(top, "_position").drop("_position")

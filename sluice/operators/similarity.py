@@ -73,11 +73,12 @@ def histograms(samples: DataFrame, bins: int = 20) -> DataFrame:
         "n_a", "n_b", "lo", "hi")
 
 
-def kl_divergence(samples: DataFrame, bins: int = 20) -> DataFrame:
+def kl_divergence(samples: DataFrame, bins: int = 20, columns=()) -> DataFrame:
     """KL(real || other) per column over shared histograms.
 
     1e-9 is added to every density before each side is normalised.  NULL
     when either side has fewer than 10 values; 0.0 when all values are equal.
+    ``columns`` get a row even where neither side has a number.
     """
     h = histograms(samples, bins)
     pa = F.col("density_a") + F.lit(EPSILON)
@@ -93,8 +94,12 @@ def kl_divergence(samples: DataFrame, bins: int = 20) -> DataFrame:
         (e["a"] / F.col("sa")) / (e["b"] / F.col("sb"))))
     value = (F.when((F.col("real_count") < MIN_VALUES) | (F.col("other_count") < MIN_VALUES), F.lit(None))
              .when(F.col("hi") == F.col("lo"), F.lit(0.0)).otherwise(kl))
-    return staged.select("column_name", F.col("real_count").cast("bigint"),
-                         F.col("other_count").cast("bigint"), value.cast("double").alias("kl"))
+    found = staged.select("column_name", F.col("real_count").cast("bigint"),
+                          F.col("other_count").cast("bigint"), value.cast("double").alias("kl"))
+    if not columns:
+        return found
+    named = rows_frame(samples.sparkSession, [(c,) for c in columns], "column_name string")
+    return named.join(found, "column_name", "left").na.fill(0, ["real_count", "other_count"])
 
 
 def tag(df: DataFrame, side: str, columns: dict[str, Column]) -> DataFrame:

@@ -10,7 +10,7 @@ Each column of the output is drawn independently from the real column:
 
 Draws are seeded functions of (column, output row), so the result does not
 depend on partitioning.  Real values are numbered per column with
-:func:`sluice.operators.ordering.number_within`, and output cells find their
+:func:`sluice.operators.ordering.rank_rows`, in order of value, and output cells find their
 drawn value by an equi-join on (column, index): both sides are spread over
 the cluster, and no value pool is broadcast or collected.
 """
@@ -20,7 +20,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import hashlib
-import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.draws import normal, uniform
 from ..functions.parse import as_timestamp
-from .ordering import number_within
+from .ordering import rank_rows
 from .profile import column_stats, is_time_column, numeric_value
 
 KEY_FALLBACK = ("ID", 7)
@@ -86,7 +85,7 @@ def synth_keys(spark: SparkSession, n: int, prefix: str, width: int) -> DataFram
 
 
 def _pool(df: DataFrame, plans: list[ColumnPlan]) -> DataFrame:
-    """Real non-NULL values of the drawn columns in long form, numbered per column."""
+    """Real non-NULL values of the drawn columns in long form, numbered per column in order of value."""
     cells = []
     for p in plans:
         if p.rule == "key":
@@ -101,21 +100,36 @@ def _pool(df: DataFrame, plans: list[ColumnPlan]) -> DataFrame:
                                           ts.alias("ts"), text.alias("text"))))
     values = (df.select(F.explode(F.array(*cells)).alias("_v")).where(F.col("_v").isNotNull())
               .select("_v.*"))
-    numbered = number_within(values, "column_name", "_idx")
-    counts = numbered.groupBy("column_name").agg(F.count(F.lit(1)).alias("pool_size"))
-    return numbered, counts
+    ranked = rank_rows(values, ["column_name", "num", "ts", "text"], name="_rank")
+    # one row per drawn column
+    counts = ranked.groupBy("column_name").agg(F.count(F.lit(1)).alias("pool_size"), F.min("_rank").alias("_first"))
+    numbered = ranked.join(F.broadcast(counts), "column_name")
+    return numbered.select("column_name", "num", "ts", "text", (F.col("_rank") - F.col("_first")).alias("_idx")), counts
 
 
-def scatter_constants(seed: int, column: str, n: int) -> tuple[int, int]:
-    """Multiplier and offset of a seeded permutation j -> (a * j + b) mod n of the output rows."""
-    digest = hashlib.md5(f"{seed}|{column}|scatter".encode()).hexdigest()
-    a = 1 + int(digest[:15], 16) % max(n - 1, 1)
-    while math.gcd(a, n) != 1:
-        a += 1
-    return a, int(digest[15:30], 16) % max(n, 1)
+SCATTER_ROUNDS = 16
 
 
-def balanced_index(row: Column, a: Column, b: Column, n: int, pool_size: Column) -> Column:
+def scatter_keys(seed: int, column: str, n: int) -> list[int]:
+    """One number below ``n`` for each round of :func:`scattered`."""
+    return [int(hashlib.md5(f"{seed}|{column}|{i}".encode()).hexdigest()[:15], 16) % max(n, 1)
+            for i in range(SCATTER_ROUNDS)]
+
+
+def scattered(row: Column, keys: Column, n: int) -> Column:
+    """The place of ``row`` in a seeded pseudo-random order of 0..n-1.
+
+    Each round pairs row x with (key - x) mod n and swaps the two or not, as
+    a hash of the pair says.  That is a permutation for every ``n``, and
+    orders with different keys are independent even for small tables.
+    """
+    def swap(x: Column, key: Column) -> Column:
+        other = F.pmod(key - x, F.lit(n))
+        return F.when(F.xxhash64(F.greatest(x, other), key) % 2 == 0, other).otherwise(x)
+    return F.aggregate(keys, row.cast("bigint"), swap)
+
+
+def balanced_index(row: Column, keys: Column, n: int, pool_size: Column) -> Column:
     """Index of the real value drawn for output ``row``.
 
     Output rows are put in a seeded pseudo-random order (a different one per
@@ -125,7 +139,7 @@ def balanced_index(row: Column, a: Column, b: Column, n: int, pool_size: Column)
     the synthetic distribution as close to the real one as the sample size
     allows, instead of adding the spread of independent draws on top.
     """
-    position = F.pmod(a.cast("decimal(38,0)") * row.cast("decimal(38,0)") + b, F.lit(n))
+    position = scattered(row, keys, n).cast("decimal(38,0)")
     return F.when(pool_size > 0, F.floor(position * pool_size / F.lit(n)).cast("bigint"))
 
 
@@ -150,14 +164,15 @@ def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int =
         specs = F.array(*[F.struct(F.lit(p.name).alias("column_name"), F.lit(p.rule).alias("rule"),
                                    F.lit(p.sigma).alias("sigma"), F.lit(p.whole).alias("whole"),
                                    F.lit(int(size_of.get(p.name, 0))).cast("bigint").alias("pool_size"),
-                                   *[F.lit(v).cast("bigint").alias(k) for k, v in
-                                     zip(("_a", "_b"), scatter_constants(seed, p.name, n))])
+                                   F.array(*[F.lit(k).cast("bigint") for k in scatter_keys(seed, p.name, n)])
+                                   .alias("_keys"))
                           for p in drawn])
         cells = (out.select("_row", F.inline(specs))
                  .select("_row", "column_name", "rule", "sigma", "whole",
-                         balanced_index(F.col("_row"), F.col("_a"), F.col("_b"), n, F.col("pool_size"))
+                         balanced_index(F.col("_row"), F.col("_keys"), n, F.col("pool_size"))
                          .alias("_idx")))
-        picked = cells.join(pool, ["column_name", "_idx"], "left")
+        # cells of a column without values stay NULL and need no partner
+        picked = cells.where(F.col("_idx").isNotNull()).join(pool, ["column_name", "_idx"])
         noise = normal(seed, F.col("column_name"), F.col("_row")) * F.col("sigma") * F.lit(NOISE_SHARE)
         jitter = F.floor(uniform(seed, F.col("column_name"), F.col("_row"), "jitter") * JITTER_SECONDS)
         num = F.col("num") + noise

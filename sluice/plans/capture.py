@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.literals import rows_frame
-from ..catalog import DIAGNOSES, ENCOUNTERS, LABS, MORTALITY, VITALS
+from ..catalog import DIAGNOSES, ENCOUNTERS, JOBS, LABS, MORTALITY, VITALS
 from ..functions.parse import parse_timestamp
 from ..functions.render import struct_json_text
 from ..operators.cdc import (cdc_events as wrap_events, change_images as images_of, error_labels,
@@ -27,12 +27,15 @@ from ..operators.cdc import (cdc_events as wrap_events, change_images as images_
                              parsed_time,
                              with_image_errors)
 from ..operators.clean import auto_coerce
+from ..operators.envelope import pick_source_time, utc_literal
 from ..operators.ordering import rank_rows
+from ..operators.telemetry import RunMeasure, latency_metrics, telemetry_record
 from ..operators.validate import ACCEPTED, ERRORS, STATUS, annotate
 from ..session import prepare, run_folder
+from ..sources.files import write_jsonl
 from ..sources.sinks import BatchSink, append_quarantine
 from ..sources.state import StateStore
-from ..sources.tables import read_table
+from ..sources.tables import path_exists, read_table
 from ..specs import DELETE, INSERT, SCHEMA_VERSION, UPDATE, Contract
 
 RUN_LOG_SCHEMA = StructType([StructField(n, t) for n, t in [
@@ -51,6 +54,7 @@ class CaptureRun:
     events_path: str
     quarantine_path: str
     log: tuple
+    schema: StructType
 
 
 @dataclass
@@ -68,15 +72,36 @@ class CaptureWorkspace:
     def events(self, job_id: str) -> BatchSink:
         return BatchSink(self.spark, f"{self.folder}/events/{job_id}")
 
+    @property
+    def run_log(self) -> str:
+        return f"{self.folder}/run_log"
+
+    @property
+    def telemetry(self) -> str:
+        return f"{self.folder}/telemetry"
+
+    def record(self, job_id: str, log: tuple, started: datetime, failed: int, latency: float = 0.0,
+               lag: float = 0.0) -> None:
+        """Append the run log and the telemetry record of a finished run."""
+        write_jsonl(rows_frame(self.spark, [log], RUN_LOG_SCHEMA), self.run_log, mode="append")
+        if job_id in JOBS:
+            measure = RunMeasure(log[-1], failed, latency, lag, started, _now())
+            write_jsonl(telemetry_record(self.spark, JOBS[job_id], measure), self.telemetry, mode="append")
+
     def quarantine(self, job_id: str) -> str:
         return f"{self.folder}/quarantine/{job_id}"
 
 
-def workspace(spark: SparkSession, data_dir: str, name: str) -> CaptureWorkspace:
-    """A fresh workspace whose state starts from the stored resume points."""
+def workspace(spark: SparkSession, data_dir: str, name: str, folder: str | None = None) -> CaptureWorkspace:
+    """A workspace whose state starts from the stored resume points.
+
+    With a lasting ``folder`` each call resumes where the last one ended;
+    without, the workspace is a fresh one.
+    """
     prepare(spark)
-    ws = CaptureWorkspace(spark, run_folder(spark, name))
-    ws.store.seed(read_table(spark, data_dir, "resume_state"))
+    ws = CaptureWorkspace(spark, folder or run_folder(spark, name))
+    if not path_exists(spark, f"{ws.folder}/state"):
+        ws.store.seed(read_table(spark, data_dir, "resume_state"))
     return ws
 
 
@@ -95,7 +120,8 @@ def timestamp_capture(ws: CaptureWorkspace, raw: DataFrame, contract: Contract,
     quarantine.  The new watermark is the greatest accepted watermark value
     (unchanged when none), saved after the batch is committed.
     """
-    run_time = run_time or _now()
+    started = _now()
+    run_time = run_time or started
     point = ws.store.current(job_id)
     read = after_mark(raw, contract.watermark, point.watermark, include_unparsed_on_first_run=True)
     annotated = annotate(read, contract).persist(StorageLevel.MEMORY_AND_DISK)
@@ -107,6 +133,7 @@ def timestamp_capture(ws: CaptureWorkspace, raw: DataFrame, contract: Contract,
             F.count_if(F.col(STATUS) == ACCEPTED).alias("accepted"),
             F.max(F.when(F.col(STATUS) == ACCEPTED, F.unix_micros(parsed_time(annotated, contract.watermark))))
             .alias("mark"),
+            *latency_metrics(pick_source_time(annotated), F.col(STATUS) == ACCEPTED, utc_literal(run_time)),
         ).collect()[0]
         batch_id = (point.batch_id or 0) + 1
         events = wrap_events(accepted, UPDATE, source_id=contract.source_id,
@@ -120,18 +147,20 @@ def timestamp_capture(ws: CaptureWorkspace, raw: DataFrame, contract: Contract,
         ws.store.save(job_id, point.last_offset, mark, point.last_txn_id, batch_id)
         log = ("timestamp", None, None, stats["read"], None, stats["accepted"], None,
                stats["accepted"], committed, stats["read"] - stats["accepted"], stats["accepted"])
-        return CaptureRun(job_id, batch_id, ws.events(job_id).path, ws.quarantine(job_id), log)
+        ws.record(job_id, log, started, stats["read"] - stats["accepted"],
+                  float(stats["latency_mean"] or 0.0), float(stats["lag_seconds"] or 0.0))
+        return CaptureRun(job_id, batch_id, ws.events(job_id).path, ws.quarantine(job_id), log, events.schema)
     finally:
         annotated.unpersist()
 
 
 def read_events(ws: CaptureWorkspace, run: CaptureRun) -> DataFrame:
     """The events of one committed batch."""
-    return ws.events(run.job_id).read(batches=[run.batch_id]).drop("batch_id")
+    return ws.events(run.job_id).read(run.schema, [run.batch_id]).drop("batch_id")
 
 
-def _timestamp_job(spark, data_dir, contract, table, job_id, as_json: bool) -> DataFrame:
-    ws = workspace(spark, data_dir, job_id)
+def _timestamp_job(spark, data_dir, contract, table, job_id, as_json: bool, folder=None) -> DataFrame:
+    ws = workspace(spark, data_dir, job_id, folder)
     run = timestamp_capture(ws, read_table(spark, data_dir, table), contract, job_id)
     events = read_events(ws, run)
     if as_json:
@@ -140,9 +169,9 @@ def _timestamp_job(spark, data_dir, contract, table, job_id, as_json: bool) -> D
                          "schema_version", "captured_at", "cdc_event_id")
 
 
-def timestamp_cdc_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+def timestamp_cdc_vitals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Vitals rows after the stored source-time watermark, as UPDATE events."""
-    return _timestamp_job(spark, data_dir, VITALS, "vitals_stream", "job_timestamp_cdc_vitals", True)
+    return _timestamp_job(spark, data_dir, VITALS, "vitals_stream", "job_timestamp_cdc_vitals", True, folder)
 
 
 def timestamp_cdc_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,21 +231,23 @@ def timestamp_cdc_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     upto_w = Window.orderBy("run_day").rowsBetween(Window.unboundedPreceding, 0)
     # one row per calendar day of arrival: a small, bounded table
     marks = day_max.select(
-        "run_day",
+        "run_day", (F.lit(point.batch_id or 0) + F.row_number().over(Window.orderBy("run_day"))).cast("bigint").alias("batch"),
         F.greatest(start, F.max("day_mark").over(before_w)).alias("mark_before"),
         F.greatest(start, F.max("day_mark").over(upto_w)).alias("mark_after"))
     emitted = (checked.where(ok).join(F.broadcast(marks), "run_day")
                .where(F.col("mark_before").isNull()
                       | (F.unix_micros("source_timestamp") > F.col("mark_before")))
-               .select(F.col("event_id").alias("record_id"), "run_day", "source_timestamp"))
+               .select(F.col("event_id").alias("record_id"), "run_day", "source_timestamp", "batch"))
+    # events land before their resume points are saved: a run that stops in between is repeated, not lost
+    sink = BatchSink(spark, ws.events(job_id).path, schema=emitted.drop("batch").schema)
+    sink.write_batches(emitted, "batch")
     saves = (marks.select(F.lit(job_id).alias("job_id"), F.lit(point.last_offset).cast("bigint").alias("last_offset"),
                           F.timestamp_micros("mark_after").alias("last_watermark"),
                           F.lit(_now()).cast("timestamp").alias("saved_at"),
                           F.lit(None).cast("string").alias("last_txn_id"),
-                          (F.lit(point.batch_id or 0) + F.row_number().over(Window.orderBy("run_day")))
-                          .cast("bigint").alias("batch_id")))
+                          F.col("batch").alias("batch_id")))
     ws.store.seed(saves)
-    return emitted
+    return sink.read().drop("batch_id")
 
 
 # ---------------------------------------------------------------- feed capture
@@ -264,7 +295,8 @@ def feed_capture(ws: CaptureWorkspace, feed: DataFrame, layout: FeedLayout,
     that sees only part of the feed).  Entries whose after image fails the
     contract are still emitted, and also quarantined.
     """
-    run_time = run_time or _now()
+    started = _now()
+    run_time = run_time or started
     point = ws.store.current(layout.job_id)
     pos = F.col(layout.position)
     read = feed.where(pos > F.lit(point.last_offset))
@@ -282,7 +314,8 @@ def feed_capture(ws: CaptureWorkspace, feed: DataFrame, layout: FeedLayout,
             F.count_if(op == INSERT).alias("ins"), F.count_if(op == UPDATE).alias("upd"),
             F.count_if(op == DELETE).alias("dels"), F.count_if(bad).alias("bad")).collect()[0]
         batch_id = (point.batch_id or 0) + 1
-        committed = ws.events(layout.job_id).write_batch(feed_events(checked, layout, run_time), batch_id)
+        events = feed_events(checked, layout, run_time)
+        committed = ws.events(layout.job_id).write_batch(events, batch_id)
         append_quarantine(checked.where(bad).drop("_image_errors"), ws.quarantine(layout.job_id), str(batch_id))
         new_pos = s["pos"] if s["pos"] is not None else point.last_offset
         mark = s["mark"] if s["mark"] is not None else point.watermark_micros
@@ -290,14 +323,15 @@ def feed_capture(ws: CaptureWorkspace, feed: DataFrame, layout: FeedLayout,
         ws.store.save(layout.job_id, new_pos, mark, txn_id, batch_id)
         log = (layout.strategy, point.last_offset, new_pos, s["read"], s["ins"], s["upd"], s["dels"],
                s["read"], committed, s["bad"], s["ins"] + s["upd"])
+        ws.record(layout.job_id, log, started, s["bad"])
         return CaptureRun(layout.job_id, batch_id, ws.events(layout.job_id).path,
-                          ws.quarantine(layout.job_id), log)
+                          ws.quarantine(layout.job_id), log, events.schema)
     finally:
         checked.unpersist()
 
 
-def _feed_job(spark, data_dir, table, layout) -> tuple[CaptureWorkspace, CaptureRun]:
-    ws = workspace(spark, data_dir, layout.job_id)
+def _feed_job(spark, data_dir, table, layout, folder=None) -> tuple[CaptureWorkspace, CaptureRun]:
+    ws = workspace(spark, data_dir, layout.job_id, folder)
     run = feed_capture(ws, read_table(spark, data_dir, table), layout)
     return ws, run
 
@@ -308,16 +342,16 @@ def _images_as_json(events: DataFrame) -> DataFrame:
     return events
 
 
-def trigger_cdc_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+def trigger_cdc_vitals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every trigger audit entry after the stored offset, as a change event."""
-    ws, run = _feed_job(spark, data_dir, "vitals_trigger_audit", TRIGGER_FEED)
+    ws, run = _feed_job(spark, data_dir, "vitals_trigger_audit", TRIGGER_FEED, folder)
     return _images_as_json(read_events(ws, run)).select(
         *TRIGGER_FEED.carry, "source_id", "dataset_id", "schema_version", "captured_at", "cdc_event_id")
 
 
-def log_cdc_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_cdc_vitals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every write-ahead log entry after the stored position, as a change event."""
-    ws, run = _feed_job(spark, data_dir, "vitals_change_log", LOG_FEED)
+    ws, run = _feed_job(spark, data_dir, "vitals_change_log", LOG_FEED, folder)
     return _images_as_json(read_events(ws, run)).select(
         *LOG_FEED.carry, "source_id", "dataset_id", "schema_version", "captured_at", "cdc_event_id")
 

@@ -163,7 +163,7 @@ def kl_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """KL divergence of each vitals measure: stream against the trigger feed's after images."""
     real = numeric_samples(_raw(spark, data_dir, "vitals_stream").select(*VITAL_MEASURES), REAL)
     other = numeric_samples(_feed_measures(spark, data_dir), OTHER)
-    return kl_of(real.unionByName(other))
+    return kl_of(real.unionByName(other), columns=VITAL_MEASURES)
 
 
 def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:

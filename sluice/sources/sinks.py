@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.literals import rows_frame
 from .files import TIMESTAMP_FORMAT, write_csv, write_jsonl
@@ -20,13 +21,15 @@ class BatchSink:
     Writing a batch overwrites only its own partition (dynamic partition
     overwrite), and the partition appears at job commit, so a retried batch
     replaces its earlier output instead of duplicating it and a failed write
-    leaves nothing visible.  An empty batch writes nothing.
+    leaves nothing visible.  An empty batch writes nothing, so reading needs
+    the events' ``schema`` where all batches may be empty.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None):
         self.spark = spark
         self.path = path
         self.fmt = fmt
+        self.schema = schema
 
     def write_batch(self, df: DataFrame, batch_id, observe_count: bool = True) -> int:
         obs = Observation(f"batch_{batch_id}")
@@ -50,12 +53,15 @@ class BatchSink:
 
     def read(self, schema=None, batches=None) -> DataFrame:
         """The landed events; ``batches`` limits them to committed batch ids."""
+        schema = schema or self.schema
+        if schema is not None and BATCH_COLUMN not in schema.names:
+            schema = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
         if not path_exists(self.spark, self.path):
             if schema is None:
                 raise FileNotFoundError(self.path)
             return rows_frame(self.spark, [], schema)
         reader = self.spark.read
-        if schema is not None and self.fmt == "json":
+        if schema is not None:
             reader = reader.schema(schema)
         df = reader.json(self.path) if self.fmt == "json" else reader.parquet(self.path)
         if batches is not None:

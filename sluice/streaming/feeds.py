@@ -23,7 +23,8 @@ from ..sources.tables import stream_table
 def follow_feed(spark: SparkSession, source: DataFrame, folder: str, layout: FeedLayout,
                 resume_after: int, run_time: datetime, available_now: bool = True):
     """Start the query that turns feed entries after ``resume_after`` into events."""
-    events = BatchSink(spark, f"{folder}/events")
+    schema = feed_events(prepare_feed(source, layout), layout, run_time).schema
+    events = BatchSink(spark, f"{folder}/events", schema=schema)
     quarantine = f"{folder}/quarantine"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +47,7 @@ def run_trigger_stream(spark: SparkSession, data_dir: str, folder: str, resume_a
                        run_time: datetime | None = None) -> BatchSink:
     """Follow the trigger audit table from ``resume_after`` until caught up, then stop."""
     run_time = run_time or datetime.now(timezone.utc)
-    source = stream_table(spark, data_dir, "vitals_trigger_audit", max_files_per_trigger=1)
+    source = stream_table(spark, data_dir, "vitals_trigger_audit")
     query, events = follow_feed(spark, source, folder, TRIGGER_FEED, resume_after, run_time)
     try:
         query.awaitTermination()

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from sluice.catalog import VITALS
 from sluice.operators.cdc import change_images, latest_state
-from sluice.plans.capture import TRIGGER_FEED, CaptureWorkspace, feed_capture, timestamp_capture
+from sluice.plans.capture import (TRIGGER_FEED, CaptureWorkspace, feed_capture, read_events, timestamp_capture,
+                                  trigger_cdc_vitals)
 from sluice.sources.state import StateStore
 
+from .conftest import data_dir
+
 COLS = list(VITALS.columns)
 
 
@@ -144,3 +147,31 @@ def test_daily_increments_match_a_day_by_day_replay(spark):
             mark = max([r["source_timestamp"] for r in fresh] + ([mark] if mark else []))
     got = Counter((r["record_id"], r["run_day"]) for r in timestamp_cdc_increments(spark, d).collect())
     assert got == expected
+
+
+def test_run_without_news_gives_an_empty_table_and_is_recorded(spark):
+    ws = _workspace(spark)
+    rows = _vitals(spark, [_vitals_row(1, "2024-01-01T00:00:00+00:00")])
+    job = "job_timestamp_cdc_vitals"
+    timestamp_capture(ws, rows, VITALS, job)
+    again = timestamp_capture(ws, rows, VITALS, job)
+    events = read_events(ws, again)
+    assert events.count() == 0 and "after" in events.columns
+    empty = _workspace(spark)
+    assert read_events(empty, timestamp_capture(empty, rows.limit(0), VITALS, job)).count() == 0
+    assert spark.read.json(ws.run_log).count() == 2
+    assert sorted(r["records_ingested"] for r in spark.read.json(ws.telemetry).collect()) == [0, 1]
+
+
+def test_slow_clock_does_not_lose_the_newest_save(spark):
+    store = _workspace(spark).store
+    store.save("j", 5, None, saved_at=dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))
+    store.save("j", 9, None, saved_at=dt.datetime(2029, 1, 1, tzinfo=dt.timezone.utc))
+    assert store.current("j").last_offset == 9
+
+
+def test_jobs_resume_in_a_lasting_workspace(spark):
+    folder = tempfile.mkdtemp(prefix="sluice-lasting-")
+    first = trigger_cdc_vitals(spark, data_dir("sf0.001"), f"{folder}/jobs")
+    assert first.count() > 0
+    assert trigger_cdc_vitals(spark, data_dir("sf0.001"), f"{folder}/jobs").count() == 0

@@ -102,3 +102,14 @@ def test_approximate_distinct_counts_stay_close_to_exact(spark):
     for name, n in exact.items():
         bound = 1 if n < 100 else 0.05 * n
         assert abs(approx[name] - n) <= bound, (name, n, approx[name])
+
+
+def test_synthetic_rows_do_not_depend_on_partitions_and_columns_are_independent(spark):
+    from sluice.operators.synth import synth_table
+    rows = [(f"K{i:03d}", f"a{i}", f"b{i}", None) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, a string, b string, none string")
+    one, two = (sorted(map(tuple, synth_table(df.repartition(n), ["k"]).collect())) for n in (2, 5))
+    assert one == two and len(one) == 80
+    shifts = {(int(r[1][1:]) - int(r[2][1:])) % 40 for r in one}
+    assert len(shifts) > 10
+    assert all(r[3] is None for r in one)

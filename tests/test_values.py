@@ -63,3 +63,13 @@ def test_trace_id_matches_hashlib(spark):
     got = [r[0] for r in df.select(trace_id("simulated_vitals_stream", F.col("rid"), F.col("ts"))).collect()]
     want = [hashlib.sha256(f"simulated_vitals_stream|{r}|{t}".encode()).hexdigest() for r, t in rows]
     assert got == want
+
+
+def test_whole_numbers_are_judged_by_their_digits(spark):
+    from sluice.functions.parse import parse_double, parse_long
+    texts = ["45.0000000001", "1e-12", "67.0", "6.7e1", "6.70e1", "120e-1", "0e-5", "1.5", "7.", ".0", "-3.0e0"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_long("t")).collect()]
+    assert got == [None, None, 67, 67, 67, 12, 0, None, 7, 0, -3]
+    line = spark.createDataFrame([("12.5\n",)], "t string")
+    assert line.select(parse_double("t", trim=False)).first()[0] is None
