@@ -39,8 +39,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts and pack their pieces into training sequences, with the token ids."""
-    return packing.pack(packing.cut(docs, packing.default_tokenizer(), carried=["doc_id"]))
+    """Encode the texts and place their pieces in training sequences."""
+    pieces = packing.cut(docs, packing.default_tokenizer(), carried=["doc_id"])
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 STAGES = [
