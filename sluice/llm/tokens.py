@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 _LONG_GAP = re.compile(r"\s[ \n](?:\s|\Z)")
 
 #: Ids that the table of known parts may hold before it is emptied.
-_TABLE_IDS = 4_000_000
+_TABLE_IDS = 2_500_000
 
 
 #: Letters before this one have no composed forms and one lower case (but for dotted I).
