@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, DoubleType
 
 from ..functions.literals import rows_frame
-from ..functions.parse import DECIMAL_PATTERN, FALSE_TOKENS, TRUE_TOKENS
+from ..functions.parse import DECIMAL_PATTERN, FALSE_TOKENS, TRUE_TOKENS, parse_timestamp
 from ..functions.text import list_repr, python_repr, trim_ws
 from ..specs import AUTO_COERCE, REJECT, Contract
 from .clean import auto_coerce, clean_columns
@@ -75,7 +75,8 @@ def type_checks(df: DataFrame, contract: Contract) -> list[Column]:
 
     Only text columns are judged; a column already typed fits by definition.
     Numbers must be decimal text (an int column accepts any number);
-    booleans must be a boolean token; datetimes are lenient and never fail.
+    booleans must be a boolean token; datetimes never fail, unless the
+    contract asks for strict times: then they must parse as ISO-8601.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
     checks = []
@@ -88,6 +89,8 @@ def type_checks(df: DataFrame, contract: Contract) -> list[Column]:
         elif logical == "bool":
             t = F.lower(trim_ws(c))
             bad = c.isNotNull() & ~t.isin(list(TRUE_TOKENS + FALSE_TOKENS))
+        elif logical == "datetime" and contract.strict_times:
+            bad = c.isNotNull() & parse_timestamp(c).isNull()
         else:
             continue
         msg = F.concat(F.lit(f"Column '{name}' expected {logical}, got value="), python_repr(c))

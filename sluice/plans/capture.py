@@ -64,6 +64,7 @@ class CaptureWorkspace:
     spark: SparkSession
     folder: str
     store_type: type = StateStore
+    round: int | None = None  # runs of a series share one telemetry store, parted by round
 
     @property
     def store(self) -> StateStore:
@@ -78,11 +79,18 @@ class CaptureWorkspace:
 
     @property
     def telemetry(self) -> str:
-        return f"{self.folder}/telemetry"
+        return f"{self.folder}/telemetry" + (f"/round={self.round}" if self.round else "")
 
     def record(self, job_id: str, log: tuple, started: datetime, failed: int, latency: float = 0.0,
                lag: float = 0.0) -> None:
-        """Append the run log and the telemetry record of a finished run."""
+        """Append the run log and the telemetry record of a finished run.
+
+        A run that read nothing only leaves a short summary.
+        """
+        if not log[RUN_LOG_SCHEMA.names.index("rows_read")]:
+            idle = rows_frame(self.spark, [(job_id, started)], "job_id string, checked_at timestamp")
+            write_jsonl(idle, f"{self.folder}/nothing_new", mode="append")
+            return
         write_jsonl(rows_frame(self.spark, [log], RUN_LOG_SCHEMA), self.run_log, mode="append")
         if job_id in JOBS:
             measure = RunMeasure(log[-1], failed, latency, lag, started, _now())

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.literals import rows_frame
 from ..functions.text import NULL_TOKENS, null_tokens_to_null
-from .tables import path_exists
+from .tables import APPENDING, path_exists
 
 # Timestamps in JSON and CSV outputs: ISO-8601 with microseconds and offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -74,8 +74,9 @@ _NO_TEXT = "\u0000"
 
 def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write JSON lines with explicit nulls; ``overwrite`` makes re-runs idempotent."""
-    (df.write.mode(mode).option("ignoreNullFields", False)
-     .option("timestampFormat", TIMESTAMP_FORMAT).json(path))
+    with APPENDING[path]:
+        (df.write.mode(mode).option("ignoreNullFields", False)
+         .option("timestampFormat", TIMESTAMP_FORMAT).json(path))
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType,

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
+#: Held while a job appends to a folder: a write that ends clears the pending files of others there.
+APPENDING: defaultdict[str, Lock] = defaultdict(Lock)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -54,6 +54,7 @@ class Contract:
     upper: tuple[str, ...] = ()
     sentinels: dict[str, tuple[str, ...]] = field(default_factory=dict)
     nullable: tuple[str, ...] = ()
+    strict_times: bool = False
 
     def __post_init__(self):
         if self.policy not in POLICIES:

@@ -159,8 +159,9 @@ def test_run_without_news_gives_an_empty_table_and_is_recorded(spark):
     assert events.count() == 0 and "after" in events.columns
     empty = _workspace(spark)
     assert read_events(empty, timestamp_capture(empty, rows.limit(0), VITALS, job)).count() == 0
-    assert spark.read.json(ws.run_log).count() == 2
-    assert sorted(r["records_ingested"] for r in spark.read.json(ws.telemetry).collect()) == [0, 1]
+    assert spark.read.json(ws.run_log).count() == 1
+    assert [r["records_ingested"] for r in spark.read.json(ws.telemetry).collect()] == [1]
+    assert [r["job_id"] for r in spark.read.json(f"{ws.folder}/nothing_new").collect()] == [job]
 
 
 def test_slow_clock_does_not_lose_the_newest_save(spark):
