@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parse import as_timestamp
@@ -117,14 +117,12 @@ def latest_state(state: DataFrame) -> DataFrame:
     ``last_offset`` wins, and watermark and transaction id are the greatest
     non-NULL values among the tied saves.
     """
-    w = Window.partitionBy("job_id")
-    newest = state.withColumn("_newest", F.max("saved_at").over(w)).where(F.col("saved_at") == F.col("_newest"))
     txn = F.max("last_txn_id") if "last_txn_id" in state.columns else F.lit(None).cast("string")
-    return newest.groupBy("job_id").agg(
-        F.max("last_offset").alias("last_offset"),
-        F.max("last_watermark").alias("last_watermark"),
-        F.max("saved_at").alias("saved_at"),
+    tied = state.where(F.col("saved_at").isNotNull()).groupBy("job_id", "saved_at").agg(
+        F.max("last_offset").alias("last_offset"), F.max("last_watermark").alias("last_watermark"),
         txn.alias("last_txn_id"))
+    point = F.struct("last_offset", "last_watermark", "saved_at", "last_txn_id")
+    return tied.groupBy("job_id").agg(F.max_by(point, "saved_at").alias("point")).select("job_id", "point.*")
 
 
 def with_image_errors(feed: DataFrame, contract: Contract, image: str = "after",

@@ -30,7 +30,7 @@ from ..operators.clean import auto_coerce
 from ..operators.envelope import pick_source_time, utc_literal
 from ..operators.ordering import rank_rows
 from ..operators.telemetry import RunMeasure, latency_metrics, telemetry_record
-from ..operators.validate import ACCEPTED, ERRORS, STATUS, annotate
+from ..operators.validate import ACCEPTED, ERRORS, QUARANTINED, STATUS, annotate
 from ..session import prepare, run_folder
 from ..sources.files import write_jsonl
 from ..sources.sinks import BatchSink, append_quarantine
@@ -125,7 +125,7 @@ def timestamp_capture(ws: CaptureWorkspace, raw: DataFrame, contract: Contract,
 
     Read rows are cleaned and checked; accepted rows are numbered by
     (watermark column, key) and landed as one batch; the rest go to the
-    quarantine.  The new watermark is the greatest accepted watermark value
+    quarantine, or are only counted where the contract rejects them.  The new watermark is the greatest accepted watermark value
     (unchanged when none), saved after the batch is committed.
     """
     started = _now()
@@ -139,6 +139,7 @@ def timestamp_capture(ws: CaptureWorkspace, raw: DataFrame, contract: Contract,
         stats = annotated.agg(
             F.count(F.lit(1)).alias("read"),
             F.count_if(F.col(STATUS) == ACCEPTED).alias("accepted"),
+            F.count_if(F.col(STATUS) == QUARANTINED).alias("quarantined"),
             F.max(F.when(F.col(STATUS) == ACCEPTED, F.unix_micros(parsed_time(annotated, contract.watermark))))
             .alias("mark"),
             *latency_metrics(pick_source_time(annotated), F.col(STATUS) == ACCEPTED, utc_literal(run_time)),
@@ -149,12 +150,12 @@ def timestamp_capture(ws: CaptureWorkspace, raw: DataFrame, contract: Contract,
                              order_by=[parsed_time(accepted, contract.watermark), key],
                              run_time=run_time, record_id=key).drop("before")
         committed = ws.events(job_id).write_batch(events, batch_id)
-        append_quarantine(annotated.where(F.col(STATUS) != ACCEPTED).drop(ERRORS, STATUS),
+        append_quarantine(annotated.where(F.col(STATUS) == QUARANTINED).drop(ERRORS, STATUS),
                           ws.quarantine(job_id), str(batch_id))
         mark = stats["mark"] if stats["mark"] is not None else point.watermark_micros
         ws.store.save(job_id, point.last_offset, mark, point.last_txn_id, batch_id)
         log = ("timestamp", None, None, stats["read"], None, stats["accepted"], None,
-               stats["accepted"], committed, stats["read"] - stats["accepted"], stats["accepted"])
+               stats["accepted"], committed, stats["quarantined"], stats["accepted"])
         ws.record(job_id, log, started, stats["read"] - stats["accepted"],
                   float(stats["latency_mean"] or 0.0), float(stats["lag_seconds"] or 0.0))
         return CaptureRun(job_id, batch_id, ws.events(job_id).path, ws.quarantine(job_id), log, events.schema)
@@ -296,12 +297,13 @@ def feed_events(checked: DataFrame, layout: FeedLayout, run_time: datetime) -> D
 
 
 def feed_capture(ws: CaptureWorkspace, feed: DataFrame, layout: FeedLayout,
-                 run_time: datetime | None = None, upper_bound: int | None = None) -> CaptureRun:
+                 run_time: datetime | None = None, upper_bound: int | None = None,
+                 drop_invalid: bool = False) -> CaptureRun:
     """One feed run: entries after the stored position become events.
 
     ``upper_bound`` limits the run to positions at most that value (a run
     that sees only part of the feed).  Entries whose after image fails the
-    contract are still emitted, and also quarantined.
+    contract are quarantined; they are also emitted unless ``drop_invalid``.
     """
     started = _now()
     run_time = run_time or started
@@ -322,15 +324,16 @@ def feed_capture(ws: CaptureWorkspace, feed: DataFrame, layout: FeedLayout,
             F.count_if(op == INSERT).alias("ins"), F.count_if(op == UPDATE).alias("upd"),
             F.count_if(op == DELETE).alias("dels"), F.count_if(bad).alias("bad")).collect()[0]
         batch_id = (point.batch_id or 0) + 1
-        events = feed_events(checked, layout, run_time)
+        events = feed_events(checked.where(~bad) if drop_invalid else checked, layout, run_time)
         committed = ws.events(layout.job_id).write_batch(events, batch_id)
         append_quarantine(checked.where(bad).drop("_image_errors"), ws.quarantine(layout.job_id), str(batch_id))
         new_pos = s["pos"] if s["pos"] is not None else point.last_offset
         mark = s["mark"] if s["mark"] is not None else point.watermark_micros
         txn_id = s["txn"] if s["pos"] is not None else point.last_txn_id
         ws.store.save(layout.job_id, new_pos, mark, txn_id, batch_id)
+        dropped = s["bad"] if drop_invalid else 0  # only inserts and updates are checked
         log = (layout.strategy, point.last_offset, new_pos, s["read"], s["ins"], s["upd"], s["dels"],
-               s["read"], committed, s["bad"], s["ins"] + s["upd"])
+               s["read"] - dropped, committed, s["bad"], s["ins"] + s["upd"] - dropped)
         ws.record(layout.job_id, log, started, s["bad"])
         return CaptureRun(layout.job_id, batch_id, ws.events(layout.job_id).path,
                           ws.quarantine(layout.job_id), log, events.schema)

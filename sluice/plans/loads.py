@@ -77,9 +77,9 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SUMMARY_SCHEMA).json(path)
 
 
-def job_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_telemetry(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """The telemetry record of one snapshot load of lab results, as stored."""
-    result = run_snapshot(spark, data_dir, "lab_results")
+    result = run_snapshot(spark, data_dir, "lab_results", run_time)
     return read_jsonl(spark, result.paths.telemetry, TELEMETRY_SCHEMA)
 
 

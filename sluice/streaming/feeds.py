@@ -21,8 +21,11 @@ from ..sources.tables import stream_table
 
 
 def follow_feed(spark: SparkSession, source: DataFrame, folder: str, layout: FeedLayout,
-                resume_after: int, run_time: datetime, available_now: bool = True):
-    """Start the query that turns feed entries after ``resume_after`` into events."""
+                resume_after: int, run_time: datetime, available_now: bool = True, drop_invalid: bool = False):
+    """Start the query that turns feed entries after ``resume_after`` into events.
+
+    Entries with a bad after image are quarantined, and emitted unless ``drop_invalid``.
+    """
     schema = feed_events(prepare_feed(source, layout), layout, run_time).schema
     events = BatchSink(spark, f"{folder}/events", schema=schema)
     quarantine = f"{folder}/quarantine"
@@ -30,8 +33,9 @@ def follow_feed(spark: SparkSession, source: DataFrame, folder: str, layout: Fee
     def process(batch: DataFrame, batch_id: int) -> None:
         checked = prepare_feed(batch, layout).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            events.write_batch(feed_events(checked, layout, run_time), batch_id, observe_count=False)
             bad = F.size(F.coalesce(F.col("_image_errors"), F.array())) > 0
+            emitted = checked.where(~bad) if drop_invalid else checked
+            events.write_batch(feed_events(emitted, layout, run_time), batch_id, observe_count=False)
             append_quarantine(checked.where(bad).drop("_image_errors"), quarantine, str(batch_id))
         finally:
             checked.unpersist()
