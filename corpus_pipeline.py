@@ -28,9 +28,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def masked_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask secrets in the texts; all documents stay."""
-    text = secrets.masked(F.col("text"), F.col("spans"))
-    return (secrets.find(docs).withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    return secrets.mask(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

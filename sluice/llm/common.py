@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,12 @@ def quoted(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def numbered_columns(df: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``df`` with plain column names that clash with no others, and the columns that give the old names back."""
+    names = [f"own_column_{i}" for i in range(len(df.columns))]
+    return df.toDF(*names), [F.col(n).alias(c) for n, c in zip(names, df.columns)]
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``SLICE_BYTES`` of text, one row at least."""
     for batch in batches:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import map_texts, without
+from .common import map_texts, numbered_columns
 
 #: Bytes up to which a band holds, and the least and greatest compressed share of the bytes.
 BANDS = (
@@ -115,10 +115,10 @@ def assess(docs: DataFrame, text: str = "text", carried: list[str] | None = None
     return map_texts(docs, text, docs.columns if carried is None else carried, _OUTPUTS, start)
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with the columns they came with."""
-    verdicts = assess(docs.withColumnRenamed("kept", "__own_kept") if "kept" in docs.columns else docs)
-    return verdicts.where(F.col("kept")).select(*without(docs, "kept"))
+def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that pass, with the columns they came with, whatever their names."""
+    own, back = numbered_columns(docs)
+    return assess(own, own.columns[docs.columns.index(text)]).where(F.col("kept")).select(*back)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

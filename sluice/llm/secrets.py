@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import quoted, without
+from .common import numbered_columns, quoted, without
 
 ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -135,6 +135,14 @@ def masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, joined).otherwise(text)
 
 
+def mask(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The documents with all secrets in their texts masked; other columns stay as they are."""
+    own, back = numbered_columns(docs)
+    at = docs.columns.index(text)
+    back[at] = masked(F.col(own.columns[at]), F.col("spans")).alias(text)
+    return find(own, own.columns[at]).select(*back)
+
+
 def listed(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
