@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from sluice.llm import packing
 
 from .conftest import SCHEMA
 
@@ -61,6 +64,13 @@ def test_all_stages_in_a_row(spark, tmp_path):
     for own in sequences.values():
         ends = [0] + [a + n for a, n in sorted(own)]
         assert [a for a, _ in sorted(own)] == ends[:-1] and ends[-1] <= 1024
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    for r in got:
+        ids = np.frombuffer(r["ids"], "<u4")
+        assert len(ids) == r["length"]
+        if r["doc_id"] != 3:                # its text is masked
+            whole = tokenizer.encode(texts[r["doc_id"]], add_special_tokens=False).ids + [packing.END_ID]
+            assert ids.tolist() == whole[r["start"]:r["start"] + r["length"]]
 
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     good = corpus_pipeline.good_documents(spark, docs, str(tmp_path))
