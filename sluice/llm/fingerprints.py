@@ -31,15 +31,17 @@ _WORD = rf"[^\x20\x09-\x0D]{{1,{LONGEST_WORD}}}"
 def anchors(text: str) -> str:
     """SQL for the anchors of a text as (position, hash), by position in words.
 
-    A text of fewer than ``K`` words has one anchor, one without words none.
+    A text in which no run is chosen, as happens up to 7 words, has one anchor
+    hashed from all its words; a text without words has none.
     """
     words = f"transform(regexp_extract_all({text}, r'{_WORD}', 0), w -> xxhash64(w))"
     chosen = (f"filter(sequence(0, size(h) - {K}), i -> least(h[i], h[i + {K - 1}]) "
               f"<= least({', '.join(f'h[i + {j}]' for j in range(1, K - 1))}))")
     run = f"xxhash64({', '.join(f'h[i + {j}]' for j in range(K))})"
-    return (f"transform(array({words}), h -> case when size(h) = 0 then array() when size(h) < {K} "
-            f"then array(struct(0 as position, xxhash64(h) as hash)) "
-            f"else transform({chosen}, i -> struct(i as position, {run} as hash)) end)[0]")
+    return (f"transform(array({words}), h -> case when size(h) = 0 then array() else "
+            f"transform(array(if(size(h) < {K}, cast(array() as array<int>), {chosen})), c -> if(size(c) = 0, "
+            f"array(struct(0 as position, xxhash64(h) as hash)), "
+            f"transform(c, i -> struct(i as position, {run} as hash))))[0] end)[0]")
 
 
 def sketch(text: str) -> Column:

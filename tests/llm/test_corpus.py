@@ -177,6 +177,13 @@ def test_fingerprints_estimate_what_is_shared(spark, docs):
     assert following == dict(zip(order, order[1:] + order[:1]))
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = sorted({prose(100 * n + i, n) for n in range(1, 9) for i in range(40)})
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select(fingerprints.sketch("text").alias("own"))
+    got = [tuple(r[0]) for r in df.collect()]
+    assert all(got) and len(set(got)) == len(texts)
+
+
 def test_token_store_gives_documents_back_in_order(spark, docs, none, tokenizers, tmp_path):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
