@@ -3,8 +3,9 @@
 A run of ``K`` words is an anchor when the word with the least hash stands
 at one of its ends.  Whether a run is chosen depends on nothing outside it,
 so two texts that share a passage share its anchors, wherever the passage
-stands.  A fingerprint keeps the anchors with the smallest hashes; how many
-two fingerprints share estimates how much of the texts is the same.
+stands.  A fingerprint keeps every anchor with its position, so it grows with
+the text.  Two texts are alike as far as their shared anchors stand at
+consistent offsets: moved passages do not count, small insertions do no harm.
 Everything is a SQL expression.
 """
 
@@ -19,8 +20,12 @@ from .common import quoted
 
 K = 5
 
-#: Anchors in a fingerprint at most.
-KEPT = 64
+#: Low bits of an anchor that hold its position in words; those above hold the hash.
+PLACE_BITS = 28
+
+#: Offsets are consistent within this many words, or one word for so many anchors of both texts if that is more.
+LEEWAY = 5
+ANCHORS_A_WORD = 16
 
 #: Characters after which a word without white space is cut, so that any script gives anchors.
 LONGEST_WORD = 16
@@ -45,9 +50,15 @@ def anchors(text: str) -> str:
 
 
 def sketch(text: str) -> Column:
-    """The fingerprint of a text as a sorted array of hashes; null counts as empty."""
-    return F.expr(f"slice(array_sort(array_distinct(transform({anchors(f'coalesce({text}, {chr(39) * 2})')}, "
-                  f"a -> a.hash))), 1, {KEPT})")
+    """The fingerprint of a text as a sorted array of anchors; null counts as empty.
+
+    An anchor is one number: its hash and, in the low bits, its position.
+    One that is repeated in the text is kept where it first stands.
+    """
+    packed = (f"sort_array(transform({anchors(f'coalesce({text}, {chr(39) * 2})')}, "
+              f"a -> shiftleft(shiftright(a.hash, {PLACE_BITS}), {PLACE_BITS}) | a.position))")
+    return F.expr(f"transform(array({packed}), s -> filter(s, (a, i) -> "
+                  f"i = 0 or shiftright(a, {PLACE_BITS}) <> shiftright(s[i - 1], {PLACE_BITS})))[0]")
 
 
 def written(hashes: str) -> Column:
@@ -56,10 +67,22 @@ def written(hashes: str) -> Column:
 
 
 def likeness(a: str, b: str) -> Column:
-    """Estimated share of anchors that two texts have in common, 0 to 1; 1 for two texts without words."""
-    smallest = f"slice(array_sort(array_union({a}, {b})), 1, {KEPT})"
-    return F.expr(f"if(size({a}) + size({b}) = 0, 1D, "
-                  f"size(array_intersect(array_intersect({smallest}, {a}), {b})) / greatest(size({smallest}), 1))")
+    """Share of anchors that two texts have in common at consistent offsets, 0 to 1; 1 for two texts without words.
+
+    Both fingerprints are merged by hash, which brings shared anchors side by
+    side.  The offsets that count are the most that lie within the leeway of
+    each other.
+    """
+    half = PLACE_BITS - 1    # the highest bit of a position tells the second text's anchors from the first's
+    merged = f"sort_array(concat({a}, transform({b}, x -> x | {1 << half})))"
+    offsets = (f"sort_array(array_compact(transform(m, (x, i) -> if(i + 1 < size(m) and shiftright(x, {PLACE_BITS}) "
+               f"= shiftright(m[i + 1], {PLACE_BITS}), (m[i + 1] & {(1 << half) - 1}) - (x & {(1 << half) - 1}), null))))")
+    leeway = f"greatest({LEEWAY}, int((size({a}) + size({b})) / {ANCHORS_A_WORD}))"
+    # the window over the sorted offsets grows where it can and never shrinks
+    most = (f"transform(array({merged}), m -> transform(array({offsets}), o -> if(size(o) = 0, 0, aggregate("
+            f"sequence(0, size(o) - 1), 0, (n, i) -> if(o[i] - o[i - n] <= {leeway}, n + 1, n))))[0])[0]")
+    return F.expr(f"if(size({a}) + size({b}) = 0, 1D, transform(array({most}), "
+                  f"n -> n / (size({a}) + size({b}) - n))[0])")
 
 
 def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:

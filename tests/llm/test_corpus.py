@@ -177,6 +177,18 @@ def test_fingerprints_estimate_what_is_shared(spark, docs):
     assert following == dict(zip(order, order[1:] + order[:1]))
 
 
+def test_fingerprints_match_anchors_by_place(spark):
+    words = [f"w{i}" for i in range(6000)]
+    text = " ".join(words)
+    others = {"edit": words[:3000] + ["new"] + words[3001:], "inserted": words[:2000] + ["new"] * 9 + words[2000:],
+              "passage": [f"v{i}" for i in range(5900)] + words[1000:1100], "moved": words[3000:] + words[:3000]}
+    df = spark.createDataFrame([(k, text, " ".join(v)) for k, v in others.items()], "name string, a string, b string")
+    df = df.select("name", fingerprints.sketch("a").alias("x"), fingerprints.sketch("b").alias("y"))
+    got = {r["name"]: r["near"] for r in df.select("name", fingerprints.likeness("x", "y").alias("near")).collect()}
+    assert 0.99 < got["edit"] < 1 and 0.99 < got["inserted"] < 1
+    assert 0.004 < got["passage"] < 0.02 and 0.25 < got["moved"] < 0.4
+
+
 def test_short_texts_have_fingerprints_of_their_own(spark):
     texts = sorted({prose(100 * n + i, n) for n in range(1, 9) for i in range(40)})
     df = spark.createDataFrame([(t,) for t in texts], "text string").select(fingerprints.sketch("text").alias("own"))
