@@ -3,8 +3,9 @@
 Known forms are matched by pattern.  Beyond these, long strings of one
 character class are searched with a sliding window: the counts of the
 characters in the window are kept up to date as one enters and one leaves,
-which gives the Shannon entropy of every window.  Strings that an allow-list
-names (placeholders, runs of the alphabet, identifiers made of words) are
+which gives the Shannon entropy of every window.  Known forms and what an
+allow-list names (placeholders, runs of the alphabet) are cut out of such a
+string first, and the rest is still measured; identifiers made of words are
 passed over.  Everything is a SQL expression.
 """
 
@@ -27,15 +28,24 @@ FORMS = (
 
 WINDOW = 20
 
+#: Words joined by signs, and words joined by their capitals, are no secrets.
+WORDS = r"^[-_/=]*[A-Za-z]+([-_/][A-Za-z]+)*([-_/][0-9]{1,8})*[-_/=]*$"
+CAMEL = r"^[A-Z]?[a-z]{2,}([A-Z][a-z]{2,})+$"
+
 #: Character classes: pattern of a candidate, what it must contain, and the least entropy of its densest window in bits.
+#: What an earlier class has found is not looked at again.
 CLASSES = (
+    ("mixed", r"[A-Za-z0-9+/_=-]{20,}", "value rlike '[0-9]' and value rlike '[A-Z]' and value rlike '[a-z]' "
+     f"and not value rlike r'{WORDS}'", 3.7),
     ("upper_hex", r"(?<![A-Za-z0-9])[0-9A-F]{20,}(?![A-Za-z0-9])", "value rlike '[A-F]' and value rlike '[0-9]'", 2.9),
-    ("mixed", r"[A-Za-z0-9+/_=-]{20,}", "value rlike '[0-9]' and value rlike '[A-Z]' and value rlike '[a-z]'", 3.7),
 )
 
-#: Strings with one of these are no secrets: placeholders, rows of keys, and words joined by signs.
-ALLOWED = (r"(?i)example|sample|dummy|placeholder|changeme|xxxx|0123456|1234567|abcdefg|qwerty"
-           r"|^[A-Za-z]+([-_/][A-Za-z]+)*([-_/][0-9]{1,8})*$")
+#: Strings that may hold a candidate.
+RUN = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+
+#: Placeholders and rows of keys, in any case, that are cut out of a string; longer ones first.
+ALLOWED = ("abcdefghijklmnopqrstuvwxyz", "qwertyuiopasdfghjklzxcvbnm", "placeholder", "0123456789", "1234567890",
+           "changeme", "example", "0123456", "1234567", "abcdefg", "sample", "qwerty", "dummy", "xxxx")
 
 MARK = "\u0001"
 MASK = "[secret]"
@@ -47,13 +57,13 @@ def _literal(text: str) -> str:
     return "r'" + text + "'" if "'" not in text else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def matches(text: str, pattern: str) -> Column:
-    """All matches in column ``text`` as (start, end, value), in code points, end exclusive.
+def matches(text: Column, pattern: str) -> Column:
+    """All matches in ``text`` as (start, end, value), in code points, end exclusive.
 
     Each match is put between marks and the text split at them, so every
     second piece is a match and the lengths of the pieces give the places.
     """
-    marked = F.split(F.regexp_replace(F.replace(F.col(text), F.lit(MARK), F.lit("\u0002")),
+    marked = F.split(F.regexp_replace(F.replace(text, F.lit(MARK), F.lit("\u0002")),
                                       F.lit(pattern), F.lit(f"{MARK}$0{MARK}")), MARK)
     empty = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(_SPANS).alias("found"))
 
@@ -88,32 +98,48 @@ def densest_window(value: str = "value", window: int = WINDOW) -> str:
             f"w -> log2({window}) - w.least / {window})")
 
 
+def remainder(run: str = "r") -> str:
+    """SQL for the value of a run with all known forms and allow-listed parts in it turned to spaces."""
+    cut = (f"aggregate(filter(known, k -> k.start < {run}.end and {run}.start < k.end), {run}.value, (v, k) -> concat("
+           f"substring(v, 1, greatest(k.start - {run}.start, 0)), "
+           f"repeat(' ', least(k.end, {run}.end) - greatest(k.start, {run}.start)), "
+           f"substring(v, least(k.end, {run}.end) - {run}.start + 1)))")
+    for word in ALLOWED:
+        cut = f"regexp_replace({cut}, '(?i){word}', '{' ' * len(word)}')"
+    return cut
+
+
 def find(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``spans``: all secrets as (start, end, kind), by start and then kind.
 
     Places count code points; the end is exclusive.  Matches of one kind do
     not overlap, those of two kinds may.  A string of high entropy (kind
-    ``entropy``) is listed only where no known form overlaps it.  A null or
+    ``entropy``) leaves out any known form in it.  A null or
     empty text has no spans.  An input column named ``spans`` gives way.
     """
     kept = without(docs, "spans")
     found = docs.select(*[quoted(c).alias(f"own_{i}") for i, c in enumerate(kept)],
                         F.coalesce(quoted(text).cast("string"), F.lit("")).alias("text"))
     for kind, pattern, _ in FORMS:
-        found = found.withColumn(kind, matches("text", pattern))
-    for name, pattern, *_ in CLASSES:
-        found = found.withColumn(name, matches("text", pattern))
+        found = found.withColumn(kind, matches(F.col("text"), pattern))
+    found = found.withColumn("runs", matches(F.col("text"), RUN))
     known = []
     for rank, (kind, pattern, rule) in enumerate(FORMS):
         passing = f"filter({kind}, m -> {rule.replace('value', 'm.value').replace(chr(114) + chr(39) + '{pattern}' + chr(39), _literal(pattern))})"
         known.append(f"transform({passing}, m -> struct(m.start as start, {rank} as rank, m.end as end, '{kind}' as kind))")
     found = found.withColumn("known", F.expr(f"concat({', '.join(known)})"))
-    dense = []
-    for name, _, rule, least in CLASSES:
+    found = found.withColumn("runs", F.expr(f"transform(runs, r -> struct(r.start as start, {remainder()} as value))"))
+    dense: list[str] = []
+    for name, pattern, rule, least in CLASSES:
+        placed = lambda r: F.transform(matches(r["value"], pattern), lambda m: F.struct(
+            (r["start"] + m["start"]).alias("start"), (r["start"] + m["end"]).alias("end"), m["value"].alias("value")))
+        found = found.withColumn(name, F.flatten(F.transform("runs", placed)))
         rule = rule.replace("value", "m.value")
-        dense.append(f"filter({name}, m -> {rule} and not m.value rlike {_literal(ALLOWED)} "
-                     f"and not exists(known, k -> k.start < m.end and m.start < k.end) "
-                     f"and {densest_window('m.value')} >= {least})")
+        new = "".join(f" and not exists({d}, k -> k.start < m.end and m.start < k.end)" for d in dense)
+        found = found.withColumn(name, F.expr(
+            f"filter({name}, m -> {rule} and not m.value rlike {_literal(CAMEL)}{new} "
+            f"and {densest_window('m.value')} >= {least})"))
+        dense.append(name)
     other = (f"transform(concat({', '.join(dense)}), "
              f"m -> struct(m.start as start, {len(FORMS)} as rank, m.end as end, 'entropy' as kind))")
     spans = F.expr(f"transform(array_sort(array_distinct(concat(known, {other}))), s -> struct(s.start, s.end, s.kind))")
