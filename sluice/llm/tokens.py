@@ -4,7 +4,8 @@ Both kinds of tokenizer used here cut a text into pieces before they merge
 bytes, and never join what stands on two sides of a single space or line
 break.  So a text can be cut in front of each of these, the parts looked up
 in a table of parts seen before, and only new parts given to the tokenizer.
-Texts with longer runs of white space are encoded as a whole.
+Texts with longer runs of white space, or with the name of an added token such
+as ``<|endoftext|>``, are encoded as a whole.
 """
 
 from __future__ import annotations
@@ -70,7 +71,10 @@ class TextEncoder:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._names = [t.content for t in added]
+        self._any_case = any(t.normalized for t in added)    # such names are looked for in the normalized text
+        self._names += [n.lower() for n in self._names if self._any_case]
         self._form = next((f for f in _FORMS if all(
             self._merge(f(w)) == self._encode([" " + w])[0] for w in _PROBES)), None)
         self._signs = {c: self._encode([c])[0] for c in ",."}
@@ -82,6 +86,11 @@ class TextEncoder:
         self._starts = np.zeros(1 << 12, np.int64)
         self._used = 0
 
+    def _named(self, text: str) -> bool:
+        """Whether the text holds the name of an added token, which has an id of its own."""
+        text = text.lower() if self._any_case else text
+        return any(name in text for name in self._names)
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -129,7 +138,7 @@ class TextEncoder:
         for n, text in enumerate(texts):
             if not text:
                 counts.append(0)
-            elif _LONG_GAP.search(text):
+            elif _LONG_GAP.search(text) or self._named(text):
                 whole[n] = text
                 counts.append(0)
             else:

@@ -129,7 +129,8 @@ def test_packed_pieces_give_the_texts_back(docs, none, tokenizers):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text(st.sampled_from("aBé \n\t'1!,.\u2003字İ\u0301|s"), max_size=14), max_size=6))
+@given(st.lists(st.lists(st.sampled_from([*"aBé \n\t'1!,.\u2003字İ\u0301|s", "<|endoftext|>", "<|startoftext|>"]),
+                         max_size=14).map("".join), max_size=6))
 def test_encoder_matches_the_tokenizer(texts):
     from tokenizers import Tokenizer
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
