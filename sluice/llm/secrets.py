@@ -38,6 +38,11 @@ CLASSES = (
     ("mixed", r"[A-Za-z0-9+/_=-]{20,}", "value rlike '[0-9]' and value rlike '[A-Z]' and value rlike '[a-z]' "
      f"and not value rlike r'{WORDS}'", 3.7),
     ("upper_hex", r"(?<![A-Za-z0-9])[0-9A-F]{20,}(?![A-Za-z0-9])", "value rlike '[A-F]' and value rlike '[0-9]'", 2.9),
+    ("lower", r"(?<![A-Za-z0-9])[a-z0-9]{20,}(?![A-Za-z0-9])", "value rlike '[g-z]' and value rlike '[0-9]'", 3.3),
+    ("upper", r"(?<![A-Za-z0-9])[A-Z0-9]{20,}(?![A-Za-z0-9])", "value rlike '[G-Z]' and value rlike '[0-9]'", 3.2),
+    ("letters", r"(?<![A-Za-z0-9])[A-Za-z]{20,}(?![A-Za-z0-9])", "value rlike '[a-z][A-Z]'", 3.6),
+    # long compound words are nearly as dense as random letters of one case
+    ("one_case", r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]{20,}|[A-Z]{20,})(?![A-Za-z0-9])", "true", 3.8),
 )
 
 #: Strings that may hold a candidate.
