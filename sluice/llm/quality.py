@@ -29,7 +29,7 @@ BANDS = (
     (float("inf"), 0.375, 0.65),
 )
 
-#: The same for each full chunk of ``CHUNK`` bytes.
+#: The same for each full chunk of ``CHUNK`` bytes; the last one ends with the text.
 CHUNK = 4096
 CHUNK_BAND = (0.428, 0.70)
 
@@ -73,7 +73,10 @@ def measure(text: str | None, compress) -> tuple:
     words = raw.split()
     in_words = b"".join(words)
     lines = [line for line in raw.split(b"\n") if line.strip()]
-    shares = [len(compress(raw[at:at + CHUNK])) / CHUNK for at in range(0, len(raw) - CHUNK + 1, CHUNK)]
+    starts = list(range(0, len(raw) - CHUNK + 1, CHUNK))
+    if starts and len(raw) % CHUNK:
+        starts.append(len(raw) - CHUNK)
+    shares = [len(compress(raw[at:at + CHUNK])) / CHUNK for at in starts]
     ratio = len(compress(raw)) / len(raw) if raw else 0.0
     return (len(words), len(in_words.decode("utf-8", "surrogatepass")),
             len(raw) - len(raw.translate(None, _SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words),
