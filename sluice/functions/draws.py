@@ -13,14 +13,13 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TWO_POW_52 = float(2 ** 52)
+_TWO_POW_53 = float(2 ** 53)
 
 
 def uniform(seed: int, *parts) -> Column:
-    """A uniform number in [0, 1) from the first 13 hex digits of an MD5 hash."""
-    key = F.concat_ws("|", F.lit(str(seed)), *[p if isinstance(p, Column) else F.lit(str(p)) for p in parts])
-    digits = F.substring(F.md5(key), 1, 13)
-    return F.conv(digits, 16, 10).cast("double") / F.lit(_TWO_POW_52)
+    """A uniform number in [0, 1) from the first 53 bits of a hash."""
+    hashed = F.xxhash64(F.lit(seed), *[p if isinstance(p, Column) else F.lit(str(p)) for p in parts])
+    return F.shiftrightunsigned(hashed, 11).cast("double") / F.lit(_TWO_POW_53)
 
 
 def normal(seed: int, *parts) -> Column:

@@ -8,17 +8,18 @@ event, land the batch, and save the next resume point.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.parse import as_timestamp
 from ..functions.render import json_safe_struct, json_text, struct_json_text
 from ..functions.text import trim_ws
 from ..specs import DELETE, INSERT, OPERATIONS, SCHEMA_VERSION, UPDATE, Contract
 from .clean import clean_columns
-from .ordering import rank_rows
+from .ordering import rank_rows, with_neighbours
 from .validate import error_array
 
 CHANGE_OPERATIONS = (INSERT, UPDATE, DELETE)
@@ -38,23 +39,31 @@ def require_operations(op: Column, allowed=CHANGE_OPERATIONS) -> Column:
 
 
 def change_images(df: DataFrame, key_columns, operation_column: str, image_columns=None,
-                  as_json: bool = True) -> DataFrame:
+                  as_json: bool = True, version_order=None) -> DataFrame:
     """Turn a table with an operation label into a change feed.
 
-    INSERT: after = the row.  UPDATE: before = after = the row (no older
-    values are known).  DELETE: before holds only the key, after is NULL.
-    Any other label fails the job.  Images hold ``image_columns`` unchanged.
+    INSERT: after = the row.  UPDATE: after = the row, and before = the
+    record's last earlier version, by ``version_order`` among the rows with
+    equal keys.  Where none is known (no order given, no earlier row, or the
+    record was deleted) before = the row.  DELETE: before holds only the key,
+    after is NULL.  Any other label fails the job.  Images hold
+    ``image_columns`` unchanged.
     """
     keys = list(key_columns)
     cols = list(image_columns) if image_columns is not None else [
         c for c in df.columns if c != operation_column]
-    op = require_operations(normalize_operation(operation_column, default=None))
+    operation = require_operations(normalize_operation(operation_column, default=None))
     image = F.struct(*[F.col(c) for c in cols])
     key_only = F.struct(*[(F.col(c) if c in keys else F.lit(None).cast(df.schema[c].dataType)).alias(c)
                           for c in cols])
-    staged = df.select(*[F.col(k) for k in keys], op.alias("operation"), image.alias("_image"),
-                       key_only.alias("_key_image"))
-    before = (F.when(F.col("operation") == UPDATE, F.col("_image"))
+    older = image
+    if version_order is not None:
+        df = with_neighbours(df, keys, version_order, before="_older")
+        known = normalize_operation(F.col("_older")[operation_column], default=None) != DELETE
+        older = F.when(known, F.struct(*[F.col("_older")[c].alias(c) for c in cols])).otherwise(image)
+    staged = df.select(*[F.col(k) for k in keys], operation.alias("operation"), image.alias("_image"),
+                       older.alias("_older_image"), key_only.alias("_key_image"))
+    before = (F.when(F.col("operation") == UPDATE, F.col("_older_image"))
               .when(F.col("operation") == DELETE, F.col("_key_image")))
     after = F.when(F.col("operation") != DELETE, F.col("_image"))
     out = staged.select(*keys, "operation", before.alias("before"), after.alias("after"))
@@ -65,7 +74,6 @@ def change_images(df: DataFrame, key_columns, operation_column: str, image_colum
     return out
 
 
-
 def cdc_events(df: DataFrame, operation: str, *, source_id: str, dataset_id: str, order_by,
                run_time: datetime, start_offset: int = 0, as_json: bool = False,
                record_id: str | None = None) -> DataFrame:
@@ -95,6 +103,19 @@ def parsed_time(df: DataFrame, column: str) -> Column:
     return as_timestamp(F.col(column), df.schema[column].dataType)
 
 
+def maybe_after(text: Column, watermark: datetime) -> Column:
+    """Whether time text can name an instant after ``watermark``, told from its first characters.
+
+    ISO-8601 text begins with its own date, at most a day before the UTC
+    date.  Text may be padded: ASCII white space sorts before "!", other
+    white space after all digits.  As a plain comparison of the column this
+    reaches the scan, where Parquet leaves out files and row groups whose
+    texts are all too old.
+    """
+    day_before = (datetime.fromtimestamp(watermark.timestamp(), timezone.utc) - timedelta(days=1)).date().isoformat()
+    return (text >= day_before) | (text < "!")
+
+
 def incremental_filter(df: DataFrame, column: str, watermark: datetime | None,
                        include_unparsed_on_first_run: bool = False) -> DataFrame:
     """Rows whose parsed ``column`` is strictly after ``watermark``.
@@ -107,7 +128,8 @@ def incremental_filter(df: DataFrame, column: str, watermark: datetime | None,
     ts = parsed_time(df, column)
     if watermark is None:
         return df if include_unparsed_on_first_run else df.where(ts.isNotNull())
-    return df.where(ts > F.lit(watermark).cast("timestamp"))
+    late = df.where(maybe_after(F.col(column), watermark)) if isinstance(df.schema[column].dataType, StringType) else df
+    return late.where(ts > F.lit(watermark).cast("timestamp"))
 
 
 def latest_state(state: DataFrame) -> DataFrame:

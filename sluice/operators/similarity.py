@@ -27,13 +27,15 @@ def histograms(samples: DataFrame, bins: int = 20) -> DataFrame:
     when lo = hi every value is in bin 0 and densities are NULL.
 
     Two passes: a per-column range aggregate (one row per column, collected)
-    and the binned counts, partially aggregated before the shuffle.
+    and the binned counts, partially aggregated before the shuffle.  Samples
+    may have a column ``n``, the number of times each counts.
     """
     spark = samples.sparkSession
+    times = F.col("n") if "n" in samples.columns else F.lit(1)
+    on = lambda side: F.coalesce(F.sum(F.when(F.col("side") == side, times)), F.lit(0))
     ranges = samples.groupBy("column_name").agg(
         F.min("x").alias("lo"), F.max("x").alias("hi"),
-        F.count_if(F.col("side") == REAL).alias("n_a"),
-        F.count_if(F.col("side") == OTHER).alias("n_b")).collect()
+        on(REAL).alias("n_a"), on(OTHER).alias("n_b")).collect()
     if not ranges:
         return rows_frame(spark, [], "column_name string, bin int, lower double, upper double, "
                                          "count_a bigint, count_b bigint, density_a double, density_b double, "
@@ -55,8 +57,7 @@ def histograms(samples: DataFrame, bins: int = 20) -> DataFrame:
                           .when((F.col("_u") > 0) & (lo + F.col("_u") * F.col("_w") > x), F.col("_u") - 1)
                           .otherwise(F.col("_u"))))
     counts = (staged.groupBy("column_name", "bin")
-              .agg(F.count_if(F.col("side") == REAL).alias("count_a"),
-                   F.count_if(F.col("side") == OTHER).alias("count_b")))
+              .agg(on(REAL).alias("count_a"), on(OTHER).alias("count_b")))
     grid = table.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     # both sides hold at most columns x bins rows
     full = grid.join(F.broadcast(counts), ["column_name", "bin"], "left")

@@ -8,11 +8,13 @@ Each column of the output is drawn independently from the real column:
   population standard deviation (whole-number columns are rounded half-even);
 * other columns resample real non-NULL values, so values keep their frequency.
 
-Draws are seeded functions of (column, output row), so the result does not
-depend on partitioning.  Real values are numbered per column with
-:func:`sluice.operators.ordering.rank_rows`, in order of value, and output cells find their
-drawn value by an equi-join on (column, index): both sides are spread over
-the cluster, and no value pool is broadcast or collected.
+Draws are balanced: the output rows are put in a seeded pseudo-random order, a
+different one for each column, and the real values are laid over it evenly,
+in order of value.  So each distinct value covers one range of places, found
+from the value counts alone.  A column with few distinct values looks its
+range up in each output row.  The ranges of other columns are expanded into
+rows, wide ones in blocks.  No value pool is numbered cell by cell,
+and the result does not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -22,13 +24,15 @@ from dataclasses import dataclass
 import hashlib
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ..functions.draws import normal, uniform
-from ..functions.parse import as_timestamp
-from .ordering import rank_rows
-from .profile import column_stats, is_time_column, numeric_value
+from ..functions.parse import parse_double, parse_timestamp
+from .ordering import running_total
+from .profile import column_stats, is_time_column, value_counts
 
 KEY_FALLBACK = ("ID", 7)
 KEY_PATTERN = r"^([A-Za-z_]+)([0-9]+)$"
@@ -84,27 +88,63 @@ def synth_keys(spark: SparkSession, n: int, prefix: str, width: int) -> DataFram
         F.format_string(f"{prefix.replace('%', '%%')}%0{width}d", F.col("id")).alias("key"))
 
 
-def _pool(df: DataFrame, plans: list[ColumnPlan]) -> DataFrame:
-    """Real non-NULL values of the drawn columns in long form, numbered per column in order of value."""
-    cells = []
-    for p in plans:
-        if p.rule == "key":
-            continue
-        c = F.col(p.name)
-        num = numeric_value(df, p.name) if p.rule == "numeric" else F.lit(None).cast("double")
-        ts = (F.unix_micros(as_timestamp(c, df.schema[p.name].dataType)) if p.rule == "time"
-              else F.lit(None).cast("bigint"))
-        text = c.cast("string") if p.rule == "categorical" else F.lit(None).cast("string")
-        keep = {"numeric": num.isNotNull(), "time": ts.isNotNull(), "categorical": c.isNotNull()}[p.rule]
-        cells.append(F.when(keep, F.struct(F.lit(p.name).alias("column_name"), num.alias("num"),
-                                          ts.alias("ts"), text.alias("text"))))
-    values = (df.select(F.explode(F.array(*cells)).alias("_v")).where(F.col("_v").isNotNull())
-              .select("_v.*"))
-    ranked = rank_rows(values, ["column_name", "num", "ts", "text"], name="_rank")
-    # one row per drawn column
-    counts = ranked.groupBy("column_name").agg(F.count(F.lit(1)).alias("pool_size"), F.min("_rank").alias("_first"))
-    numbered = ranked.join(F.broadcast(counts), "column_name")
-    return numbered.select("column_name", "num", "ts", "text", (F.col("_rank") - F.col("_first")).alias("_idx")), counts
+#: Columns with up to so many distinct values are looked up in every output row.
+LOOKED_UP = 64
+
+#: Places of a wide range that are expanded together.
+PLACES = 4096
+
+#: Cells that one task expands.
+TASK_CELLS = 200_000
+
+_FIELD = {"numeric": "num", "time": "ts", "categorical": "text"}
+
+
+def _values(df: DataFrame, plans: list[ColumnPlan], counts: DataFrame) -> DataFrame:
+    """Real non-NULL values of the drawn columns and how often each occurs: column_name, num, ts, text, n."""
+    named = lambda rule: F.col("column_name").isin([p.name for p in plans if p.rule == rule])
+    flags = F.col("column_name").isin([f.name for f in df.schema.fields if isinstance(f.dataType, BooleanType)])
+    value = F.col("value")
+    number = F.when(flags, (value == "true").cast("double")).otherwise(parse_double(value))
+    return counts.select(
+        "column_name", F.when(named("numeric"), number).alias("num"),
+        F.when(named("time"), F.unix_micros(parse_timestamp(value))).alias("ts"),
+        F.when(named("categorical"), value).alias("text"), "n").where("num is not null or ts is not null or text is not null")
+
+
+def looked_up(values: list, field: str, place: Column, n: int) -> Column:
+    """The value whose range of the places 0..n-1 holds ``place``; ``values`` are few, with their counts."""
+    ordered = sorted((r[field], r["n"]) for r in values)
+    total, seen, ends = sum(c for _, c in ordered), 0, []
+    for _, count in ordered:
+        seen += count
+        ends.append(-(-seen * n // total))
+    kind = {"num": "double", "ts": "bigint", "text": "string"}[field]
+    known = F.array(*[F.lit(v).cast(kind) for v, _ in ordered])
+    limits = F.array(*[F.lit(e).cast("bigint") for e in ends])
+    # the place is bound once, not worked out again for each limit
+    return F.transform(F.array(place), lambda p: F.get(known, F.size(F.filter(limits, lambda end: end <= p))))[0]
+
+
+def expanded(values: DataFrame, totals: dict[str, int], keys: Column, n: int) -> DataFrame:
+    """Cells of the columns in ``totals`` (values a column): _row, column_name, num, ts, text."""
+    firsts, before = {}, 0
+    for name in sorted(totals, key=lambda c: c.encode()):
+        firsts[name], before = before, before + totals[name]
+    of = lambda numbers: F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[F.col("column_name")]
+    total = of(totals).cast("decimal(38,0)")
+    placed = running_total(values, ["column_name", "num", "ts", "text"], "n", "_before").withColumn(
+        "_before", F.col("_before") - of(firsts))
+    reach = lambda seen: F.call_function("div", seen.cast("decimal(38,0)") * F.lit(n) + total - 1, total).cast("bigint")
+    ranged = placed.withColumn("_from", reach(F.col("_before"))).withColumn("_to", reach(F.col("_before") + F.col("n")))
+    blocks = (ranged.where("_from < _to")
+              .withColumn("_from", F.explode(F.sequence("_from", F.col("_to") - 1, F.lit(PLACES).cast("bigint"))))
+              .withColumn("_to", F.least("_to", F.col("_from") + PLACES)))
+    # a frequent value may cover a large share of all places, so its blocks are spread; tasks are sized
+    # by the cells that come out, not by the few values that go in
+    spread = blocks.repartition(max(1, n * len(totals) // TASK_CELLS), "column_name", "_from")
+    place = spread.withColumn("_place", F.explode(F.sequence("_from", F.col("_to") - 1)))
+    return place.select(scattered(F.col("_place"), F.reverse(keys), n).alias("_row"), "column_name", "num", "ts", "text")
 
 
 SCATTER_ROUNDS = 16
@@ -129,66 +169,65 @@ def scattered(row: Column, keys: Column, n: int) -> Column:
     return F.aggregate(keys, row.cast("bigint"), swap)
 
 
-def balanced_index(row: Column, keys: Column, n: int, pool_size: Column) -> Column:
-    """Index of the real value drawn for output ``row``.
-
-    Output rows are put in a seeded pseudo-random order (a different one per
-    column, so columns stay independent) and the pool is laid over that
-    order evenly: each output gets a uniformly placed real value, and every
-    real value is drawn either floor(n / k) or ceil(n / k) times.  This keeps
-    the synthetic distribution as close to the real one as the sample size
-    allows, instead of adding the spread of independent draws on top.
-    """
-    position = scattered(row, keys, n).cast("decimal(38,0)")
-    return F.when(pool_size > 0, F.floor(position * pool_size / F.lit(n)).cast("bigint"))
-
-
 def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int = 42,
-                rows: int | None = None, stats: DataFrame | None = None) -> DataFrame:
+                rows: int | None = None, stats: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """A synthetic table of ``max(rows * multiplier, rows)`` rows shaped like ``df``.
 
-    ``stats`` may pass in :func:`column_stats` of ``df`` already computed.
+    ``stats`` and ``counts`` may pass in :func:`column_stats` and
+    :func:`value_counts` of ``df`` already computed.
     """
     spark = df.sparkSession
     stats = stats if stats is not None else column_stats(df)
     plans = plan_columns(df, set(primary_keys), stats)
-    smallest = {r["column_name"]: r["min_text"] for r in stats.select("column_name", "min_text").collect()}
-    real_rows = rows if rows is not None else int(stats.first()["row_count"] or 0)
+    seen = stats.select("column_name", "min_text", "row_count").collect()
+    smallest = {r["column_name"]: r["min_text"] for r in seen}
+    real_rows = rows if rows is not None else int(seen[0]["row_count"] or 0) if seen else 0
     n = max(real_rows * multiplier, real_rows)
     drawn = [p for p in plans if p.rule != "key"]
     out = spark.range(n).withColumnRenamed("id", "_row")
-    if drawn:
-        pool, counts = _pool(df, plans)
-        # one row per drawn column: pool sizes are a small, bounded table
-        size_of = {r["column_name"]: r["pool_size"] for r in counts.collect()}
-        specs = F.array(*[F.struct(F.lit(p.name).alias("column_name"), F.lit(p.rule).alias("rule"),
-                                   F.lit(p.sigma).alias("sigma"), F.lit(p.whole).alias("whole"),
-                                   F.lit(int(size_of.get(p.name, 0))).cast("bigint").alias("pool_size"),
-                                   F.array(*[F.lit(k).cast("bigint") for k in scatter_keys(seed, p.name, n)])
-                                   .alias("_keys"))
-                          for p in drawn])
-        cells = (out.select("_row", F.inline(specs))
-                 .select("_row", "column_name", "rule", "sigma", "whole",
-                         balanced_index(F.col("_row"), F.col("_keys"), n, F.col("pool_size"))
-                         .alias("_idx")))
-        # cells of a column without values stay NULL and need no partner
-        picked = cells.where(F.col("_idx").isNotNull()).join(pool, ["column_name", "_idx"])
-        noise = normal(seed, F.col("column_name"), F.col("_row")) * F.col("sigma") * F.lit(NOISE_SHARE)
-        jitter = F.floor(uniform(seed, F.col("column_name"), F.col("_row"), "jitter") * JITTER_SECONDS)
-        num = F.col("num") + noise
-        valued = picked.select(
-            "_row", "column_name",
-            F.when(F.col("whole"), F.bround(num, 0)).otherwise(num).alias("num"),
-            F.timestamp_micros(F.col("ts") + jitter.cast("bigint") * 1_000_000).alias("ts"),
-            F.col("text"))
-        wide = valued.groupBy("_row").agg(*[
-            F.max(F.when(F.col("column_name") == p.name,
-                         F.col({"numeric": "num", "time": "ts", "categorical": "text"}[p.rule])))
-            .alias(p.name) for p in drawn])
-        out = out.join(wide, "_row", "left")
-    for p in plans:
-        if p.rule == "key":
-            prefix, width = key_format(df, p.name, smallest.get(p.name))
-            out = out.withColumn(p.name, F.format_string(
-                f"{prefix.replace('%', '%%')}%0{width}d", F.col("_row") + 1))
-    return out.select(*[p.name for p in plans])
+    found: dict[str, Column] = {}
+    if drawn and n:
+        names = [p.name for p in drawn]
+        counts = counts.where(F.col("column_name").isin(names)) if counts is not None else value_counts(df, names)
+        values = _values(df, plans, counts).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # one row per drawn column
+            sizes = {r["column_name"]: r for r in values.groupBy("column_name").agg(
+                F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("total")).collect()}
+            few = [c for c in names if c in sizes and sizes[c]["distinct"] <= LOOKED_UP]
+            many = [c for c in names if c in sizes and c not in few]
+            known = values.where(F.col("column_name").isin(few)).collect()  # at most LOOKED_UP rows a column
+            keys = {c: F.array(*[F.lit(k).cast("bigint") for k in scatter_keys(seed, c, n)]) for c in names}
+            if many:
+                own_keys = F.create_map(*[x for c in many for x in (F.lit(c), keys[c])])[F.col("column_name")]
+                cells = expanded(values.where(F.col("column_name").isin(many)), {c: sizes[c]["total"] for c in many}, own_keys, n)
+                wide = cells.groupBy("_row").agg(*[
+                    F.max(F.when(F.col("column_name") == p.name, F.col(_FIELD[p.rule]))).alias(f"_v{i}")
+                    for i, p in enumerate(plans) if p.name in many])
+                out = out.join(wide, "_row", "left")
+        finally:
+            values.unpersist()
+        for i, p in enumerate(plans):
+            if p.name in many:
+                found[p.name] = F.col(f"_v{i}")
+            elif p.name in few:
+                own = [r for r in known if r["column_name"] == p.name]
+                found[p.name] = looked_up(own, _FIELD[p.rule], scattered(F.col("_row"), keys[p.name], n), n)
+    return out.select(*[_drawn(df, p, found.get(p.name), seed, smallest).alias(p.name) for p in plans])
+
+
+def _drawn(df: DataFrame, plan: ColumnPlan, value: Column | None, seed: int, smallest: dict[str, str | None]) -> Column:
+    """The output column: a key by row number, or the drawn value with its noise (NULL where the column has no values)."""
+    row, name = F.col("_row"), F.lit(plan.name)
+    if plan.rule == "key":
+        prefix, width = key_format(df, plan.name, smallest.get(plan.name))
+        return F.format_string(f"{prefix.replace('%', '%%')}%0{width}d", row + 1)
+    if value is None:
+        return F.lit(None).cast({"numeric": "double", "time": "timestamp", "categorical": "string"}[plan.rule])
+    if plan.rule == "numeric":
+        number = value + normal(seed, name, row) * F.lit(plan.sigma) * F.lit(NOISE_SHARE)
+        return F.bround(number, 0) if plan.whole else number
+    if plan.rule == "time":
+        jitter = F.floor(uniform(seed, name, row, "jitter") * JITTER_SECONDS)
+        return F.timestamp_micros(value + jitter.cast("bigint") * 1_000_000)
+    return value

@@ -34,7 +34,7 @@ from ..operators.validate import ACCEPTED, ERRORS, QUARANTINED, STATUS, annotate
 from ..session import prepare, run_folder
 from ..sources.files import write_jsonl
 from ..sources.sinks import BatchSink, append_quarantine
-from ..sources.state import StateStore
+from ..sources.state import StateStore, instant
 from ..sources.tables import path_exists, read_table
 from ..specs import DELETE, INSERT, SCHEMA_VERSION, UPDATE, Contract
 
@@ -207,13 +207,10 @@ def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw vitals rows a watermark run would read: strictly after the stored watermark."""
     prepare(spark)
     store_rows = read_table(spark, data_dir, "resume_state")
-    wm = (latest_state(store_rows).where(F.col("job_id") == "job_timestamp_cdc_vitals")
-          .select(F.unix_micros("last_watermark").alias("wm")).collect())
-    raw = read_table(spark, data_dir, "vitals_stream")
-    if not wm or wm[0]["wm"] is None:
-        return raw
-    ts = parse_timestamp(F.col("source_timestamp"))
-    return raw.where(ts > F.timestamp_micros(F.lit(wm[0]["wm"])))
+    point = (latest_state(store_rows).where(F.col("job_id") == "job_timestamp_cdc_vitals")
+             .select(F.unix_micros("last_watermark").alias("wm")).first())
+    return after_mark(read_table(spark, data_dir, "vitals_stream"), "source_timestamp",
+                      instant(point["wm"] if point else None), include_unparsed_on_first_run=True)
 
 
 def timestamp_cdc_increments(spark: SparkSession, data_dir: str) -> DataFrame:

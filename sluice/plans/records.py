@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from ..catalog import CONTRACTS, LABS, SOURCE_TABLES, VITALS
 from ..functions.parse import parse_double, parse_timestamp
+from ..functions.render import struct_json_text
 from ..functions.text import trim_ws
-from ..operators.cdc import normalize_operation, with_image_errors
+from ..operators.cdc import normalize_operation, parsed_time, with_image_errors
 from ..operators.clean import auto_coerce
+from ..operators.ordering import with_neighbours
 from ..operators.validate import ACCEPTED, ERRORS, STATUS, annotate, error_rows
 from ..session import prepare, run_folder
 from ..sources.files import write_csv
@@ -80,6 +82,47 @@ def current_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
         checked.unpersist()
 
 
+# ---------------------------------------------------------------- versions
+
+def record_versions(spark: SparkSession, data_dir: str, source_id: str) -> DataFrame:
+    """The accepted versions of a source's records: source_id, record_id, valid_from and the row as ``image``.
+
+    Versions are told apart by the instant of ``last_updated_at``.  Of
+    several rows for one version the one with the greatest text there, then
+    the greatest raw key, counts.
+    """
+    contract = STRICT_LABS if source_id == "lab_results" else CONTRACTS[source_id]
+    key = contract.primary_key[0]
+    # in a struct the raw texts pass cleaning untouched
+    raw = read_table(spark, data_dir, SOURCE_TABLES[source_id]).withColumn("raw_texts", F.struct("last_updated_at", key))
+    rows = annotate(raw, contract).where(F.col(STATUS) == ACCEPTED)
+    image = F.struct(*contract.columns)
+    return (rows.groupBy(F.col(key).alias("record_id"), parsed_time(rows, "last_updated_at").alias("valid_from"))
+            .agg(F.max(F.struct("raw_texts", image.alias("image")))["image"].alias("image"))
+            .select(F.lit(source_id).alias("source_id"), "record_id", "valid_from", "image"))
+
+
+def with_history(versions: DataFrame) -> DataFrame:
+    """Versions with the time they were replaced, their operation, images as JSON and what changed."""
+    linked = with_neighbours(versions, ["source_id", "record_id"], ["valid_from"], before="older", after="newer")
+    image = versions.schema["image"].dataType
+    old, new = F.col("older.image"), F.col("image")
+    changed = [F.when(~old[c].eqNullSafe(new[c]), F.lit(c)) for c in image.names if c != "last_updated_at"]
+    first = F.col("older").isNull()
+    return linked.select(
+        "source_id", "record_id", "valid_from", F.col("newer.valid_from").alias("valid_to"),
+        F.when(first, INSERT).otherwise(UPDATE).alias("operation"),
+        struct_json_text(old, image).alias("before"), struct_json_text(new, image).alias("after"),
+        F.when(first, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*changed))).alias("changed_columns"))
+
+
+def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted version of encounters and lab results: when it held and what it changed."""
+    prepare(spark)
+    encounters, labs = (with_history(record_versions(spark, data_dir, s)) for s in ("encounter_master", "lab_results"))
+    return _published(encounters.unionByName(labs), f"{run_folder(spark, 'version_history')}/versions")
+
+
 # ---------------------------------------------------------------- hospital stays
 
 def encounter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,3 +295,27 @@ SELECT record_id AS event_id, {clean_select(VITALS, _OTHER_VITALS, 'after.')}, l
 UNION ALL
 SELECT {', '.join(VITALS.columns)}, NULL FROM start WHERE event_id NOT IN (SELECT record_id FROM last)
 """
+
+_VERSION_SOURCES = {
+    "encounter_master": _accepted_sql("encounter_master", ", last_updated_at AS text, encounter_id AS raw_key"),
+    "lab_results": f"(SELECT *, last_updated_at AS text, lab_result_id AS raw_key FROM {_accepted_sql('lab_results')} "
+                   f"WHERE {to_ts('result_timestamp')} IS NOT NULL)",
+}
+
+
+def _history_sql(source_id: str) -> str:
+    contract = CONTRACTS[source_id]
+    instant = "last_updated_at" if contract.coerces else to_ts("last_updated_at")
+    changed = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END"
+                        for c in contract.columns if c != "last_updated_at")
+    return f"""
+SELECT '{source_id}' AS source_id, {contract.primary_key[0]} AS record_id, valid_from, lead(valid_from) OVER w AS valid_to,
+       CASE WHEN row_number() OVER w = 1 THEN 'INSERT' ELSE 'UPDATE' END AS operation,
+       CASE WHEN row_number() OVER w = 1 THEN [] ELSE list_filter([{changed}], lambda c: c IS NOT NULL) END AS changed_columns
+FROM (SELECT *, {instant} AS valid_from FROM {_VERSION_SOURCES[source_id]} WHERE {instant} IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY {contract.primary_key[0]}, valid_from ORDER BY text DESC, raw_key DESC) = 1)
+WINDOW w AS (PARTITION BY {contract.primary_key[0]} ORDER BY valid_from)"""
+
+
+#: All columns of the version history but the images.
+VERSION_HISTORY_SQL = " UNION ALL ".join(f"SELECT * FROM ({_history_sql(s)})" for s in _VERSION_SOURCES)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
 from ..catalog import CONTRACTS, SOURCE_TABLES
-from ..functions.parse import as_timestamp, parse_double
+from ..functions.literals import rows_frame
+from ..functions.parse import as_timestamp, parse_double, parse_timestamp
 from ..operators.profile import (column_stats, value_counts, infer_column_kind as kinds_of, is_time_column,
                                  profile_columns as exact_profile, profile_columns_approx as approx_profile,
                                  profile_numeric as numeric_profile, profile_top_values as top_values)
-from ..operators.similarity import OTHER, REAL, histograms, kl_divergence as kl_of, tag
+from ..operators.similarity import MIN_VALUES, OTHER, REAL, histograms, kl_divergence as kl_of, tag
 from ..operators.synth import key_format, synth_keys as make_keys, synth_table as make_table
 from ..session import prepare, run_folder
 from ..sources.files import write_jsonl
@@ -112,11 +113,11 @@ def synth_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthesize_source(spark: SparkSession, data_dir: str, source_id: str, folder: str | None = None,
-                      stats: DataFrame | None = None) -> DataFrame:
+                      stats: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Synthesize a source twice its size; written to ``folder`` when given and read back."""
     contract = CONTRACTS[source_id]
     df = _raw(spark, data_dir, SOURCE_TABLES[source_id])
-    synth = make_table(df, contract.primary_key, MULTIPLIER, SEED, stats=stats)
+    synth = make_table(df, contract.primary_key, MULTIPLIER, SEED, stats=stats, counts=counts)
     if folder is None:
         return synth
     synth.write.mode("overwrite").parquet(folder)
@@ -145,6 +146,14 @@ def numeric_samples(df: DataFrame, side: str, columns=None) -> DataFrame:
     return tag(df, side, exprs)
 
 
+def counted_samples(df: DataFrame, counts: DataFrame, side: str, columns) -> DataFrame:
+    """As :func:`numeric_samples` of a text table, from its value counts: each distinct value once, with ``n``."""
+    times = F.col("column_name").isin([c for c in columns if is_time_column(df, c)])
+    x = F.when(times, F.unix_micros(parse_timestamp(F.col("value"))) / F.lit(1e6)).otherwise(parse_double(F.col("value")))
+    return (counts.where(F.col("column_name").isin(list(columns)))
+            .select("column_name", F.lit(side).alias("side"), x.alias("x"), "n").where("x is not null"))
+
+
 def _feed_measures(spark, data_dir) -> DataFrame:
     audit = _raw(spark, data_dir, "vitals_trigger_audit")
     return audit.where(F.col("after").isNotNull()).select(
@@ -184,13 +193,17 @@ def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "column_name", F.col("numeric_count").alias("value_count"), "mean", "stddev_pop", "min", "max"),
             f"{base}/profile/numeric")
         write_jsonl(top_values(raw, kinds=stats, counts=pairs), f"{base}/profile/top_values")
-        pairs.unpersist()
         real_rows = int(stats.first()["row_count"]) if raw.columns else 0
-        synth = synthesize_source(spark, data_dir, source_id, f"{base}/synthetic", stats=stats)
+        synth = synthesize_source(spark, data_dir, source_id, f"{base}/synthetic", stats=stats, counts=pairs)
+        # only columns with numbers or times can be scored
+        numbers = [r["column_name"] for r in stats.where(F.col("numeric_count") >= MIN_VALUES).select("column_name").collect()]
+        shared = [c for c in raw.columns if c in numbers or is_time_column(raw, c)]
+        samples = counted_samples(raw, pairs, REAL, shared).unionByName(
+            numeric_samples(synth, OTHER, shared).withColumn("n", F.lit(1).cast("bigint")))
+        scored = kl_of(samples).where((F.col("real_count") >= MIN_VALUES) & (F.col("other_count") >= MIN_VALUES))
+        scored = rows_frame(spark, scored.collect(), scored.schema)  # one row per column
+        pairs.unpersist()
         stats.unpersist()
-        shared = [c for c in raw.columns if c in synth.columns]
-        samples = numeric_samples(raw, REAL, shared).unionByName(numeric_samples(synth, OTHER, shared))
-        scored = kl_of(samples).where((F.col("real_count") >= 10) & (F.col("other_count") >= 10))
         return scored.select(F.lit(source_id).alias("source_id"), "column_name",
                              F.lit(real_rows).cast("bigint").alias("real_rows"),
                              F.lit(real_rows * MULTIPLIER).cast("bigint").alias("synth_rows"), "kl")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.catalog import VITALS
-from sluice.operators.cdc import change_images, latest_state
+from sluice.operators.cdc import change_images, incremental_filter, latest_state
 from sluice.plans.capture import (TRIGGER_FEED, CaptureWorkspace, feed_capture, read_events, timestamp_capture,
                                   trigger_cdc_vitals)
 from sluice.sources.state import StateStore
@@ -39,6 +39,30 @@ def test_change_images_by_operation(spark):
     assert deleted["before"]["heart_rate"] is None
 
 
+def test_updates_show_the_last_earlier_version(spark):
+    rows = [("a", 1, 1, "INSERT", "v1"), ("a", 1, 3, "UPDATE", "v3"), ("a", 1, 2, "update ", "v2"), ("a", 2, 9, "UPDATE", "w"),
+            ("a", 1, 4, "DELETE", "v3"), ("a", 1, 5, "UPDATE", "v5"), ("a", None, 1, "INSERT", "n1"), ("a", None, 2, "UPDATE", "n2")]
+    df = spark.createDataFrame(rows, "site string, number int, at int, operation string, value string").repartition(3)
+    got = {(r["site"], r["number"], r["after"]["at"]): r["before"] and r["before"]["value"]
+           for r in change_images(df, ["site", "number"], "operation", as_json=False, version_order=["at"]).collect() if r["after"]}
+    # nothing is known before ("a", 2), nor after the deletion
+    assert got == {("a", 1, 1): None, ("a", 1, 2): "v1", ("a", 1, 3): "v2", ("a", 2, 9): "w", ("a", 1, 5): "v5",
+                   ("a", None, 1): None, ("a", None, 2): "n1"}
+
+
+def test_filter_on_text_times_reaches_the_scan(spark):
+    mark = dt.datetime(2024, 3, 2, 0, 10, tzinfo=dt.timezone.utc)
+    late = ["2024-03-02T00:10:00.000001Z", "2024-03-02 00:11:00", " \t2024-03-05T00:00:00Z", "\xa02024-03-05T00:00:00Z",
+            "2024-03-01T19:30:00-05:00", "2024-03-01T06:10:01-18:00", "2031-01-01T00:00:00+00:00"]
+    early = ["2024-03-02T00:10:00Z", "2024-03-02T05:00:00+05:00", "2023-12-31 23:59:59", " 2024-01-01T00:00:00Z", "2025/99/99 25:61:61", "", None]
+    path = tempfile.mkdtemp(prefix="sluice-times-") + "/times"
+    spark.createDataFrame([(t,) for t in late + early], "at string").write.parquet(path)
+    found = incremental_filter(spark.read.parquet(path), "at", mark)
+    assert sorted(r["at"] for r in found.collect()) == sorted(late)
+    pushed = found._jdf.queryExecution().executedPlan().toString().split("PushedFilters: ")[1]
+    assert "GreaterThanOrEqual(at,2024-03-01)" in pushed
+
+
 def test_unknown_operation_fails(spark):
     df = _vitals(spark, [_vitals_row(1, "2024-01-01T00:00:00+00:00", "MERGE")])
     with pytest.raises(Exception):
