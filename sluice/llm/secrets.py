@@ -29,8 +29,9 @@ FORMS = (
 WINDOW = 20
 
 #: Words joined by signs, and words joined by their capitals, are no secrets.
-WORDS = r"^[-_/=]*[A-Za-z]+([-_/][A-Za-z]+)*([-_/][0-9]{1,8})*[-_/=]*$"
-CAMEL = r"^[A-Z]?[a-z]{2,}([A-Z][a-z]{2,})+$"
+#: Possessive repeats take strings of any length without recursion.
+WORDS = r"^[-_/=]*+[A-Za-z]++(?:[-_/][A-Za-z]++)*+(?:[-_/][0-9]{1,8}+)*+[-_/=]*+$"
+CAMEL = r"^[A-Z]?[a-z]{2,}+(?:[A-Z][a-z]{2,}+)++$"
 
 #: Character classes: pattern of a candidate, what it must contain, and the least entropy of its densest window in bits.
 #: What an earlier class has found is not looked at again.
@@ -55,13 +56,34 @@ ALLOWED = ("abcdefghijklmnopqrstuvwxyz", "qwertyuiopasdfghjklzxcvbnm", "placehol
 MARK = "\u0001"
 MASK = "[secret]"
 
-_SPANS = "array<struct<start:int,end:int,value:string>>"
+#: Items that are gathered before they join the others; growing one long array by single items copies it each time.
+CHUNK = 256
+
+#: Code points of a text that are cut out together.
+BLOCK = 512
+
+_SPAN = "struct<start:int,end:int,value:string>"
 
 
 def _literal(text: str) -> str:
     return "r'" + text + "'" if "'" not in text else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def running(items: Column, start: Column, step, result, kind: str) -> Column:
+    """For each item in turn ``result(state, item)``, of SQL type ``kind``; ``step`` gives the next state."""
+    last = F.greatest(F.lit(0), F.floor((F.size(items) - 1) / CHUNK).cast("int"))
+    chunks = F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(items, n * CHUNK + 1, CHUNK))
+    none = lambda of: F.array().cast(f"array<{of}>")
+
+    def add_chunk(a: Column, chunk: Column) -> Column:
+        add = lambda b, x: F.struct(step(b["at"], x).alias("at"), F.array_append(b["found"], result(b["at"], x)).alias("found"))
+        return F.aggregate(chunk, F.struct(a["at"].alias("at"), none(kind).alias("found")), add, lambda b: F.struct(
+            b["at"].alias("at"), F.array_append(a["found"], b["found"]).alias("found")))
+
+    return F.aggregate(chunks, F.struct(start.alias("at"), none(f"array<{kind}>").alias("found")), add_chunk,
+                       lambda a: F.flatten(a["found"]))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches in ``text`` as (start, end, value), in code points, end exclusive.
 
@@ -70,48 +92,64 @@ def matches(text: Column, pattern: str) -> Column:
     """
     marked = F.split(F.regexp_replace(F.replace(text, F.lit(MARK), F.lit("\u0002")),
                                       F.lit(pattern), F.lit(f"{MARK}$0{MARK}")), MARK)
-    empty = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(_SPANS).alias("found"))
+    end = lambda at, piece: at + F.length(piece)
+    pieces = running(marked, F.lit(0), end, lambda at, piece: F.struct(
+        at.alias("start"), end(at, piece).alias("end"), piece.alias("value")), _SPAN)
+    return F.filter(pieces, lambda piece, n: n % 2 == 1)
 
-    def step(a: Column, piece: Column) -> Column:
-        end = a["at"] + F.length(piece)
-        span = F.struct(a["at"].alias("start"), end.alias("end"), piece.alias("value"))
-        return F.struct(end.alias("at"), (~a["inside"]).alias("inside"),
-                        F.when(a["inside"], F.array_append(a["found"], span)).otherwise(a["found"]).alias("found"))
 
-    return F.aggregate(marked, empty, step, lambda a: a["found"])
+def replaced(text: Column, spans: Column, filling) -> Column:
+    """The text with ``filling(start, end, new)`` in place of each span, given by start.
+
+    Of spans that overlap, each later one only covers what is left of it, and
+    ``new`` is false.
+    """
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def fill(blocks: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            near = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+            return F.substring(F.array_join(near, ""), start - first * BLOCK + 1, F.greatest(end - start, F.lit(0)))
+
+        pieces = running(spans, F.lit(0), lambda at, s: F.greatest(at, s["end"]), lambda at, s: F.concat(
+            part(at, F.greatest(at, s["start"])),
+            filling(F.greatest(at, s["start"]), F.greatest(at, s["end"]), s["start"] >= at)), "string")
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(pieces, ""), part(last, F.length(text)))
+
+    return F.when(F.size(spans) > 0, F.transform(F.array(blocks), fill)[0]).otherwise(text)
 
 
 def densest_window(value: str = "value", window: int = WINDOW) -> str:
     """SQL for the greatest Shannon entropy, in bits, of any ``window`` characters in a row.
 
     With counts c, a window has entropy log2(window) - sum(c log2 c) / window.
-    The sum changes only by the counts of the character that enters and the
-    one that leaves.
+    Characters enter and leave the window in turn.  Each changes one count
+    and the sum by that count's part.  The counts are kept as the characters of
+    a string, one for each ASCII character from "+" to "z".
     """
     weight = lambda c: f"if({c} > 1, {c} * log2({c}), 0D)"
-    inside = f"slice(w.chars, greatest(i - {window}, 1), least(i - 1, {window}))"
-    entered = f"size(filter({inside}, x -> x = w.chars[i - 1]))"
-    left = (f"(size(filter({inside}, x -> x = w.chars[i - {window + 1}])) "
-            f"+ int(w.chars[i - 1] = w.chars[i - {window + 1}]))")
-    grown = f"w.sum + {weight(f'({entered} + 1)')} - {weight(entered)}"
-    moved = f"if(i > {window}, {grown} - {weight(left)} + {weight(f'({left} - 1)')}, {grown})"
+    # step 2i - 1 lets character i in; step 2i lets the one out that stands ``window`` before it
+    at = f"codes[if(n % 2 = 1, n div 2, n div 2 - {window} - 1)]"
+    count = f"(ascii(substring(w.counts, {at}, 1)) - 48)"
+    changed = f"({count} + if(n % 2 = 1, 1, -1))"
+    full = f"n % 2 = 0 and n >= {2 * window}"
+    total = f"(w.sum + {weight(changed)} - {weight(count)})"
+    moved = (f"named_struct('counts', overlay(w.counts placing char({changed} + 48) from {at}), 'sum', {total}, "
+             f"'least', if({full}, least(w.least, {total}), w.least))")
+    still = f"named_struct('counts', w.counts, 'sum', w.sum, 'least', if({full}, least(w.least, w.sum), w.least))"
     # the sum of a full window is least where the entropy is greatest
-    return (f"aggregate(sequence(1, length({value})), "
-            f"named_struct('chars', regexp_extract_all({value}, '.', 0), 'sum', 0D, 'least', 1e9D), "
-            f"(w, i) -> transform(array({moved}), s -> named_struct('chars', w.chars, 'sum', s, "
-            f"'least', if(i >= {window}, least(w.least, s), w.least)))[0], "
-            f"w -> log2({window}) - w.least / {window})")
-
-
-def remainder(run: str = "r") -> str:
-    """SQL for the value of a run with all known forms and allow-listed parts in it turned to spaces."""
-    cut = (f"aggregate(filter(known, k -> k.start < {run}.end and {run}.start < k.end), {run}.value, (v, k) -> concat("
-           f"substring(v, 1, greatest(k.start - {run}.start, 0)), "
-           f"repeat(' ', least(k.end, {run}.end) - greatest(k.start, {run}.start)), "
-           f"substring(v, least(k.end, {run}.end) - {run}.start + 1)))")
+    return (f"transform(array(transform(regexp_extract_all({value}, '.', 0), c -> ascii(c) - 42)), codes -> "
+            f"aggregate(sequence(1, 2 * size(codes)), named_struct('counts', repeat('0', 80), 'sum', 0D, 'least', 1e9D), "
+            f"(w, n) -> if(n % 2 = 0 and n <= {2 * window}, {still}, {moved}), w -> log2({window}) - w.least / {window}))[0]")
+
+
+def without_allowed(value: str) -> str:
+    """SQL for a string with all allow-listed parts in it turned to spaces."""
     for word in ALLOWED:
-        cut = f"regexp_replace({cut}, '(?i){word}', '{' ' * len(word)}')"
-    return cut
+        value = f"regexp_replace({value}, '(?i){word}', '{' ' * len(word)}')"
+    return value
 
 
 def find(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -127,43 +165,34 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
                         F.coalesce(quoted(text).cast("string"), F.lit("")).alias("text"))
     for kind, pattern, _ in FORMS:
         found = found.withColumn(kind, matches(F.col("text"), pattern))
-    found = found.withColumn("runs", matches(F.col("text"), RUN))
     known = []
     for rank, (kind, pattern, rule) in enumerate(FORMS):
         passing = f"filter({kind}, m -> {rule.replace('value', 'm.value').replace(chr(114) + chr(39) + '{pattern}' + chr(39), _literal(pattern))})"
         known.append(f"transform({passing}, m -> struct(m.start as start, {rank} as rank, m.end as end, '{kind}' as kind))")
-    found = found.withColumn("known", F.expr(f"concat({', '.join(known)})"))
-    found = found.withColumn("runs", F.expr(f"transform(runs, r -> struct(r.start as start, {remainder()} as value))"))
+    found = found.withColumn("known", F.expr(f"array_sort(concat({', '.join(known)}))"))
+    found = found.withColumn("rest", replaced(F.col("text"), F.col("known"), lambda start, end, new: F.repeat(F.lit(" "), end - start)))
+    found = found.withColumn("runs", matches(F.col("rest"), RUN))
+    found = found.withColumn("runs", F.expr(f"transform(runs, r -> struct(r.start as start, {without_allowed('r.value')} as value))"))
     dense: list[str] = []
     for name, pattern, rule, least in CLASSES:
-        placed = lambda r: F.transform(matches(r["value"], pattern), lambda m: F.struct(
-            (r["start"] + m["start"]).alias("start"), (r["start"] + m["end"]).alias("end"), m["value"].alias("value")))
-        found = found.withColumn(name, F.flatten(F.transform("runs", placed)))
+        # for each run its own matches, so that these are only compared with those of earlier classes in the same run
+        found = found.withColumn(name, F.transform("runs", lambda r: matches(r["value"], pattern)))
         rule = rule.replace("value", "m.value")
-        new = "".join(f" and not exists({d}, k -> k.start < m.end and m.start < k.end)" for d in dense)
+        new = "".join(f" and not exists({d}[i], k -> k.start < m.end and m.start < k.end)" for d in dense)
         found = found.withColumn(name, F.expr(
-            f"filter({name}, m -> {rule} and not m.value rlike {_literal(CAMEL)}{new} "
-            f"and {densest_window('m.value')} >= {least})"))
+            f"transform({name}, (own, i) -> filter(own, m -> {rule} and not m.value rlike {_literal(CAMEL)}{new} "
+            f"and {densest_window('m.value')} >= {least}))"))
         dense.append(name)
-    other = (f"transform(concat({', '.join(dense)}), "
-             f"m -> struct(m.start as start, {len(FORMS)} as rank, m.end as end, 'entropy' as kind))")
+    other = "concat(" + ", ".join(
+        f"flatten(transform({d}, (own, i) -> transform(own, m -> struct(runs[i].start + m.start as start, {len(FORMS)} as rank, "
+        f"runs[i].start + m.end as end, 'entropy' as kind))))" for d in dense) + ")"
     spans = F.expr(f"transform(array_sort(array_distinct(concat(known, {other}))), s -> struct(s.start, s.end, s.kind))")
     return found.select(*[F.col(f"own_{i}").alias(c) for i, c in enumerate(kept)], spans.alias("spans"))
 
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with each secret replaced by ``MASK``; overlapping secrets get one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(a: Column, s: Column) -> Column:
-        before = F.substring(text, a["at"] + 1, s["start"] - a["at"])
-        return F.struct(F.greatest(a["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= a["at"], F.concat(a["parts"], F.array(before, F.lit(MASK))))
-                        .otherwise(a["parts"]).alias("parts"))
-
-    joined = F.aggregate(spans, start, step, lambda a: F.concat(
-        F.array_join(a["parts"], ""), F.substring(text, a["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    return replaced(text, spans, lambda start, end, new: F.when(new, MASK).otherwise(""))
 
 
 def mask(docs: DataFrame, text: str = "text") -> DataFrame:
