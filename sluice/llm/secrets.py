@@ -62,26 +62,31 @@ CHUNK = 256
 #: Code points of a text that are cut out together.
 BLOCK = 512
 
-_SPAN = "struct<start:int,end:int,value:string>"
 
 
 def _literal(text: str) -> str:
     return "r'" + text + "'" if "'" not in text else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def running(items: Column, start: Column, step, result, kind: str) -> Column:
-    """For each item in turn ``result(state, item)``, of SQL type ``kind``; ``step`` gives the next state."""
-    last = F.greatest(F.lit(0), F.floor((F.size(items) - 1) / CHUNK).cast("int"))
-    chunks = F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(items, n * CHUNK + 1, CHUNK))
-    none = lambda of: F.array().cast(f"array<{of}>")
+def bound(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
-    def add_chunk(a: Column, chunk: Column) -> Column:
-        add = lambda b, x: F.struct(step(b["at"], x).alias("at"), F.array_append(b["found"], result(b["at"], x)).alias("found"))
-        return F.aggregate(chunk, F.struct(a["at"].alias("at"), none(kind).alias("found")), add, lambda b: F.struct(
-            b["at"].alias("at"), F.array_append(a["found"], b["found"]).alias("found")))
 
-    return F.aggregate(chunks, F.struct(start.alias("at"), none(f"array<{kind}>").alias("found")), add_chunk,
-                       lambda a: F.flatten(a["found"]))
+def running(numbers: Column, join) -> Column:
+    """For each number what ``join`` (a sum or maximum) makes of all before it, from 0."""
+    before = lambda own, start: F.aggregate(own, F.array(start), lambda a, x: F.array_append(a, join(F.element_at(a, -1), x)))
+
+    def in_chunks(numbers: Column) -> Column:
+        last = F.greatest(F.lit(0), F.floor((F.size(numbers) - 1) / CHUNK).cast("int"))
+        return F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(numbers, n * CHUNK + 1, CHUNK))
+
+    def joined(chunks: Column) -> Column:
+        whole = F.transform(chunks, lambda c: F.aggregate(c, F.lit(0), join))
+        return bound(before(whole, F.lit(0)), lambda starts: F.flatten(F.transform(
+            chunks, lambda c, n: F.slice(before(c, F.get(starts, n)), F.lit(1), F.size(c)))))
+
+    return bound(bound(numbers, in_chunks), joined)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -92,10 +97,14 @@ def matches(text: Column, pattern: str) -> Column:
     """
     marked = F.split(F.regexp_replace(F.replace(text, F.lit(MARK), F.lit("\u0002")),
                                       F.lit(pattern), F.lit(f"{MARK}$0{MARK}")), MARK)
-    end = lambda at, piece: at + F.length(piece)
-    pieces = running(marked, F.lit(0), end, lambda at, piece: F.struct(
-        at.alias("start"), end(at, piece).alias("end"), piece.alias("value")), _SPAN)
-    return F.filter(pieces, lambda piece, n: n % 2 == 1)
+
+    def placed(pieces: Column) -> Column:
+        starts = running(F.transform(pieces, F.length), lambda a, x: a + x)
+        return bound(starts, lambda starts: F.filter(F.transform(pieces, lambda piece, n: F.struct(
+            F.get(starts, n).alias("start"), (F.get(starts, n) + F.length(piece)).alias("end"), piece.alias("value"))),
+            lambda piece, n: n % 2 == 1))
+
+    return bound(marked, placed)
 
 
 def replaced(text: Column, spans: Column, filling) -> Column:
@@ -104,21 +113,25 @@ def replaced(text: Column, spans: Column, filling) -> Column:
     Of spans that overlap, each later one only covers what is left of it, and
     ``new`` is false.
     """
-    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
-
-    def fill(blocks: Column) -> Column:
+    def fill(blocks: Column, ends: Column) -> Column:
         def part(start: Column, end: Column) -> Column:
             first = F.floor(start / BLOCK).cast("int")
             near = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
             return F.substring(F.array_join(near, ""), start - first * BLOCK + 1, F.greatest(end - start, F.lit(0)))
 
-        pieces = running(spans, F.lit(0), lambda at, s: F.greatest(at, s["end"]), lambda at, s: F.concat(
-            part(at, F.greatest(at, s["start"])),
-            filling(F.greatest(at, s["start"]), F.greatest(at, s["end"]), s["start"] >= at)), "string")
+        def piece(span: Column, n: Column) -> Column:
+            at = F.get(ends, n)
+            start = F.greatest(at, span["start"])
+            return F.concat(part(at, start), filling(start, F.greatest(at, span["end"]), span["start"] >= at))
+
         last = F.array_max(F.transform(spans, lambda s: s["end"]))
-        return F.concat(F.array_join(pieces, ""), part(last, F.length(text)))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), part(last, F.length(text)))
 
-    return F.when(F.size(spans) > 0, F.transform(F.array(blocks), fill)[0]).otherwise(text)
+    # short blocks, because cutting a piece out of a long string reads all before it
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    ends = running(F.transform(spans, lambda s: s["end"]), lambda a, x: F.greatest(a, x))
+    filled = bound(blocks, lambda blocks: bound(ends, lambda ends: fill(blocks, ends)))
+    return F.when(F.size(spans) > 0, filled).otherwise(text)
 
 
 def densest_window(value: str = "value", window: int = WINDOW) -> str:
@@ -186,7 +199,7 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     other = "concat(" + ", ".join(
         f"flatten(transform({d}, (own, i) -> transform(own, m -> struct(runs[i].start + m.start as start, {len(FORMS)} as rank, "
         f"runs[i].start + m.end as end, 'entropy' as kind))))" for d in dense) + ")"
-    spans = F.expr(f"transform(array_sort(array_distinct(concat(known, {other}))), s -> struct(s.start, s.end, s.kind))")
+    spans = F.expr(f"transform(array_sort(concat(known, {other})), s -> struct(s.start, s.end, s.kind))")
     return found.select(*[F.col(f"own_{i}").alias(c) for i, c in enumerate(kept)], spans.alias("spans"))
 
 
