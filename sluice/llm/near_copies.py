@@ -146,16 +146,16 @@ def together(linked: np.ndarray) -> np.ndarray:
         label = new
 
 
-def verified(members: DataFrame, percent: int) -> DataFrame:
+def verified(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links within groups: per document one that it belongs with (``first``) and its number of ``links``.
 
     Groups are dealt into blocks by hash.  Each two blocks of a group meet
     in one task; small groups share tasks.
     """
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    tasks = max(1, members.count() // BLOCK)
-    dealt = (members.join(sizes.select("group", blocks.alias("blocks")), "group")
+    tasks = max(1, groups.count() // BLOCK)
+    dealt = (sets.join(groups.join(sizes.select("group", blocks.alias("blocks")), "group"), "doc")
              .withColumn("block", F.pmod(F.xxhash64("doc", F.lit("block")), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("task", F.when(F.col("blocks") > 1, F.xxhash64("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(tasks))))
@@ -201,9 +201,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int
     length = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1 + F.floor(F.col("n_shingles") / 20)
     length = F.least(length, F.col("n_shingles")).cast("int")
     downwards = whole.withColumn("grams", F.slice("grams", F.size("grams") - length + 1, length))
-    whole = keep(whole.join(passing(downwards, percent), "doc", "left_semi"), "ngram-sets")
-    members = keep(whole.join(grouped(whole, percent), "doc"), "group-members")
-    links = keep(verified(members, percent), "links")
+    # the sets are written once; from here on only ids and groups are, and the sets are read as they stand
+    left = keep(passing(downwards, percent), "candidates")
+    groups = keep(grouped(whole.join(left, "doc", "left_semi"), percent), "groups")
+    links = keep(verified(whole, groups, percent), "links")
     found = components(links, "doc", "first")
     number = links.groupBy("doc").agg(F.sum("links").alias("n_links"))
     texts = (sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc").alias("doc"))
