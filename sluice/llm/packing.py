@@ -29,6 +29,9 @@ END_ID = 2
 EFFORT = 4000
 WIDTH = 12
 
+#: Most counts (of one task and length) that go to every task; more are joined by a shuffle.
+SENT_COUNTS = 1_000_000
+
 
 def fillings(counts: np.ndarray, room: int, width: int = WIDTH) -> list[tuple[int, tuple[int, ...]]]:
     """Undominated ways to fill ``room`` from the lengths in stock, as (waste, lengths), least waste first.
@@ -166,30 +169,52 @@ def places(patterns: list[tuple[int, tuple[int, ...]]]) -> dict[int, np.ndarray]
     return {length: np.array(own, np.int64) for length, own in rows.items()}
 
 
+def numbered(pieces: DataFrame, length: str, capacity: int) -> DataFrame:
+    """Add to each piece its task (``__block``), its ``__length``, and how many of that length the task had before (``__at``)."""
+    plain = pieces.withColumn("__length", F.coalesce(quoted(length).cast("int"), F.lit(0)))
+
+    def number(batches):
+        from pyspark import TaskContext
+        task = TaskContext.get().partitionId()
+        seen = np.zeros(capacity + 2, np.int64)
+        for batch in batches:
+            lengths = np.clip(batch.column("__length").to_numpy(), 0, capacity + 1)
+            order = np.argsort(lengths, kind="stable")
+            ordered = lengths[order]
+            at = np.empty(len(lengths), np.int64)
+            at[order] = seen[ordered] + np.arange(len(lengths)) - np.searchsorted(ordered, ordered)
+            seen += np.bincount(lengths, minlength=capacity + 2)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(lengths), task, np.int32)), pa.array(at)],
+                                             names=[*batch.schema.names, "__block", "__at"])
+
+    return plain.mapInArrow(number, T.StructType([*plain.schema.fields, T.StructField("__block", T.IntegerType()),
+                                                  T.StructField("__at", T.LongType())]))
+
+
 def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
     Places in a sequence follow each other without gaps.  Equal rows get
     places of their own.  A column of the input named like an output gives
     way to it.  An empty table stays empty.
+
+    The pieces are written once, numbered by length within each task; after
+    that only the counts of each task and length are joined to them.
     """
     carried = without(pieces, "sequence_id", "offset")
-    stored = keep(pieces.select(*[quoted(c) for c in carried], F.monotonically_increasing_id().alias("__row")), "pieces")
-    rows = stored.withColumn("__block", F.shiftright("__row", 33))
-    size = quoted(length).cast("int")
-    groups = rows.groupBy("__block", size.alias("__length")).agg(F.count(F.lit(1)).alias("__n"))
+    stored = keep(numbered(pieces.select(*[quoted(c) for c in carried]), length, capacity), "pieces")
+    groups = keep(stored.groupBy("__block", "__length").agg(F.count(F.lit(1)).alias("__n")), "piece-counts")
     # one row for each length, at most ``capacity``
     histogram = {r["__length"]: r["__n"] for r in groups.groupBy("__length").agg(F.sum("__n").alias("__n")).collect()}
-    if any(n is None or not 1 <= n <= capacity for n in histogram):
+    if any(not 1 <= n <= capacity for n in histogram):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
     table = places(plan(histogram, capacity))
     before = Window.partitionBy("__length").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     bases = groups.select("__block", "__length", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__base"))
-    # a length may hold many of the rows; its rows of one block are never more than a task wrote
-    within = Window.partitionBy("__block", "__length").orderBy("__row")
-    numbered = (rows.withColumn("__length", size).withColumn("__at", F.row_number().over(within) - 1)
-                .join(bases, ["__block", "__length"])
-                .select(*[quoted(c) for c in carried], "__length", (F.col("__base") + F.col("__at")).alias("__number")))
+    if groups.count() <= SENT_COUNTS:
+        bases = F.broadcast(bases)  # so the pieces stay where they are
+    numbers = stored.join(bases, ["__block", "__length"]).select(
+        *[quoted(c) for c in carried], "__length", (F.col("__base") + F.col("__at")).alias("__number"))
     schema = T.StructType([stored.schema[c] for c in carried]
                           + [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
@@ -207,7 +232,7 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) ->
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(carried))]
                                              + [pa.array(sequence), pa.array(offset)], names=schema.names)
 
-    return numbered.mapInArrow(place, schema)
+    return numbers.mapInArrow(place, schema)
 
 
 def cut(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = CAPACITY, end_id: int = END_ID,
