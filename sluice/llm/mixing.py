@@ -9,6 +9,8 @@ seeded draw of whole documents.  Everything is a DataFrame expression.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -116,7 +118,8 @@ def mix(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_i
     joined = own.join(plan(narrow, weights, share, most), F.col("from").eqNullSafe(F.col("source")))
     kept = {c.lower() for c in without(docs, "size", "source_size", "target", "times")}
     return joined.select(*[F.col(f"own_{i}").alias(c) for i, c in enumerate(docs.columns) if c.lower() in kept],
-                         "size", "source_size", "target", (F.col("whole") + _taken(F.col("draw")).cast("int")).alias("times"))
+                         "size", "source_size", "target", F.least(F.col("whole") + _taken(F.col("draw")).cast("int"), F.lit(math.ceil(most)))
+                         .alias("times"))
 
 
 def mixed_documents(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -188,8 +188,12 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", carried: li
     """The ``carried`` columns with ``score`` (0 to 1) and ``predicted`` (1 from ``THRESHOLD`` on).
 
     Null and empty texts are scored like any text, by features of 0.
+    Carried columns named like an output give way to it.
     """
-    rows = measure(docs, model.lexicon, text, list(carried))
+    carried = [c for c in carried if c.lower() not in ("score", "predicted")]
+    own = [f"own_column_{i}" for i in range(len(carried))]  # the trees add columns of their own
+    plain = docs.select(*[quoted(c).alias(o) for c, o in zip(carried, own)], quoted(text).cast("string").alias("text"))
+    rows = measure(plain, model.lexicon, "text", own)
     if model.trees is None:
         scored = rows.withColumn("score", F.lit(float(model.share)))
     else:
@@ -202,7 +206,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", carried: li
             scored = scored.withColumn("score", 0.999 * F.col("calibrated") + 0.001 * F.col("raw"))
         else:
             scored = scored.withColumn("score", F.col("raw"))
-    return scored.select(*[quoted(c) for c in carried], F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score")) \
+    return scored.select(*[F.col(o).alias(c) for c, o in zip(carried, own)], F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score")) \
         .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
