@@ -183,24 +183,24 @@ def timestamp_cdc_vitals(spark: SparkSession, data_dir: str, folder: str | None
     return _timestamp_job(spark, data_dir, VITALS, "vitals_stream", "job_timestamp_cdc_vitals", True, folder)
 
 
-def timestamp_cdc_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def timestamp_cdc_encounters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Encounter versions updated after the stored watermark, as UPDATE events."""
-    return _timestamp_job(spark, data_dir, ENCOUNTERS, "encounter_master", "job_timestamp_cdc_encounter", True)
+    return _timestamp_job(spark, data_dir, ENCOUNTERS, "encounter_master", "job_timestamp_cdc_encounter", True, folder)
 
 
-def timestamp_cdc_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+def timestamp_cdc_diagnoses(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Diagnosis rows updated after the stored watermark, as UPDATE events (typed image)."""
-    return _timestamp_job(spark, data_dir, DIAGNOSES, "diagnosis_events", "job_timestamp_cdc_diagnosis", False)
+    return _timestamp_job(spark, data_dir, DIAGNOSES, "diagnosis_events", "job_timestamp_cdc_diagnosis", False, folder)
 
 
-def timestamp_cdc_labs(spark: SparkSession, data_dir: str) -> DataFrame:
+def timestamp_cdc_labs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Lab results updated after the stored watermark, as UPDATE events.
 
     Labs are checked without cleaning (their policy quarantines instead of
     coercing), so the after image is the raw row and the watermark is the
     parsed ``last_updated_at``; amended results arrive as new versions.
     """
-    return _timestamp_job(spark, data_dir, LABS, "lab_results", "job_timestamp_cdc_labs", True)
+    return _timestamp_job(spark, data_dir, LABS, "lab_results", "job_timestamp_cdc_labs", True, folder)
 
 
 def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +221,8 @@ def timestamp_cdc_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     any earlier day, whichever is later (a running maximum over a table of
     one row per day).  A row is emitted in its arrival day's run iff it is
     accepted and its source time is after that watermark.  The per-day
-    resume points are saved as one append.
+    resume points are saved as one append.  A last run, resumed from them,
+    must find nothing new.
     """
     ws = workspace(spark, data_dir, "timestamp_cdc_increments")
     job_id = "job_timestamp_cdc_vitals"
@@ -249,10 +250,14 @@ def timestamp_cdc_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     sink.write_batches(emitted, "batch")
     saves = (marks.select(F.lit(job_id).alias("job_id"), F.lit(point.last_offset).cast("bigint").alias("last_offset"),
                           F.timestamp_micros("mark_after").alias("last_watermark"),
-                          F.lit(_now()).cast("timestamp").alias("saved_at"),
+                          F.lit(ws.store.save_time(job_id)).cast("timestamp").alias("saved_at"),
                           F.lit(None).cast("string").alias("last_txn_id"),
                           F.col("batch").alias("batch_id")))
     ws.store.seed(saves)
+    # one more run from the last saved point finds nothing new
+    last = timestamp_capture(ws, arrived.where(F.col("run_day").isNotNull()).drop("run_day"), VITALS, job_id)
+    if last.log[RUN_LOG_SCHEMA.names.index("emitted")]:
+        raise RuntimeError("the last capture run left rows behind")
     return sink.read().drop("batch_id")
 
 
