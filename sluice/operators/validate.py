@@ -114,6 +114,24 @@ def unit_checks(df: DataFrame, contract: Contract) -> list[Column]:
     return [F.when(bad, _error(unit, "invalid_unit", msg))]
 
 
+def unit_errors(df: DataFrame, rules: DataFrame, key: str, test: str = "test_name", unit: str = "unit") -> DataFrame:
+    """``invalid_unit`` errors by a table of rules (``test``, ``allowed``: an array of units), however many.
+
+    Units of all rules for one test are allowed.  Each different pair of test
+    and unit is judged once, and only the wrong pairs are looked up in the
+    rows, so a test that most rows carry is no more work than others.
+    """
+    known = rules.where("allowed is not null").groupBy("test").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("allowed")))).alias("allowed"))
+    pairs = df.select(F.col(test).alias("test"), F.col(unit).alias("unit")).where("test is not null and unit is not null").distinct()
+    shown = F.concat(F.lit("['"), F.array_join("allowed", "', '"), F.lit("']"))
+    message = F.concat(F.lit("test_name="), F.col("test"), F.lit(" has invalid unit="), F.col("unit"), F.lit("; allowed="), shown)
+    wrong = pairs.join(known, "test").where(~F.array_contains("allowed", F.col("unit"))).select("test", "unit", message.alias("message"))
+    rows = df.select(F.col(key).cast("string").alias("record_key"), F.col(test).alias("test"), F.col(unit).alias("unit"))
+    return rows.join(wrong, ["test", "unit"]).select(
+        "record_key", F.lit(unit).alias("column"), F.lit("invalid_unit").alias("error_type"), "message")
+
+
 def enum_checks(df: DataFrame, contract: Contract) -> list[Column]:
     """``invalid_enum`` for each non-NULL value outside its allowed list."""
     checks = []

@@ -1,8 +1,8 @@
 """Data-quality jobs over the raw hospital extracts.
 
 Each function takes a session and the folder holding the raw tables and
-returns a DataFrame; all are single projections (plus one aggregate for the
-error counts), so they scale with the data and never shuffle row data.
+returns a DataFrame.  Nearly all are single projections that never shuffle row
+data; error counts add an aggregate, and unit rules a join with the wrong pairs.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import DIAGNOSES, ENCOUNTERS, LABS, MORTALITY, SOURCE_TABLES, VITALS, CONTRACTS
+from ..functions.literals import rows_frame
 from ..functions.parse import parse_bool, parse_double, parse_long, parse_timestamp
 from ..functions.render import iso_utc_text, json_safe_struct, json_text
 from ..operators.clean import auto_coerce, map_values, normalize_case, sentinel_mapping, trim_strings
 from ..operators.envelope import pick_source_timestamp as pick_ts, trace_id as trace_of, utc_literal
 from ..operators.validate import (ERRORS, annotate, collect_errors, enum_checks, error_rows, required_checks,
-                                  status_of, type_checks, unit_checks)
+                                  status_of, type_checks, unit_errors)
 from ..session import prepare
 from ..sources.tables import read_table
 
@@ -134,10 +135,12 @@ def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(df, type_checks(df, LABS), "lab_result_id")
 
 
-def check_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lab results whose unit is not allowed for their test."""
+def check_units(spark: SparkSession, data_dir: str, rules: DataFrame | None = None) -> DataFrame:
+    """Lab results whose unit is not allowed for their test, by the contract's rules or a table of them."""
     df = _raw(spark, data_dir, "lab_results")
-    return _report(df, unit_checks(df, LABS), "lab_result_id")
+    if rules is None:
+        rules = rows_frame(spark, [(t, list(u)) for t, u in LABS.units.items()], "test string, allowed array<string>")
+    return unit_errors(df, rules, "lab_result_id")
 
 
 def check_enums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.catalog import ENCOUNTERS, LABS, VITALS
-from sluice.operators.validate import ERRORS, STATUS, annotate, missing_column_errors, validate
+from sluice.operators.validate import ERRORS, STATUS, annotate, missing_column_errors, unit_errors, validate
 from sluice.specs import REJECT, Contract
 
 ENC_COLS = list(ENCOUNTERS.columns)
@@ -92,3 +92,15 @@ def test_validation_plan_has_no_python_and_no_shuffle(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
     assert "*(" in plan
+
+
+def test_units_by_a_large_table_of_rules(spark):
+    rules = spark.range(100_000).selectExpr("concat('T', id) AS test", "array(concat('u', id % 7), 'any') AS allowed")
+    rules = rules.union(spark.createDataFrame([("T1", ["more"]), ("T2", None), (None, ["u1"])], "test string, allowed array<string>"))
+    rows = [(f"r{i}", "T1", "u1") for i in range(2000)] + [("a", "T1", "u2"), ("b", "T1", "more"), ("c", "T2", "any"), ("d", "T99999", "u1"),
+                                                          ("d", "T99999", "u1"), ("e", "none", "u2"), ("f", None, "u2"), ("g", "T1", None)]
+    df = spark.createDataFrame(rows, "id string, test_name string, unit string")
+    found = sorted(tuple(r) for r in unit_errors(df, rules, "id").collect())
+    message = "test_name={} has invalid unit={}; allowed=['{}']".format
+    assert found == [("a", "unit", "invalid_unit", message("T1", "u2", "any', 'more', 'u1"))] + [
+        ("d", "unit", "invalid_unit", message("T99999", "u1", "any', 'u" + str(99999 % 7)))] * 2
