@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -80,8 +83,28 @@ def append_quarantine(df: DataFrame, path: str, run_id: str) -> None:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored quarantined row, columns aligned by name across runs."""
-    return spark.read.option("mergeSchema", True).parquet(path)
+    """Every stored quarantined row, columns aligned by name across runs.
+
+    A column that some runs hold with another type, as after a change of
+    policy, is read as text.
+    """
+    try:
+        return spark.read.option("mergeSchema", True).parquet(path)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    # one folder a run; runs of the same schema are read together
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1)
+    runs: dict[str, list[str]] = {}
+    for row in spark.read.schema("run_id string").parquet(path).select(folder.alias("folder")).distinct().collect():
+        runs.setdefault(spark.read.parquet(row["folder"]).schema.json(), []).append(row["folder"])
+    parts = [spark.read.option("basePath", path).parquet(*folders) for folders in runs.values()]
+    types: dict[str, set[str]] = {}
+    for part in parts:
+        for name, kind in part.dtypes:
+            types.setdefault(name, set()).add(kind)
+    aligned = [p.select(*[F.col(c).cast("string").alias(c) if len(types[c]) > 1 else F.col(c) for c in p.columns]) for p in parts]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aligned)
 
 
 def export_report(df: DataFrame, csv_path: str, json_path: str, generated_at: datetime) -> DataFrame:

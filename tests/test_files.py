@@ -70,3 +70,12 @@ def test_quarantine_aligns_columns_by_name(spark):
     append_quarantine(_df(spark), path, "r2")
     back = read_quarantine(spark, path)
     assert back.count() == 6 and back.where("run_id = 'r1' and z is not null").count() == 0
+
+
+def test_quarantined_runs_whose_types_differ(spark):
+    path = tempfile.mkdtemp(prefix="sluice-quarantine-") + "/store"
+    append_quarantine(spark.createDataFrame([("a", 67), ("b", None)], "id string, age int"), path, "r1")
+    append_quarantine(spark.createDataFrame([("c", "67.0", "x")], "id string, age string, note string"), path, "r2")
+    append_quarantine(spark.createDataFrame([("d", 5)], "id string, age int"), path, "r3")
+    found = {r["id"]: (r["age"], r["note"], r["run_id"]) for r in read_quarantine(spark, path).collect()}
+    assert found == {"a": ("67", None, "r1"), "b": (None, None, "r1"), "c": ("67.0", "x", "r2"), "d": ("5", None, "r3")}
