@@ -33,7 +33,7 @@ WIDTH = 12
 SENT_COUNTS = 1_000_000
 
 
-def fillings(counts: np.ndarray, room: int, width: int = WIDTH) -> list[tuple[int, tuple[int, ...]]]:
+def fillings(counts: np.ndarray, room: int, width: float = WIDTH) -> list[tuple[int, tuple[int, ...]]]:
     """Undominated ways to fill ``room`` from the lengths in stock, as (waste, lengths), least waste first.
 
     A filling is dominated when a piece in stock could take the place of one
@@ -91,14 +91,17 @@ def fillings(counts: np.ndarray, room: int, width: int = WIDTH) -> list[tuple[in
     return sorted(found, key=lambda f: (f[0], len(f[1])))
 
 
-def plan(histogram: dict[int, int], capacity: int = CAPACITY, effort: int = EFFORT) -> list[tuple[int, tuple[int, ...]]]:
+def plan(histogram: dict[int, int], capacity: int = CAPACITY, effort: float = EFFORT,
+         width: float = WIDTH) -> list[tuple[int, tuple[int, ...]]]:
     """Patterns (times, lengths) that use up the histogram in few sequences.
 
     The largest piece left is completed first, as often as the stock allows.
     The first descent, which always takes the best fit, is the first
     incumbent.  A branch is cut once its waste shows that it cannot save a
     sequence over the incumbent.  The search ends at the lower bound (all
-    tokens over the capacity, rounded up) or after ``effort`` fillings.
+    tokens over the capacity, rounded up) or after ``effort`` fillings, of which
+    each largest piece gets ``width`` at most.  With both infinite the search is
+    complete for patterns used as often as the stock allows.
     """
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in histogram.items():
@@ -112,7 +115,7 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY, effort: int = EFFO
         """Ways on from the present stock: for each, the pattern and its waste."""
         top = int(np.flatnonzero(counts)[-1])
         counts[top] -= 1
-        ways = fillings(counts, capacity - top)
+        ways = fillings(counts, capacity - top, width)
         counts[top] += 1
         for left, rest in ways:
             lengths = (top, *rest)
@@ -191,12 +194,14 @@ def numbered(pieces: DataFrame, length: str, capacity: int) -> DataFrame:
                                                   T.StructField("__at", T.LongType())]))
 
 
-def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY, effort: float = EFFORT,
+         width: float = WIDTH) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
     Places in a sequence follow each other without gaps.  Equal rows get
     places of their own.  A column of the input named like an output gives
-    way to it.  An empty table stays empty.
+    way to it.  An empty table stays empty.  ``effort`` and ``width`` limit the
+    search, see :func:`plan`.
 
     The pieces are written once, numbered by length within each task; after
     that only the counts of each task and length are joined to them.
@@ -208,7 +213,7 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) ->
     histogram = {r["__length"]: r["__n"] for r in groups.groupBy("__length").agg(F.sum("__n").alias("__n")).collect()}
     if any(not 1 <= n <= capacity for n in histogram):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
-    table = places(plan(histogram, capacity))
+    table = places(plan(histogram, capacity, effort, width))
     before = Window.partitionBy("__length").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     bases = groups.select("__block", "__length", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__base"))
     if groups.count() <= SENT_COUNTS:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given, settings, strategies as st
@@ -91,6 +93,34 @@ def test_mixture_reaches_its_targets(docs, none):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """By trying every place for every piece."""
+    best = len(lengths)
+
+    def place(at: int, rooms: list[int]) -> None:
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(lengths):
+            best = len(rooms)
+            return
+        for n, room in enumerate(rooms):
+            if room >= lengths[at] and room not in rooms[:n]:
+                place(at + 1, [*rooms[:n], room - lengths[at], *rooms[n + 1:]])
+        place(at + 1, [*rooms, capacity - lengths[at]])
+
+    place(0, [])
+    return best
+
+
+def test_an_unlimited_search_packs_best():
+    draw = random.Random(1)
+    for _ in range(150):
+        lengths = [draw.randint(2, 20) for _ in range(draw.randint(1, 10))]
+        patterns = packing.plan(Counter(lengths), 20, effort=math.inf, width=math.inf)
+        assert sum(times for times, _ in patterns) == fewest_sequences(sorted(lengths, reverse=True), 20)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 40), min_size=1, max_size=25))
 def test_plans_use_every_piece_once(histogram):
