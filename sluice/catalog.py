@@ -120,7 +120,7 @@ SOURCE_TABLES = {
     "simulated_vitals_stream": "vitals_stream",
 }
 
-# The twelve vitals columns carried by change-feed images.
+#: Every load, stream and capture job by its id.
 JOBS = {j.job_id: j for j in (
     Job("job_initial_load_encounter", "encounter_master", "encounter_dataset", BATCH),
     Job("job_initial_load_diagnosis", "diagnosis_events", "diagnosis_dataset", BATCH),
