@@ -201,10 +201,10 @@ def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int =
             if many:
                 own_keys = F.create_map(*[x for c in many for x in (F.lit(c), keys[c])])[F.col("column_name")]
                 cells = expanded(values.where(F.col("column_name").isin(many)), {c: sizes[c]["total"] for c in many}, own_keys, n)
-                wide = cells.groupBy("_row").agg(*[
+                # each of these columns has a cell for every output row, so the rows come from the cells
+                out = cells.groupBy("_row").agg(*[
                     F.max(F.when(F.col("column_name") == p.name, F.col(_FIELD[p.rule]))).alias(f"_v{i}")
                     for i, p in enumerate(plans) if p.name in many])
-                out = out.join(wide, "_row", "left")
         finally:
             values.unpersist()
         for i, p in enumerate(plans):

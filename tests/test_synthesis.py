@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -113,3 +114,11 @@ def test_synthetic_rows_do_not_depend_on_partitions_and_columns_are_independent(
     shifts = {(int(r[1][1:]) - int(r[2][1:])) % 40 for r in one}
     assert len(shifts) > 10
     assert all(r[3] is None for r in one)
+
+
+def test_categories_of_many_values_fill_every_row_without_a_join(spark):
+    df = spark.range(300).select(F.format_string("G%03d", F.col("id") % 100).alias("grade"))
+    synth = synth_table(df, (), 2, seed=42)
+    # the values are few, but the cells made from them are as many as the rows: too many to send to every task
+    assert "LeftOuter" not in synth._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter(r["grade"] for r in synth.collect()) == {f"G{i:03d}": 6 for i in range(100)}
