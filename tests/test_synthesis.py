@@ -122,3 +122,10 @@ def test_categories_of_many_values_fill_every_row_without_a_join(spark):
     # the values are few, but the cells made from them are as many as the rows: too many to send to every task
     assert "LeftOuter" not in synth._jdf.queryExecution().optimizedPlan().toString()
     assert Counter(r["grade"] for r in synth.collect()) == {f"G{i:03d}": 6 for i in range(100)}
+
+
+def test_numbers_of_many_values_fill_every_row_without_a_join(spark):
+    synth = synth_table(spark.range(300).select(F.col("id").cast("string").alias("score")), (), 2, seed=42)
+    assert "LeftOuter" not in synth._jdf.queryExecution().optimizedPlan().toString()
+    scores = [r["score"] for r in synth.collect()]
+    assert len(scores) == 600 and None not in scores
