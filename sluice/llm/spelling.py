@@ -142,7 +142,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     order = gram_order(words)
     asking, asked = index(words, order, True).alias("p"), index(words, order, False).alias("q")
-    found = (asking.join(asked, "key").where(
+    # a word has a dozen entries, so a side that looks small enough to send to every task is not
+    found = (asking.join(asked.hint("merge"), "key").where(
         "p.last <= q.last and abs(p.at - q.at) <= abs(length(p.word) - length(q.word)) "
         "and p.word <> q.word and levenshtein(p.word, q.word, 1) = 1"))
     one, other = F.struct("p.word", "p.n"), F.struct("q.word", "q.n")

@@ -74,3 +74,10 @@ def test_pivots_are_the_rarest_pair_that_does_not_overlap():
         a, b = spelling.pivots_of(prefix)
         assert b[0] - a[0] >= 2
         assert a[1] + b[1] == min(x[1] + y[1] for x, y in combinations(prefix, 2) if y[0] - x[0] >= 2)
+
+
+def test_index_entries_are_not_sent_to_every_task(spark):
+    words = spark.createDataFrame([("river", 9), ("rivers", 3), ("rover", 4), ("winter", 5)], "word string, n bigint")
+    found = spelling.near_words(words)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert {(r["a"]["word"], r["b"]["word"]) for r in found.collect()} == {("river", "rivers"), ("river", "rover")}
