@@ -21,8 +21,9 @@ from pyspark.sql import SparkSession
 #: White space in which a cut could change the ids.
 _LONG_GAP = re.compile(r"\s[ \n](?:\s|\Z)")
 
-#: Ids that the table of known parts may hold before it is emptied.
-_TABLE_IDS = 2_500_000
+#: Ids that the table of known parts may hold before it is emptied.  Frequent words are soon back in it, and a
+#: small table is faster to look things up in than one that outgrows the processor's cache.
+_TABLE_IDS = 300_000
 
 
 #: Letters before this one have no composed forms and one lower case (but for dotted I).

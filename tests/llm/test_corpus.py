@@ -245,3 +245,11 @@ def test_token_store_gives_documents_back_in_order(spark, docs, none, tokenizers
     assert sorted(r["doc_id"] for r in few) == [7, 105]
     token_store.write_store(none, path, str(tmp_path / "none"))
     assert token_store.read_store(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_known_parts_stay_few(tokenizers):
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encode = TextEncoder(file.read())
+    for batch in range(10):
+        encode([" ".join(f"{batch}x{n}" for n in range(20_000))], 2)
+    assert len(encode._known) <= 150_000
