@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from ..functions.draws import normal, uniform
+from ..functions.literals import rows_frame
 from ..functions.parse import parse_double, parse_timestamp
 from .ordering import running_total
 from .profile import column_stats, is_time_column, value_counts
@@ -143,8 +144,14 @@ def expanded(values: DataFrame, totals: dict[str, int], keys: Column, n: int) ->
     # a frequent value may cover a large share of all places, so its blocks are spread; tasks are sized
     # by the cells that come out, not by the few values that go in
     spread = blocks.repartition(max(1, n * len(totals) // TASK_CELLS), "column_name", "_from")
-    place = spread.withColumn("_place", F.explode(F.sequence("_from", F.col("_to") - 1)))
-    return place.select(scattered(F.col("_place"), F.reverse(keys), n).alias("_row"), "column_name", "num", "ts", "text")
+    cells = (spread.withColumn("_keys", F.reverse(keys))
+             .withColumn("_row", F.explode(F.sequence("_from", F.col("_to") - 1))).drop("_from", "_to", "_before", "n"))
+    # the swaps of scattered(), each a step of its own: Spark compiles these, and not the lambda
+    for i in range(SCATTER_ROUNDS):
+        key = F.get("_keys", F.lit(i))
+        cells = (cells.withColumn("_other", F.pmod(key - F.col("_row"), F.lit(n)))
+                 .withColumn("_row", _swapped(F.col("_row"), F.col("_other"), key)))
+    return cells.select("_row", "column_name", "num", "ts", "text")
 
 
 SCATTER_ROUNDS = 16
@@ -156,6 +163,10 @@ def scatter_keys(seed: int, column: str, n: int) -> list[int]:
             for i in range(SCATTER_ROUNDS)]
 
 
+def _swapped(x: Column, other: Column, key: Column) -> Column:
+    return F.when(F.xxhash64(F.greatest(x, other), key) % 2 == 0, other).otherwise(x)
+
+
 def scattered(row: Column, keys: Column, n: int) -> Column:
     """The place of ``row`` in a seeded pseudo-random order of 0..n-1.
 
@@ -164,8 +175,7 @@ def scattered(row: Column, keys: Column, n: int) -> Column:
     orders with different keys are independent even for small tables.
     """
     def swap(x: Column, key: Column) -> Column:
-        other = F.pmod(key - x, F.lit(n))
-        return F.when(F.xxhash64(F.greatest(x, other), key) % 2 == 0, other).otherwise(x)
+        return _swapped(x, F.pmod(key - x, F.lit(n)), key)
     return F.aggregate(keys, row.cast("bigint"), swap)
 
 
@@ -178,6 +188,7 @@ def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int =
     """
     spark = df.sparkSession
     stats = stats if stats is not None else column_stats(df)
+    stats = rows_frame(spark, stats.collect(), stats.schema)  # one row per column, read more than once
     plans = plan_columns(df, set(primary_keys), stats)
     seen = stats.select("column_name", "min_text", "row_count").collect()
     smallest = {r["column_name"]: r["min_text"] for r in seen}
@@ -202,9 +213,13 @@ def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int =
                 own_keys = F.create_map(*[x for c in many for x in (F.lit(c), keys[c])])[F.col("column_name")]
                 cells = expanded(values.where(F.col("column_name").isin(many)), {c: sizes[c]["total"] for c in many}, own_keys, n)
                 # each of these columns has a cell for every output row, so the rows come from the cells
-                out = cells.groupBy("_row").agg(*[
-                    F.max(F.when(F.col("column_name") == p.name, F.col(_FIELD[p.rule]))).alias(f"_v{i}")
-                    for i, p in enumerate(plans) if p.name in many])
+                fields = {i: F.col(_FIELD[p.rule]) for i, p in enumerate(plans) if p.name in many}
+                if len(many) == 1:  # its cells are the rows
+                    out = cells.select("_row", *[field.alias(f"_v{i}") for i, field in fields.items()])
+                else:
+                    out = cells.groupBy("_row").agg(*[
+                        F.max(F.when(F.col("column_name") == plans[i].name, field)).alias(f"_v{i}")
+                        for i, field in fields.items()])
         finally:
             values.unpersist()
         for i, p in enumerate(plans):

@@ -129,3 +129,18 @@ def test_numbers_of_many_values_fill_every_row_without_a_join(spark):
     assert "LeftOuter" not in synth._jdf.queryExecution().optimizedPlan().toString()
     scores = [r["score"] for r in synth.collect()]
     assert len(scores) == 600 and None not in scores
+
+
+def test_cells_of_a_single_column_are_the_rows(spark):
+    df = spark.range(300).select(F.col("id").cast("string").alias("score"))
+    plan = synth_table(df, (), 2, seed=42)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [_row" not in plan
+
+
+def test_rows_of_cells_are_found_without_a_lambda_and_fill_every_place(spark):
+    df = spark.range(300).select(F.col("id").cast("string").alias("a"), F.format_string("G%03d", "id").alias("b"))
+    synth = synth_table(df, (), 2, seed=42)
+    assert "lambda" not in synth._jdf.queryExecution().optimizedPlan().toString()
+    rows = synth.collect()
+    assert Counter(r["b"] for r in rows) == {f"G{i:03d}": 2 for i in range(300)}
+    assert len({(round(r["a"] / 20), r["b"]) for r in rows}) > 500
