@@ -79,3 +79,11 @@ def test_quarantined_runs_whose_types_differ(spark):
     append_quarantine(spark.createDataFrame([("d", 5)], "id string, age int"), path, "r3")
     found = {r["id"]: (r["age"], r["note"], r["run_id"]) for r in read_quarantine(spark, path).collect()}
     assert found == {"a": ("67", None, "r1"), "b": (None, None, "r1"), "c": ("67.0", "x", "r2"), "d": ("5", None, "r3")}
+
+
+def test_event_logs_are_compressed_and_read_back(spark):
+    sink = BatchSink(spark, tempfile.mkdtemp(prefix="sluice-log-") + "/events", fmt="json")
+    sink.write_batch(_df(spark), 1)
+    files = sink.read(_df(spark).schema).inputFiles()
+    assert files and all(f.endswith(".json.gz") for f in files)
+    assert sorted(map(tuple, sink.read(_df(spark).schema).drop("batch_id").collect()), key=repr) == sorted(ROWS, key=repr)
