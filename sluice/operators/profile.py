@@ -9,6 +9,8 @@ per-column top-k that Spark limits on the map side before shuffling.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, NumericType, StringType, TimestampNTZType,
@@ -24,12 +26,14 @@ NUMERIC_SHARE = 0.8
 
 
 def long_form(df: DataFrame, columns=None, null_label: str | None = None) -> DataFrame:
-    """One row per (column, value) cell, values as text."""
+    """One row per (column, value) cell, values as text.
+
+    Each task reads one column, so counting holds the distinct values of a
+    single column in memory, not those of all.
+    """
     cols = list(columns) if columns is not None else df.columns
-    cells = [F.struct(F.lit(c).alias("column_name"),
-                      (F.coalesce(F.col(c).cast("string"), F.lit(null_label)) if null_label
-                       else F.col(c).cast("string")).alias("value")) for c in cols]
-    return df.select(F.explode(F.array(*cells)).alias("_cell")).select("_cell.*")
+    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(null_label)) if null_label else F.col(c).cast("string")
+    return reduce(DataFrame.unionAll, [df.select(F.lit(c).alias("column_name"), text(c).alias("value")) for c in cols])
 
 
 def _columns_table(spark: SparkSession, df: DataFrame) -> DataFrame:

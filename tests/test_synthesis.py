@@ -144,3 +144,11 @@ def test_rows_of_cells_are_found_without_a_lambda_and_fill_every_place(spark):
     rows = synth.collect()
     assert Counter(r["b"] for r in rows) == {f"G{i:03d}": 2 for i in range(300)}
     assert len({(round(r["a"] / 20), r["b"]) for r in rows}) > 500
+
+
+def test_each_task_counts_the_values_of_one_column(spark, tmp_path):
+    from sluice.operators.profile import long_form
+    spark.range(100, numPartitions=1).select(F.col("id").alias("a"), (F.col("id") % 3).alias("b")).write.parquet(f"{tmp_path}/t")
+    cells = long_form(spark.read.parquet(f"{tmp_path}/t")).withColumn("task", F.spark_partition_id())
+    tasks = cells.groupBy("task").agg(F.count_distinct("column_name").alias("columns")).collect()
+    assert [r["columns"] for r in tasks] == [1, 1]
