@@ -200,3 +200,20 @@ def test_jobs_resume_in_a_lasting_workspace(spark):
     first = trigger_cdc_vitals(spark, data_dir("sf0.001"), f"{folder}/jobs")
     assert first.count() > 0
     assert trigger_cdc_vitals(spark, data_dir("sf0.001"), f"{folder}/jobs").count() == 0
+
+
+def test_daily_increments_check_each_row_once(spark, monkeypatch, tmp_path):
+    from sluice.plans.capture import timestamp_cdc_increments
+    from sluice.sources.sinks import BatchSink
+    _vitals(spark, [_vitals_row(i, f"2024-01-0{i}T00:00:00+00:00") for i in (1, 2, 3)]).write.parquet(f"{tmp_path}/vitals_stream.parquet")
+    StateStore(spark, f"{tmp_path}/resume_state.parquet").save("another_job", 0, None)
+    plans, write = [], BatchSink.write_batches
+
+    def watched(sink, df, column):
+        plans.append(df._jdf.queryExecution().withCachedData().toString())
+        write(sink, df, column)
+
+    monkeypatch.setattr(BatchSink, "write_batches", watched)
+    got = {r["record_id"]: str(r["run_day"]) for r in timestamp_cdc_increments(spark, str(tmp_path)).collect()}
+    assert got == {f"EVT{i:09d}": f"2024-01-0{i}" for i in (1, 2, 3)}
+    assert "InMemoryRelation" in plans[0] and "parquet" not in plans[0].split("InMemoryRelation")[0]
