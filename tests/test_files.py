@@ -87,3 +87,11 @@ def test_event_logs_are_compressed_and_read_back(spark):
     files = sink.read(_df(spark).schema).inputFiles()
     assert files and all(f.endswith(".json.gz") for f in files)
     assert sorted(map(tuple, sink.read(_df(spark).schema).drop("batch_id").collect()), key=repr) == sorted(ROWS, key=repr)
+
+
+def test_large_json_lines_are_compressed_and_read_back(spark):
+    path = tempfile.mkdtemp(prefix="sluice-jsonl-") + "/out"
+    write_jsonl(_df(spark), path, compressed=True)
+    back = read_jsonl(spark, path, _df(spark).schema)
+    assert all(f.endswith(".json.gz") for f in back.inputFiles())
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(ROWS, key=repr)
