@@ -126,23 +126,23 @@ def kind_rule(non_null: Column, numeric_count: Column) -> Column:
 
 
 def column_stats(df: DataFrame) -> DataFrame:
-    """One pass: per column non-null and numeric counts, kind, and numeric summary.
+    """Per column non-null and numeric counts, kind, and numeric summary.
 
     Values are parsed once in a projection; the aggregate then reads plain
-    columns.
+    columns.  Each column has an aggregate of its own: one over all columns
+    is more code than the JVM compiles, and runs many times slower.
     """
-    parsed = df.select(*[F.col(c).isNotNull().alias(f"_n{i}") for i, c in enumerate(df.columns)],
-                       *[numeric_value(df, c).alias(f"_x{i}") for i, c in enumerate(df.columns)],
-                       *[_whole_literal(df, c).alias(f"_w{i}") for i, c in enumerate(df.columns)],
-                       *[F.when(F.length(F.col(c).cast("string")) > 0, F.col(c).cast("string"))
-                         .alias(f"_t{i}") for i, c in enumerate(df.columns)])
-    per = {}
-    for i, c in enumerate(df.columns):
-        x = F.col(f"_x{i}")
-        per[c] = [F.count_if(F.col(f"_n{i}")), F.count(x), F.avg(x), F.stddev_pop(x), F.min(x), F.max(x),
-                  F.count(F.lit(1)), F.count_if(x.isNotNull() & ~F.col(f"_w{i}")), F.min(f"_t{i}")]
-    stats = _explode_stats(parsed, per, ["non_null", "numeric_count", "mean", "stddev_pop", "min", "max",
-                                         "row_count", "fractional", "min_text"])
+    names = ["non_null", "numeric_count", "mean", "stddev_pop", "min", "max", "row_count", "fractional", "min_text"]
+
+    def of(c: str) -> DataFrame:
+        text, x = F.col(c).cast("string"), F.col("x")
+        parsed = df.select(F.col(c).isNotNull().alias("known"), numeric_value(df, c).alias("x"),
+                           _whole_literal(df, c).alias("whole"), F.when(F.length(text) > 0, text).alias("text"))
+        return _explode_stats(parsed, {c: [
+            F.count_if("known"), F.count(x), F.avg(x), F.stddev_pop(x), F.min(x), F.max(x), F.count(F.lit(1)),
+            F.count_if(x.isNotNull() & ~F.col("whole")), F.min("text")]}, names)
+
+    stats = reduce(DataFrame.unionAll, [of(c) for c in df.columns])
     return stats.withColumn("kind", kind_rule(F.col("non_null"), F.col("numeric_count")))
 
 

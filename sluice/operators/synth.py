@@ -23,15 +23,18 @@ from dataclasses import dataclass
 
 import hashlib
 import re
+from functools import reduce
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql import types as T
 
-from ..functions.draws import normal, uniform
+from ..functions.draws import hashed_numbers, normal, uniform
 from ..functions.literals import rows_frame
 from ..functions.parse import parse_double, parse_timestamp
+from ..session import run_folder
 from .ordering import running_total
 from .profile import column_stats, is_time_column, value_counts
 
@@ -89,46 +92,73 @@ def synth_keys(spark: SparkSession, n: int, prefix: str, width: int) -> DataFram
         F.format_string(f"{prefix.replace('%', '%%')}%0{width}d", F.col("id")).alias("key"))
 
 
-#: Columns with up to so many distinct values are looked up in every output row.
-LOOKED_UP = 64
+#: Columns with up to so many distinct values, and characters in them, are looked up in every output row.
+LOOKED_UP = 4096
+LOOKED_UP_CHARACTERS = 1 << 20
 
 #: Places of a wide range that are expanded together.
 PLACES = 4096
 
-#: Cells that one task expands.
+#: Cells that one task expands, and those it holds at a time.
 TASK_CELLS = 200_000
+HELD_CELLS = 1 << 16
+
+#: Output rows that are put together from their cells at a time.
+ROWS = 1 << 15
 
 _FIELD = {"numeric": "num", "time": "ts", "categorical": "text"}
+_TYPES = {"num": T.DoubleType(), "ts": T.LongType(), "text": T.StringType()}
+_ARROW = {"num": pa.float64(), "ts": pa.int64(), "text": pa.string()}
 
 
 def _values(df: DataFrame, plans: list[ColumnPlan], counts: DataFrame) -> DataFrame:
-    """Real non-NULL values of the drawn columns and how often each occurs: column_name, num, ts, text, n."""
-    named = lambda rule: F.col("column_name").isin([p.name for p in plans if p.rule == rule])
-    flags = F.col("column_name").isin([f.name for f in df.schema.fields if isinstance(f.dataType, BooleanType)])
+    """Real non-NULL values of the drawn columns and how often each occurs: column_name, num, ts, text, n.
+
+    They are parsed once and written to the shared folder, as several steps read them.
+    """
+    flags = F.col("column_name").isin([f.name for f in df.schema.fields if isinstance(f.dataType, T.BooleanType)])
     value = F.col("value")
-    number = F.when(flags, (value == "true").cast("double")).otherwise(parse_double(value))
-    return counts.select(
-        "column_name", F.when(named("numeric"), number).alias("num"),
-        F.when(named("time"), F.unix_micros(parse_timestamp(value))).alias("ts"),
-        F.when(named("categorical"), value).alias("text"), "n").where("num is not null or ts is not null or text is not null")
-
-
-def looked_up(values: list, field: str, place: Column, n: int) -> Column:
-    """The value whose range of the places 0..n-1 holds ``place``; ``values`` are few, with their counts."""
-    ordered = sorted((r[field], r["n"]) for r in values)
-    total, seen, ends = sum(c for _, c in ordered), 0, []
-    for _, count in ordered:
-        seen += count
-        ends.append(-(-seen * n // total))
-    kind = {"num": "double", "ts": "bigint", "text": "string"}[field]
-    known = F.array(*[F.lit(v).cast(kind) for v, _ in ordered])
-    limits = F.array(*[F.lit(e).cast("bigint") for e in ends])
-    # the place is bound once, not worked out again for each limit
-    return F.transform(F.array(place), lambda p: F.get(known, F.size(F.filter(limits, lambda end: end <= p))))[0]
-
-
-def expanded(values: DataFrame, totals: dict[str, int], keys: Column, n: int) -> DataFrame:
-    """Cells of the columns in ``totals`` (values a column): _row, column_name, num, ts, text."""
+    parsed = {"numeric": F.when(flags, (value == "true").cast("double")).otherwise(parse_double(value)),
+              "time": F.unix_micros(parse_timestamp(value)), "categorical": value}
+    parts = [counts.where(F.col("column_name").isin([p.name for p in plans if p.rule == rule]))
+             .select("column_name", *[(found if _FIELD[rule] == f else F.lit(None)).cast(kind).alias(f)
+                                      for f, kind in _TYPES.items()], "n") for rule, found in parsed.items()]
+    values = reduce(DataFrame.unionAll, parts)
+    path = run_folder(df.sparkSession, "real-values")
+    values.write.parquet(path)
+    return (df.sparkSession.read.schema(values.schema).parquet(path)
+            .where("num is not null or ts is not null or text is not null"))
+
+
+def looked_up(rows: DataFrame, values: dict[str, list], fields: dict[str, tuple[str, str]], seed: int,
+              n: int) -> DataFrame:
+    """Add to ``rows`` the columns in ``values``, which are few with their counts: each row's is the one at its place."""
+    tables, schema = [], T.StructType(list(rows.schema.fields))
+    for name, own in values.items():
+        alias, field = fields[name]
+        ordered = sorted((r[field], r["n"]) for r in own)
+        total, seen, ends = sum(c for _, c in ordered), 0, []
+        for _, count in ordered:
+            seen += count
+            ends.append(-(-seen * n // total))
+        tables.append((np.array(ends, np.int64), [v for v, _ in ordered], scatter_keys(seed, name, n)))
+        schema = schema.add(alias, _TYPES[field])
+    shared = rows.sparkSession.sparkContext.broadcast(tables)
+    kinds = [_ARROW[fields[name][1]] for name in values]
+
+    def fill(batches):
+        known = [(ends, pa.array(own, kind), keys) for (ends, own, keys), kind in zip(shared.value, kinds)]
+        for batch in batches:
+            row = batch.column("_row").to_numpy()
+            new = [own.take(pa.array(np.searchsorted(ends, scattered(row, keys, n), side="right")))
+                   for ends, own, keys in known]
+            yield pa.RecordBatch.from_arrays(batch.columns + new, names=schema.names)
+
+    return rows.mapInArrow(fill, schema)
+
+
+def expanded(values: DataFrame, totals: dict[str, int], seed: int, n: int) -> DataFrame:
+    """Cells of the columns in ``totals`` (values a column): _row, _column (its place in ``totals``), num, ts, text."""
     firsts, before = {}, 0
     for name in sorted(totals, key=lambda c: c.encode()):
         firsts[name], before = before, before + totals[name]
@@ -144,14 +174,39 @@ def expanded(values: DataFrame, totals: dict[str, int], keys: Column, n: int) ->
     # a frequent value may cover a large share of all places, so its blocks are spread; tasks are sized
     # by the cells that come out, not by the few values that go in
     spread = blocks.repartition(max(1, n * len(totals) // TASK_CELLS), "column_name", "_from")
-    cells = (spread.withColumn("_keys", F.reverse(keys))
-             .withColumn("_row", F.explode(F.sequence("_from", F.col("_to") - 1))).drop("_from", "_to", "_before", "n"))
-    # the swaps of scattered(), each a step of its own: Spark compiles these, and not the lambda
-    for i in range(SCATTER_ROUNDS):
-        key = F.get("_keys", F.lit(i))
-        cells = (cells.withColumn("_other", F.pmod(key - F.col("_row"), F.lit(n)))
-                 .withColumn("_row", _swapped(F.col("_row"), F.col("_other"), key)))
-    return cells.select("_row", "column_name", "num", "ts", "text")
+    keys = np.array([scatter_keys(seed, c, n) for c in totals], np.int64)[:, ::-1].T  # backwards: from place to row
+
+    def expand(batches):
+        for batch in batches:
+            ends = np.cumsum(batch.column("_to").to_numpy() - batch.column("_from").to_numpy())
+            cuts = np.flatnonzero(np.diff((ends - 1) // HELD_CELLS)) + 1
+            for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+                part = batch.slice(a, b - a)
+                begin = part.column("_from").to_numpy()
+                lengths = part.column("_to").to_numpy() - begin
+                owner = np.repeat(np.arange(b - a), lengths)
+                place = np.arange(len(owner)) + (begin - np.cumsum(lengths) + lengths)[owner]
+                column = part.column("_column").to_numpy()[owner]
+                row = scattered(place, (k[column] for k in keys), n)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row), pa.array(column), *[part.column(f).take(pa.array(owner)) for f in _TYPES]],
+                    names=["_row", "_column", *_TYPES])
+
+    return (spread.select("_from", "_to", of({c: i for i, c in enumerate(totals)}).alias("_column"), *_TYPES)
+            .mapInArrow(expand, "_row bigint, _column int, num double, ts bigint, text string"))
+
+
+def put_together(cells: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """One row for each ``_row`` of the cells, which has one in each column of ``fields``."""
+    schema = T.StructType([T.StructField("_row", T.LongType())] + [T.StructField(c, _TYPES[f]) for c, f in fields.items()])
+
+    def build(table):
+        row, column = table.column("_row").to_numpy(), table.column("_column").to_numpy()
+        order = np.lexsort((row, column)).reshape(len(fields), -1)
+        return pa.Table.from_arrays([pa.array(row[order[0]])] + [
+            table.column(f).take(pa.array(own)) for f, own in zip(fields.values(), order)], names=schema.names)
+
+    return cells.groupBy(F.shiftright("_row", ROWS.bit_length() - 1).alias("_rows")).applyInArrow(build, schema)
 
 
 SCATTER_ROUNDS = 16
@@ -163,20 +218,20 @@ def scatter_keys(seed: int, column: str, n: int) -> list[int]:
             for i in range(SCATTER_ROUNDS)]
 
 
-def _swapped(x: Column, other: Column, key: Column) -> Column:
-    return F.when(F.xxhash64(F.greatest(x, other), key) % 2 == 0, other).otherwise(x)
-
-
-def scattered(row: Column, keys: Column, n: int) -> Column:
-    """The place of ``row`` in a seeded pseudo-random order of 0..n-1.
+def scattered(rows: np.ndarray, keys, n: int) -> np.ndarray:
+    """The places of ``rows`` in a seeded pseudo-random order of 0..n-1.
 
     Each round pairs row x with (key - x) mod n and swaps the two or not, as
     a hash of the pair says.  That is a permutation for every ``n``, and
-    orders with different keys are independent even for small tables.
+    orders with different keys are independent even for small tables.  With
+    the keys backwards, places give their rows.
     """
-    def swap(x: Column, key: Column) -> Column:
-        return _swapped(x, F.pmod(key - x, F.lit(n)), key)
-    return F.aggregate(keys, row.cast("bigint"), swap)
+    for key in keys:
+        other = key - rows
+        other += n * (other < 0)
+        stay = hashed_numbers(key, hashed_numbers(np.maximum(rows, other))) & 1
+        rows = np.where(stay, rows, other)
+    return rows
 
 
 def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int = 42,
@@ -194,40 +249,34 @@ def synth_table(df: DataFrame, primary_keys=(), multiplier: int = 2, seed: int =
     smallest = {r["column_name"]: r["min_text"] for r in seen}
     real_rows = rows if rows is not None else int(seen[0]["row_count"] or 0) if seen else 0
     n = max(real_rows * multiplier, real_rows)
-    drawn = [p for p in plans if p.rule != "key"]
+    fields = {p.name: (f"_v{i}", _FIELD[p.rule]) for i, p in enumerate(plans) if p.rule != "key"}
     out = spark.range(n).withColumnRenamed("id", "_row")
     found: dict[str, Column] = {}
-    if drawn and n:
-        names = [p.name for p in drawn]
+    if fields and n:
+        names = list(fields)
         counts = counts.where(F.col("column_name").isin(names)) if counts is not None else value_counts(df, names)
-        values = _values(df, plans, counts).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # one row per drawn column
-            sizes = {r["column_name"]: r for r in values.groupBy("column_name").agg(
-                F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("total")).collect()}
-            few = [c for c in names if c in sizes and sizes[c]["distinct"] <= LOOKED_UP]
-            many = [c for c in names if c in sizes and c not in few]
-            known = values.where(F.col("column_name").isin(few)).collect()  # at most LOOKED_UP rows a column
-            keys = {c: F.array(*[F.lit(k).cast("bigint") for k in scatter_keys(seed, c, n)]) for c in names}
-            if many:
-                own_keys = F.create_map(*[x for c in many for x in (F.lit(c), keys[c])])[F.col("column_name")]
-                cells = expanded(values.where(F.col("column_name").isin(many)), {c: sizes[c]["total"] for c in many}, own_keys, n)
-                # each of these columns has a cell for every output row, so the rows come from the cells
-                fields = {i: F.col(_FIELD[p.rule]) for i, p in enumerate(plans) if p.name in many}
-                if len(many) == 1:  # its cells are the rows
-                    out = cells.select("_row", *[field.alias(f"_v{i}") for i, field in fields.items()])
-                else:
-                    out = cells.groupBy("_row").agg(*[
-                        F.max(F.when(F.col("column_name") == plans[i].name, field)).alias(f"_v{i}")
-                        for i, field in fields.items()])
-        finally:
-            values.unpersist()
-        for i, p in enumerate(plans):
-            if p.name in many:
-                found[p.name] = F.col(f"_v{i}")
-            elif p.name in few:
-                own = [r for r in known if r["column_name"] == p.name]
-                found[p.name] = looked_up(own, _FIELD[p.rule], scattered(F.col("_row"), keys[p.name], n), n)
+        values = _values(df, plans, counts)
+        # one row per drawn column
+        sizes = {r["column_name"]: r for r in values.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("total"),
+            F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("characters")).collect()}
+        few = [c for c in names if c in sizes and sizes[c]["distinct"] <= LOOKED_UP
+               and sizes[c]["characters"] <= LOOKED_UP_CHARACTERS]
+        many = [c for c in names if c in sizes and c not in few]
+        known = {c: [] for c in few}
+        for r in values.where(F.col("column_name").isin(few)).collect():  # at most LOOKED_UP rows a column
+            known[r["column_name"]].append(r)
+        if many:
+            cells = expanded(values.where(F.col("column_name").isin(many)), {c: sizes[c]["total"] for c in many}, seed, n)
+            # each of these columns has a cell for every output row, so the rows come from the cells
+            if len(many) == 1:  # its cells are the rows
+                alias, field = fields[many[0]]
+                out = cells.select("_row", F.col(field).alias(alias))
+            else:
+                out = put_together(cells, dict(fields[c] for c in many))
+        if few:
+            out = looked_up(out, known, fields, seed, n)
+        found = {c: F.col(fields[c][0]) for c in few + many}
     return out.select(*[_drawn(df, p, found.get(p.name), seed, smallest).alias(p.name) for p in plans])
 
 

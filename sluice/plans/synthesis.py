@@ -148,10 +148,12 @@ def numeric_samples(df: DataFrame, side: str, columns=None) -> DataFrame:
 
 def counted_samples(df: DataFrame, counts: DataFrame, side: str, columns) -> DataFrame:
     """As :func:`numeric_samples` of a text table, from its value counts: each distinct value once, with ``n``."""
-    times = F.col("column_name").isin([c for c in columns if is_time_column(df, c)])
-    x = F.when(times, F.unix_micros(parse_timestamp(F.col("value"))) / F.lit(1e6)).otherwise(parse_double(F.col("value")))
-    return (counts.where(F.col("column_name").isin(list(columns)))
-            .select("column_name", F.lit(side).alias("side"), x.alias("x"), "n").where("x is not null"))
+    times = [c for c in columns if is_time_column(df, c)]
+    numbers = [c for c in columns if c not in times]
+    parsed = lambda names, x: (counts.where(F.col("column_name").isin(names))
+                               .select("column_name", F.lit(side).alias("side"), x.alias("x"), "n"))
+    return (parsed(times, F.unix_micros(parse_timestamp(F.col("value"))) / F.lit(1e6))
+            .unionAll(parsed(numbers, parse_double(F.col("value")))).where("x is not null"))
 
 
 def _feed_measures(spark, data_dir) -> DataFrame:

@@ -152,3 +152,30 @@ def test_each_task_counts_the_values_of_one_column(spark, tmp_path):
     cells = long_form(spark.read.parquet(f"{tmp_path}/t")).withColumn("task", F.spark_partition_id())
     tasks = cells.groupBy("task").agg(F.count_distinct("column_name").alias("columns")).collect()
     assert [r["columns"] for r in tasks] == [1, 1]
+
+
+def test_numbers_are_hashed_as_in_columns(spark):
+    import numpy as np
+    from sluice.functions.draws import hashed_numbers
+    pairs = [(0, 5), (-1, 2 ** 62), (123456789, -7), (-2 ** 63, 2 ** 63 - 1)]
+    df = spark.createDataFrame(pairs, "a bigint, b bigint").select(F.xxhash64("a", "b").alias("h"))
+    a, b = np.array(pairs, np.int64).T
+    assert [r["h"] for r in df.collect()] == hashed_numbers(b, hashed_numbers(a)).tolist()
+
+
+def test_columns_of_thousands_of_values_are_not_shuffled_as_cells(spark):
+    df = spark.range(1000).select(F.col("id").cast("string").alias("a"), F.format_string("G%04d", "id").alias("b"))
+    synth = synth_table(df, (), 2, seed=42)
+    plan = synth._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan and "Aggregate" not in plan
+    assert Counter(r["b"] for r in synth.collect()) == {f"G{i:04d}": 2 for i in range(1000)}
+
+
+def test_looked_up_and_expanded_values_fall_into_the_same_rows(spark, monkeypatch):
+    from sluice.operators import synth
+    df = spark.range(300).select(F.col("id").cast("string").alias("a"), F.format_string("G%03d", F.col("id") % 90).alias("b"),
+                                 F.format_string("2024-01-01T00:%02d:00Z", F.col("id") % 60).alias("seen_at"))
+    found = sorted(map(tuple, synth_table(df, (), 3).collect()))
+    monkeypatch.setattr(synth, "LOOKED_UP", 70)  # a and b are expanded
+    monkeypatch.setattr(synth, "ROWS", 256)
+    assert sorted(map(tuple, synth_table(df, (), 3).collect())) == found
