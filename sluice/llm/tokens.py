@@ -4,6 +4,7 @@ Both kinds of tokenizer used here cut a text into pieces before they merge
 bytes, and never join what stands on two sides of a single space or line
 break.  So a text can be cut in front of each of these, the parts looked up
 in a table of parts seen before, and only new parts given to the tokenizer.
+The table keeps the parts that come often.
 Texts with longer runs of white space, or with the name of an added token such
 as ``<|endoftext|>``, are encoded as a whole.
 """
@@ -12,18 +13,26 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
+from itertools import compress, count, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 #: White space in which a cut could change the ids.
 _LONG_GAP = re.compile(r"\s[ \n](?:\s|\Z)")
 
-#: Ids that the table of known parts may hold before it is emptied.  Frequent words are soon back in it, and a
-#: small table is faster to look things up in than one that outgrows the processor's cache.
-_TABLE_IDS = 300_000
+#: Ids that the table of known parts may hold before it is cut back to the parts met most often.  A small table is
+#: faster to look things up in than one that outgrows the processor's cache.
+_TABLE_IDS = 500_000
+
+#: Signs that are a piece of their own behind a word.  An apostrophe may belong to the letters after it.
+_SIGNS = string.punctuation.replace("'", "")
 
 
 #: Letters before this one have no composed forms and one lower case (but for dotted I).
@@ -40,29 +49,14 @@ def _byte_letters() -> dict[int, str]:
 
 _BYTES = _byte_letters()
 
-
-def _written(word: str) -> str:
-    return word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
-
-
-#: Ways in which tokenizers pass a word on to the model: with the space before it, or in lower case without.
-_FORMS = (
-    lambda word: "\u0120" + _written(word),
-    lambda word: _written(word.lower()),
-)
+#: Ways in which tokenizers pass a word on to the model: what stands for a space before it, and whether in lower case.
+_FORMS = (("\u0120", False), ("", True))
 
 
-class _Parts(dict):
-    """Numbers parts as they are first met, and lists those not yet encoded."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, part: str) -> int:
-        number = self[part] = len(self)
-        self.new.append(part)
-        return number
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(int(ends[-1]) if len(ends) else 0)
 
 
 class TextEncoder:
@@ -76,16 +70,28 @@ class TextEncoder:
         self._names = [t.content for t in added]
         self._any_case = any(t.normalized for t in added)    # such names are looked for in the normalized text
         self._names += [n.lower() for n in self._names if self._any_case]
+        self._break = self._encode(["\n"])[0]
         self._form = next((f for f in _FORMS if all(
-            self._merge(f(w)) == self._encode([" " + w])[0] for w in _PROBES)), None)
-        self._signs = {c: self._encode([c])[0] for c in ",."}
-        self._clear()
-
-    def _clear(self) -> None:
-        self._known = _Parts()
-        self._ids = np.zeros(1 << 16, np.uint32)
-        self._starts = np.zeros(1 << 12, np.int64)
-        self._used = 0
+            [self._merge(w, f), self._merge(w, ("", f[1])), self._break + self._merge(w, ("", f[1]))]
+            == self._encode([" " + w, w, "\n" + w]) for w in _PROBES)), None)
+        self._hold([], np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+    def _hold(self, parts: Iterable[str], ids: np.ndarray, lengths: np.ndarray, uses: np.ndarray) -> None:
+        """Let the table hold these parts.  It numbers others as they are first met."""
+        self._known = defaultdict(count(len(lengths)).__next__, zip(parts, range(len(lengths))))
+        self._ids, self._lengths, self._uses = ids, lengths, uses
+        self._starts = np.cumsum(lengths) - lengths
+
+    def _cut_back(self) -> None:
+        """Keep the parts met most often, as many as the table may hold.  Parts met once seldom come again."""
+        often = np.flatnonzero(self._uses > 1)
+        often = often[np.argsort(-self._uses[often], kind="stable")]
+        often = np.sort(often[np.cumsum(self._lengths[often]) <= _TABLE_IDS])
+        kept = np.zeros(len(self._uses), bool)
+        kept[often] = True
+        lengths = self._lengths[often]
+        self._hold(compress(self._known, kept.tolist()), self._ids[_ranges(self._starts[often], lengths)], lengths,
+                   self._uses[often])
 
     def _named(self, text: str) -> bool:
         """Whether the text holds the name of an added token, which has an id of its own."""
@@ -95,66 +101,77 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _merge(self, letters: str) -> list[int]:
-        """Ids of a piece whose bytes are already written as the model's letters."""
-        return [t.id for t in self._tokenizer.model.tokenize(letters)]
+    def _merge(self, word: str, form: tuple[str, bool]) -> list[int]:
+        """Ids of a word of Latin letters, which is one piece and so goes straight to the model."""
+        space, lower = form
+        if lower:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTES)
+        return [t.id for t in self._tokenizer.model.tokenize(space + word)]
 
     def _learn(self) -> None:
-        """Encode new parts.  A part ending in a space is the start of a text.
+        """Encode new parts.  Two line breaks mark the start of a text, one stands for itself.
 
-        Most parts are plain words, at times with a comma or full stop.  A
-        word is one piece, so it goes straight to the model.
+        Most parts are plain words, at times with signs behind them or a line
+        break in front.
         """
-        keys, self._known.new = self._known.new, []
-        form, merge = self._form, self._tokenizer.model.tokenize
-        found: list = [None] * len(keys)
-        others = []
+        new = len(self._known) - len(self._uses)
+        keys = list(islice(reversed(self._known), new))[::-1]
+        merge, after_space, first = self._merge, self._form, self._form and ("", self._form[1])
+        ids: list[int] = []
+        ends, signs, others = [], {}, []
         for n, key in enumerate(keys):
-            sign = self._signs.get(key[-1:], ())
-            word = key[:-1] if sign else key
-            if form and word.isalpha() and max(word) < _LATIN_END and "\u0130" not in word:
-                found[n] = [t.id for t in merge(form(word))]
-                found[n] += sign
+            word = key.rstrip(_SIGNS)
+            end = len(word)
+            breaks = 0 if word[:1] != "\n" else 1 if word[1:2] != "\n" else 2
+            if breaks:
+                word = word[breaks:]
+            if after_space and word.isalpha() and (word.isascii() or max(word) < _LATIN_END and "\u0130" not in word):
+                if breaks == 1:
+                    ids += self._break
+                ids += merge(word, first if breaks else after_space)
+                if end < len(key):
+                    tail = key[end:]
+                    if tail not in signs:
+                        signs[tail] = self._encode([tail])[0]
+                    ids += signs[tail]
             else:
                 others.append(n)
-        texts = [k[:-1] if k[-1:] == " " else k if k[:1] == "\n" else " " + k for k in (keys[n] for n in others)]
-        for n, ids in zip(others, self._encode(texts)):
-            found[n] = ids
-        lengths = np.fromiter(map(len, found), np.int64, len(keys))
-        first, more = len(self._known) - len(keys), int(lengths.sum())
-        while self._used + more > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        while first + len(keys) + 1 > len(self._starts):
-            self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
-        self._ids[self._used:self._used + more] = np.fromiter(chain.from_iterable(found), np.uint32, more)
-        self._starts[first + 1:first + len(keys) + 1] = self._used + np.cumsum(lengths)
-        self._used += more
+            ends.append(len(ids))
+        lengths = np.diff(np.array(ends, np.int64), prepend=0)
+        starts = np.array(ends, np.int64) - lengths
+        texts = [k[2:] if k[:2] == "\n\n" else k if k[:1] == "\n" else " " + k for k in (keys[n] for n in others)]
+        for n, own in zip(others, self._encode(texts)):
+            starts[n], lengths[n] = len(ids), len(own)
+            ids += own
+        self._starts = np.concatenate([self._starts, starts + len(self._ids)])
+        self._lengths = np.concatenate([self._lengths, lengths])
+        self._ids = np.concatenate([self._ids, np.array(ids, np.uint32)])
+        self._uses = np.concatenate([self._uses, np.zeros(new, np.int64)])
 
     def __call__(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, ``end_id`` after each text, and where each text begins (and the last ends)."""
-        if self._used > _TABLE_IDS:
-            self._clear()
-        parts: list[str] = []
-        counts, whole = [], {}
+        if len(self._ids) > _TABLE_IDS:
+            self._cut_back()
+        plain, whole = [], {}
         for n, text in enumerate(texts):
-            if not text:
-                counts.append(0)
-            elif _LONG_GAP.search(text) or self._named(text):
+            if text and (_LONG_GAP.search(text) or self._named(text)):
                 whole[n] = text
-                counts.append(0)
-            else:
-                own = text.replace("\n", " \n").split(" ")
-                own[0] += " "
-                counts.append(len(own))
-                parts += own
-        at = np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts))
-        if self._known.new:
+            plain.append("\n\n" + text.replace("\n", " \n") if text and n not in whole else None)
+        parts = pc.split_pattern(pa.array(plain, pa.string()), " ")
+        counts = pc.fill_null(pc.list_value_length(parts), 0).to_numpy()
+        distinct = parts.flatten().dictionary_encode()
+        names = distinct.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._known.__getitem__, names), np.int64, len(names))
+        if len(self._known) > len(self._uses):
             self._learn()
-        starts = self._starts[at]
-        lengths = self._starts[at + 1] - starts
-        ends = np.cumsum(lengths)
-        ids = self._ids[np.repeat(starts - (ends - lengths), lengths) + np.arange(int(ends[-1]) if len(ends) else 0)]
-        cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+        at = distinct.indices.to_numpy()
+        self._uses[numbers] += np.bincount(at, minlength=len(numbers))
+        at = numbers[at]
+        lengths = self._lengths[at]
+        ids = self._ids[_ranges(self._starts[at], lengths)]
+        cuts = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
         encoded = dict(zip(whole, self._encode(list(whole.values())))) if whole else {}
         sizes = np.diff(cuts)
         for n, own in encoded.items():

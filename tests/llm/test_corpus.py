@@ -253,3 +253,14 @@ def test_known_parts_stay_few(tokenizers):
     for batch in range(10):
         encode([" ".join(f"{batch}x{n}" for n in range(20_000))], 2)
     assert len(encode._known) <= 150_000
+
+
+def test_frequent_words_stay_known(tokenizers):
+    with open(os.path.join(tokenizers, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = TextEncoder(file.read())
+    before = encode(["The river, the stone and the river again"], 2)[0].tolist()
+    for batch in range(8):
+        encode([" ".join(f"{batch}x{n}" for n in range(20_000)) + " river"], 2)
+    encode(["short"], 2)
+    assert "river" in encode._known and "7x100" not in encode._known
+    assert encode(["The river, the stone and the river again"], 2)[0].tolist() == before
