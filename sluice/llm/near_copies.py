@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -27,6 +27,10 @@ from .graph import components
 BLOCK = 400
 _COLUMNS = 8192
 
+#: Bits for each id in the bitmaps that pick candidates, and bits in all (16 MB).
+MARKS = 16
+MOST_MARKS = 1 << 27
+
 _ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -85,13 +89,37 @@ def one_of_each(sets: DataFrame) -> DataFrame:
             .agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("grams").alias("grams")))
 
 
+def among(df: DataFrame, key: str, some: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in ``some`` (as ``doc``), and a few others, without a shuffle of ``df``.
+
+    Ids are marked in bitmaps of ``MARKS`` bits for each, which every task
+    gets.  They never exceed ``MOST_MARKS`` bits; beyond, more others pass.
+    """
+    marks = min(MOST_MARKS, max(1 << 15, MARKS * some.count()))
+    place = lambda column: F.pmod(F.xxhash64(column.cast("bigint")), F.lit(marks)) + 1  # bitmaps count from 1
+    maps = (some.select(place(F.col("doc")).alias("place"))
+            .groupBy(F.bitmap_bucket_number("place").alias("__bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("__bits")))
+    bit = F.bitmap_bit_position(place(quoted(key)))
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (df.join(F.broadcast(maps), F.bitmap_bucket_number(place(quoted(key))) == F.col("__bucket"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).drop("__bucket", "__bits"))
+
+
+def with_texts(sets: DataFrame) -> DataFrame:
+    """Each n-gram that several sets have, once for each of them, and their number as ``texts``.
+
+    N-grams are shuffled once: they are counted where they meet.
+    """
+    return (sets.select("doc", "n_shingles", F.explode("grams").alias("gram"))
+            .withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("texts > 1"))
+
+
 def passing(sets: DataFrame, percent: int) -> DataFrame:
     """The ``doc`` of those whose prefix, in ``grams``, shares enough with the prefixes of others."""
-    grams = sets.select("doc", "n_shingles", F.explode("grams").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("gram")
     # a linked text may be as small as this, and its prefix sets how many must be shared
     smallest = F.ceil(F.col("n_shingles") * percent / 100)
-    return (grams.join(shared, "gram").groupBy("doc", "n_shingles").agg(F.count(F.lit(1)).alias("hits"))
+    return (with_texts(sets).groupBy("doc", "n_shingles").agg(F.count(F.lit(1)).alias("hits"))
             .where(F.col("hits") > F.floor(smallest / 20)).select("doc"))
 
 
@@ -101,10 +129,8 @@ def grouped(sets: DataFrame, percent: int) -> DataFrame:
     N-grams are ordered by the number of texts that have them, so passages
     that many texts quote come last and do not tie these texts together.
     """
-    grams = sets.select("doc", "n_shingles", F.explode("grams").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     prefix = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
-    own = (grams.join(shared, "gram").groupBy("doc", "n_shingles")
+    own = (with_texts(sets).groupBy("doc", "n_shingles")
            .agg(F.array_sort(F.collect_list(F.struct("texts", "gram"))).alias("common"))
            # n-grams of this text alone come first and fill their part of the prefix
            .withColumn("places", (prefix - F.col("n_shingles") + F.size("common")).cast("int")).where("places > 0")
@@ -196,14 +222,14 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int
     """
     sets = keep(ngram_sets(docs, key, text, n, percent, whole=False), "ngram-prefixes")
     some = keep(passing(one_of_each(sets), percent), "candidates")
-    whole = ngram_sets(docs.join(some.withColumnRenamed("doc", key), key, "left_semi"), key, text, n, percent, whole=True)
+    whole = ngram_sets(among(docs, key, some), key, text, n, percent, whole=True)
     whole = keep(one_of_each(whole), "ngram-sets")
     length = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1 + F.floor(F.col("n_shingles") / 20)
     length = F.least(length, F.col("n_shingles")).cast("int")
     downwards = whole.withColumn("grams", F.slice("grams", F.size("grams") - length + 1, length))
     # the sets are written once; from here on only ids and groups are, and the sets are read as they stand
     left = keep(passing(downwards, percent), "candidates")
-    groups = keep(grouped(whole.join(left, "doc", "left_semi"), percent), "groups")
+    groups = keep(grouped(among(whole, "doc", left), percent), "groups")
     links = keep(verified(whole, groups, percent), "links")
     found = components(links, "doc", "first")
     number = links.groupBy("doc").agg(F.sum("links").alias("n_links"))

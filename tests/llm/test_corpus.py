@@ -40,6 +40,26 @@ def brute_components(texts: dict[int, str], n: int, percent: int) -> dict[int, i
     return top
 
 
+def test_candidates_are_picked_without_moving_texts(spark, monkeypatch):
+    df = spark.range(-500, 5000).select(F.col("id").alias("doc.id"), F.lit("a text").alias("text"))
+    some = spark.range(-500, 5000, 7).select(F.col("id").alias("doc"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = near_copies.among(df, "doc.id", some)
+        ids = {r[0] for r in got.collect()}
+        assert got.columns == df.columns and ids >= set(range(-500, 5000, 7)) and len(ids) < 1500
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan
+        sets = spark.createDataFrame([(1, 2, [5, 6]), (2, 2, [6, 7])], "doc bigint, n_shingles bigint, grams array<bigint>")
+        shared = near_copies.with_texts(sets)
+        assert sorted(map(tuple, shared.collect())) == [(1, 2, 6, 2), (2, 2, 6, 2)]
+        assert shared._jdf.queryExecution().sparkPlan().toString().count("explode") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(near_copies, "MOST_MARKS", 1 << 10)
+    assert {r[0] for r in near_copies.among(df, "doc.id", some).collect()} >= set(range(-500, 5000, 7))
+
+
 def test_near_copies_match_brute_force(spark, none):
     texts = {i: prose(i, 60) for i in range(8)}
     chain = prose(50, 200)
