@@ -27,8 +27,8 @@ from pyspark.sql import SparkSession
 #: White space in which a cut could change the ids.
 _LONG_GAP = re.compile(r"\s[ \n](?:\s|\Z)")
 
-#: Ids that the table of known parts may hold before it is cut back to the parts met most often.  A small table is
-#: faster to look things up in than one that outgrows the processor's cache.
+#: Ids that the table of known parts keeps, those of the parts met most often, and ids that may come on top before it
+#: is cut back to these.  A small table is faster to look things up in than one that outgrows the processor's cache.
 _TABLE_IDS = 500_000
 
 #: Signs that are a piece of their own behind a word.  An apostrophe may belong to the letters after it.
@@ -49,6 +49,14 @@ def _byte_letters() -> dict[int, str]:
 
 _BYTES = _byte_letters()
 
+
+def _written(word: str, lower: bool) -> str:
+    """A word in the letters of the model."""
+    if lower:
+        word = word.lower()
+    return word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
+
+
 #: Ways in which tokenizers pass a word on to the model: what stands for a space before it, and whether in lower case.
 _FORMS = (("\u0120", False), ("", True))
 
@@ -81,6 +89,7 @@ class TextEncoder:
         self._known = defaultdict(count(len(lengths)).__next__, zip(parts, range(len(lengths))))
         self._ids, self._lengths, self._uses = ids, lengths, uses
         self._starts = np.cumsum(lengths) - lengths
+        self._kept = len(ids)
 
     def _cut_back(self) -> None:
         """Keep the parts met most often, as many as the table may hold.  Parts met once seldom come again."""
@@ -103,12 +112,7 @@ class TextEncoder:
 
     def _merge(self, word: str, form: tuple[str, bool]) -> list[int]:
         """Ids of a word of Latin letters, which is one piece and so goes straight to the model."""
-        space, lower = form
-        if lower:
-            word = word.lower()
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(_BYTES)
-        return [t.id for t in self._tokenizer.model.tokenize(space + word)]
+        return [t.id for t in self._tokenizer.model.tokenize(form[0] + _written(word, form[1]))]
 
     def _learn(self) -> None:
         """Encode new parts.  Two line breaks mark the start of a text, one stands for itself.
@@ -118,7 +122,8 @@ class TextEncoder:
         """
         new = len(self._known) - len(self._uses)
         keys = list(islice(reversed(self._known), new))[::-1]
-        merge, after_space, first = self._merge, self._form, self._form and ("", self._form[1])
+        tokenize = self._tokenizer.model.tokenize
+        space, lower = self._form or ("", False)
         ids: list[int] = []
         ends, signs, others = [], {}, []
         for n, key in enumerate(keys):
@@ -127,10 +132,11 @@ class TextEncoder:
             breaks = 0 if word[:1] != "\n" else 1 if word[1:2] != "\n" else 2
             if breaks:
                 word = word[breaks:]
-            if after_space and word.isalpha() and (word.isascii() or max(word) < _LATIN_END and "\u0130" not in word):
+            if self._form and word.isalpha() and (word.isascii() or max(word) < _LATIN_END and "\u0130" not in word):
                 if breaks == 1:
                     ids += self._break
-                ids += merge(word, first if breaks else after_space)
+                letters = _written(word, lower)
+                ids += [t.id for t in tokenize(letters if breaks else space + letters)]
                 if end < len(key):
                     tail = key[end:]
                     if tail not in signs:
@@ -152,7 +158,7 @@ class TextEncoder:
 
     def __call__(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, ``end_id`` after each text, and where each text begins (and the last ends)."""
-        if len(self._ids) > _TABLE_IDS:
+        if len(self._ids) - self._kept > _TABLE_IDS:
             self._cut_back()
         plain, whole = [], {}
         for n, text in enumerate(texts):
